@@ -29,18 +29,22 @@ def int64_be(n: Column) -> Column:
 
 
 def zigzag_varint(n: Column) -> Column:
-    """Avro ``long``/``int``: zig-zag, then 7 bits per byte, low group first."""
+    """Avro ``long``/``int``: zig-zag, then 7 bits per byte, low group first, high bit = more."""
     n = n.cast("long")
     z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-    groups = [F.shiftrightunsigned(z, 7 * i) for i in range(10)]
-    parts = []
-    for i in range(10):
-        low7 = groups[i].bitwiseAND(F.lit(0x7F))
-        more = groups[i + 1] != 0 if i < 9 else F.lit(False)
-        byte = F.when(more, low7.bitwiseOR(F.lit(0x80))).otherwise(low7)
-        present = F.lit(True) if i == 0 else groups[i] != 0
-        parts.append(F.when(present, F.lpad(F.hex(byte), 2, "0")))
-    return F.unhex(F.concat_ws("", *parts))
+    bits = F.bin(z)  # unsigned binary digits of the 64-bit pattern, no leading zeros
+    k = F.ceil(F.length(bits) / F.lit(7)).cast("int")
+    padded = F.lpad(bits, k * 7, "0")
+
+    groups = F.transform(
+        F.sequence(F.lit(0), k - 1),
+        lambda i: F.lpad(
+            F.conv(F.concat(F.when(i < k - 1, F.lit("1")).otherwise(F.lit("0")), F.substr(padded, (k - 1 - i) * 7 + 1, F.lit(7))), 2, 16),
+            2,
+            "0",
+        ),
+    )
+    return F.unhex(F.array_join(groups, ""))
 
 
 def avro_string(text: Column) -> Column:
