@@ -235,12 +235,12 @@ def publish_transaction_records(transactions: DataFrame, registry: DataFrame) ->
     return dedup_copies(transactions).select("_partition", "_offset", int64_be(F.col("key")).alias("key"), value.alias("value"))
 
 
-def encode_enriched(enriched: DataFrame, registry: DataFrame, output: str) -> DataFrame:
-    """Enriched transactions as the output topics hold them, keyed by the transaction key."""
+def encode_enriched(enriched: DataFrame, registry: DataFrame, key: Column) -> DataFrame:
+    """Enriched transactions as the output topics hold them: ``key`` bytes and a framed record."""
     sid, schema = schema_id_of(registry, COMPLETE_SUBJECT, 1)
     cols = ["transaction_id", "user_id", "user_name", "transaction_value", "transaction_ts", "last_updated"]
     value = encode_with_schema(sid, schema, {c: F.col(c) for c in cols})
-    return enriched.select(F.lit(output).alias("output"), "_partition", "_offset", int64_be(F.col("transaction_id")).alias("key"), value.alias("value"))
+    return enriched.select("_partition", "_offset", key.alias("key"), value.alias("value"))
 
 
 def typed_roundtrip(topic_records: DataFrame, registry: DataFrame) -> DataFrame:

@@ -80,15 +80,20 @@ def _project(matched, user_id, user_name, last_updated) -> list:
     ]
 
 
-def enrich(transactions: DataFrame, users: DataFrame, how: str) -> DataFrame:
-    """Join transactions to the current users table on ``user_id = key``; ``how`` is inner or left."""
+def enrich(transactions: DataFrame, users: DataFrame, how: str, flag: bool = False) -> DataFrame:
+    """Join transactions to the current users table on ``user_id = key``; ``how`` is inner or left.
+
+    With ``flag``, a ``matched`` column tells the rows that found a user, so one
+    left join can feed both the left and the inner output.
+    """
     u = users.select(
         F.col("key").alias("_ukey"), F.col("id").alias("_uid"), F.col("name").alias("_uname"),
         F.col("last_updated").alias("_uupdated"), F.lit(True).alias("_matched"),
     )
     joined = transaction_records(transactions).join(u, F.col("user_id") == F.col("_ukey"), how)
     matched = F.coalesce(F.col("_matched"), F.lit(False))
-    return joined.select(*_project(matched, F.col("_uid"), F.col("_uname"), F.col("_uupdated")))
+    extra = [matched.alias("matched")] if flag else []
+    return joined.select(*_project(matched, F.col("_uid"), F.col("_uname"), F.col("_uupdated")), *extra)
 
 
 def enrich_inner(transactions: DataFrame, user_log: DataFrame) -> DataFrame:
