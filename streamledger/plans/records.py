@@ -221,14 +221,29 @@ def encode_account_status(statuses: DataFrame, registry: DataFrame) -> DataFrame
     return statuses.select(utf8(F.col("key")).alias("key"), value.alias("value"))
 
 
+def _unencodable_user(user_log: DataFrame) -> Column:
+    """A user record (not a tombstone) with a null field the non-nullable schema cannot carry."""
+    return F.col("id").isNotNull() & (F.col("name").isNull() | F.col("last_updated").isNull())
+
+
 def publish_user_records(user_log: DataFrame, registry: DataFrame) -> DataFrame:
+    """Users as topic records: 8-byte key, framed Avro value, null value for a tombstone.
+
+    Records that cannot be encoded (see ``unpublishable_user_records``) are left
+    out rather than turned into tombstones.
+    """
     sid, schema = schema_id_of(registry, f"{USERS_TOPIC}-value", 1)
     value = encode_with_schema(sid, schema, {c: F.col(c) for c in ["id", "name", "last_updated"]})
-    return dedup_copies(user_log).select(
+    return dedup_copies(user_log).filter(~_unencodable_user(user_log)).select(
         "_partition", "_offset", int64_be(F.col("key")).alias("key"), F.when(F.col("id").isNotNull(), value).alias("value")
     )
 
 
+def unpublishable_user_records(user_log: DataFrame) -> DataFrame:
+    """User records with a null name or last_updated but a non-null id: quarantined, not published."""
+    return dedup_copies(user_log).filter(_unencodable_user(user_log)).withColumn("reason", F.lit("null_field"))
+
+
 def publish_transaction_records(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     sid, schema = schema_id_of(registry, f"{TRANSACTIONS_TOPIC}-value", 1)
     value = encode_with_schema(sid, schema, {c: F.col(c) for c in ["id", "user_id", "transaction_value", "transaction_ts"]})
