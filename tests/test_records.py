@@ -24,7 +24,12 @@ def test_users_round_trip(spark, odd):
     published = records.publish_user_records(log, registry).filter(F.col("key").isNotNull())
     decoded = records.decode_user_records(as_topic(published, "users"), registry).drop("_ts")
     unencodable = F.col("id").isNotNull() & (F.col("name").isNull() | F.col("last_updated").isNull())
-    original = dedup_copies(log).filter(F.col("key").isNotNull() & ~unencodable).drop("_ts")
+    # A tombstone (null id) is published as a null value, so it decodes without payload.
+    original = (
+        dedup_copies(log).filter(F.col("key").isNotNull() & ~unencodable).drop("_ts")
+        .withColumn("name", F.when(F.col("id").isNotNull(), F.col("name")))
+        .withColumn("last_updated", F.when(F.col("id").isNotNull(), F.col("last_updated")))
+    )
     assert spark_rows(decoded.select(*original.columns)) == spark_rows(original)
     assert records.unpublishable_user_records(log).count() == dedup_copies(log).filter(unencodable).count()
 
