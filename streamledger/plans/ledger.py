@@ -33,7 +33,9 @@ OFFSETS_PER_BUCKET = 1 << 20
 
 def classify_deposits(money: DataFrame, kind: str = DEPOSIT_KIND) -> DataFrame:
     """Deposit records (copies once) with ``reason``: null, ``null_key`` or ``bad_amount``."""
-    records = dedup_copies(money.filter(F.col("kind") == kind))
+    records = dedup_copies(
+        money.filter(F.col("kind") == kind).select("key", "value", "kind", "timestamp", "_partition", "_offset")
+    )
     reason = F.when(F.col("key").isNull(), "null_key").when(~is_amount(F.col("value")), "bad_amount")
     return records.withColumn("reason", reason)
 

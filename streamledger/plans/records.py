@@ -197,7 +197,7 @@ def record_decode_rejects(topic_records: DataFrame, registry: DataFrame) -> Data
     parts = [decode_text_topics(topic_records).select(*cols)]
     parts += [decode_avro_topic(topic_records, registry, t).select(*cols) for t in AVRO_TOPICS]
     known = TEXT_TOPICS + list(AVRO_TOPICS)
-    other = dedup_copies(topic_records.filter(~F.col("topic").isin(known)), TOPIC_ID).select("topic", "_partition", "_offset", F.lit("unknown_topic").alias("reason"))
+    other = dedup_copies(topic_records.filter(~F.col("topic").isin(known)).select(*TOPIC_ID), TOPIC_ID).select("topic", "_partition", "_offset", F.lit("unknown_topic").alias("reason"))
     out = other
     for p in parts:
         out = out.unionByName(p)

@@ -54,7 +54,9 @@ def latest_user_table(user_log: DataFrame) -> DataFrame:
 
 def transaction_records(transactions: DataFrame) -> DataFrame:
     """Transactions, copies once (producer retries stay as separate records)."""
-    return dedup_copies(transactions)
+    return dedup_copies(
+        transactions.select("id", "user_id", "transaction_value", "transaction_ts", "_partition", "_offset", "_ts")
+    )
 
 
 def _missing_defaults():

@@ -45,8 +45,8 @@ def word_count(lines: DataFrame) -> DataFrame:
 
 def text_line_rejects(lines: DataFrame) -> DataFrame:
     """Records word count cannot process (null lines), copies once."""
-    return dedup_copies(lines.filter(F.col("value").isNull())).select(
-        "_partition", "_offset", "_ts", "key", F.lit("null_value").alias("reason")
+    return dedup_copies(lines.filter(F.col("value").isNull()).select("_partition", "_offset", "_ts", "key")).withColumn(
+        "reason", F.lit("null_value")
     )
 
 

@@ -18,12 +18,13 @@ KEY_ORDER = ["_partition", "_offset"]
 
 
 def dedup_copies(df: DataFrame, record_id: list[str] | None = None) -> DataFrame:
-    """Keep one row per record identity.
+    """Keep one row per record identity (default ``_partition, _offset``).
 
-    Filter and project before calling this: copies are equal, so any predicate
-    gives the same answer on each copy, and Spark can then push it into the scan.
-    The shuffle is on the record identity, which spreads evenly however skewed the
-    keys are.
+    Copies are equal in every column, so filter and project before calling this:
+    any predicate gives the same answer on each copy, Spark pushes it into the
+    scan, and only the columns a job uses are shuffled. The shuffle is hashed on
+    the numeric identity, which spreads evenly however skewed the keys are, and
+    producer retries (new offsets) stay separate records.
     """
     return df.dropDuplicates(record_id or RECORD_ID)
 
@@ -65,4 +66,4 @@ def time_bucket(column: str | Column, width_seconds: int) -> Column:
 
 def offset_bucket(width: int) -> list[Column]:
     """Bucket columns for the key order ``(_partition, _offset)``."""
-    return [F.col("_partition"), F.floor(F.col("_offset") / F.lit(width)).cast("long")]
+    return [F.col("_partition"), F.expr(f"_offset div {int(width)}")]
