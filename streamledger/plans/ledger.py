@@ -344,6 +344,10 @@ def balance_from_opening_query(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def opening_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return opening_rejects(read_table(spark, tables_dir, "account_status"))
+
+
 def balance_as_of_query(spark: SparkSession, tables_dir: str, instant=None) -> DataFrame:
     money = read_table(spark, tables_dir, "money_transactions")
     instant = instant or ts_midpoint(money)

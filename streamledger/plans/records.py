@@ -322,6 +322,10 @@ def publish_user_records_query(spark: SparkSession, tables_dir: str) -> DataFram
     return publish_user_records(read_table(spark, tables_dir, "user_log"), read_table(spark, tables_dir, "schema_registry"))
 
 
+def unpublishable_user_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unpublishable_user_records(read_table(spark, tables_dir, "user_log"))
+
+
 def publish_transaction_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_transaction_records(
         read_table(spark, tables_dir, "user_transactions"), read_table(spark, tables_dir, "schema_registry")
