@@ -14,6 +14,8 @@ import datetime as dt
 import decimal
 import json
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -271,8 +273,8 @@ BALANCE_FOLD = Fold(
             T.StructField("last_transaction_timestamp", T.TimestampNTZType()),
         ]
     ),
-    dump=lambda s: {"sum": str(s["sum"]), "n": s["n"], "ts": None if s["ts"] is None else str(s["ts"]), "scale": s["scale"]},
-    load=lambda s: {"sum": decimal.Decimal(s["sum"]), "n": s["n"], "ts": s["ts"], "scale": s["scale"]},
+    dump=lambda s: {"sum": str(s["sum"]), "n": s["n"], "ts": None if s["ts"] is None else pd.Timestamp(s["ts"]).value, "scale": s["scale"]},
+    load=lambda s: {"sum": decimal.Decimal(s["sum"]), "n": s["n"], "ts": None if s["ts"] is None else pd.Timestamp(s["ts"]), "scale": s["scale"]},
 )
 
 

@@ -99,20 +99,32 @@ def start_balance_app(spark: SparkSession, application_id: str, input_path: str,
 def start_enrich_app(spark: SparkSession, application_id: str, input_path: str, registry: DataFrame, output: str, checkpoint: str, max_files_per_trigger=None) -> list[StreamingQuery]:
     """Users and transactions topics in; two encoded outputs, ``output/inner`` and ``output/left``.
 
-    Before each micro-batch of transactions, the users table is rebuilt from the
-    users topic as it is then (the files used are recorded per batch so that a
-    retry sees the same version); earlier output is never revised.
+    The users topic is first brought up to date in ``output/users`` (a stream
+    keeping the latest record per key, deletions marked), so the table is
+    complete before transactions are read. Before each micro-batch of
+    transactions the current users table is read from there; the update batches
+    it used are recorded, so a retried batch sees the same version. Earlier
+    output is never revised.
     """
     jobs.use_rocksdb(spark)
     ckpt = f"{checkpoint}/{application_id}"
     registry = _small(spark, registry)
+    users_out = f"{output}/users"
     raw = read_log_stream(spark, input_path, "topic_records", max_files_per_trigger)
+    user_records = records.decode_avro_topic(raw, registry, records.USERS_TOPIC).filter(F.col("reason").isNull())
+    latest = user_records.groupBy("key").agg(
+        F.max_by(F.struct("id", "name", "last_updated", F.col("id").isNull().alias("_deleted")), F.col("_offset")).alias("u")
+    ).select("key", "u.id", "u.name", "u.last_updated", "u._deleted")
+    users_query = available_now(
+        latest.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{users_out}/updates")),
+        f"{ckpt}/users", f"{application_id}-users",
+    ).start()
+    users_query.awaitTermination()
+
     transactions = records.decode_avro_topic(raw, registry, records.TRANSACTIONS_TOPIC, keep_raw=True)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        topic_files = jobs._pinned_files(spark, input_path, "topic_records", output, batch_id)
-        user_log = records.decode_user_records(topic_files, registry)
-        users = user_plans.latest_user_table(user_log)
+        users = jobs.pinned_table(spark, f"{users_out}/updates", ["key"], output, batch_id, deleted="_deleted")
         good = batch.filter(F.col("reason").isNull())
         joined = user_plans.enrich(good, users, "left", flag=True).join(
             good.select("_partition", "_offset", "raw_key"), ["_partition", "_offset"]
@@ -122,4 +134,5 @@ def start_enrich_app(spark: SparkSession, application_id: str, input_path: str,
         write_batch(batch.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason"), f"{output}/quarantine", batch_id)
         joined.unpersist()
 
-    return [available_now(transactions.writeStream.foreachBatch(run), f"{ckpt}/enrich", f"{application_id}-enrich").start()]
+    tx_query = available_now(transactions.writeStream.foreachBatch(run), f"{ckpt}/enrich", f"{application_id}-enrich").start()
+    return [users_query, tx_query]

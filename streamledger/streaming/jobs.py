@@ -203,6 +203,21 @@ def start_user_table(spark: SparkSession, input_path: str, output: str, checkpoi
     return [available_now(q, f"{checkpoint}/users", "user_table").start()]
 
 
+def pinned_table(spark: SparkSession, updates: str, keys: list[str], output: str, batch_id: int, deleted: str | None = None) -> DataFrame:
+    """The table an update log describes, as of the batches that existed when micro-batch
+    ``batch_id`` first ran; the highest such batch id is recorded so a retry reads the same."""
+    from .sinks import read_table
+
+    record = f"{output}/_table_version/batch_id={batch_id}"
+    try:
+        upto = spark.read.parquet(record).first().upto
+    except Exception:
+        upto = spark.read.parquet(updates).agg(F.max("batch_id")).first()[0]
+        upto = -1 if upto is None else upto
+        spark.createDataFrame([(int(upto),)], "upto long").coalesce(1).write.mode("overwrite").parquet(record)
+    return read_table(spark, updates, keys, deleted=deleted, upto_batch=upto)
+
+
 # --- enrichment ----------------------------------------------------------------------------
 
 

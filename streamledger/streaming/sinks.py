@@ -21,12 +21,15 @@ def read_updates(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, keys: list[str], deleted: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, keys: list[str], deleted: str | None = None, upto_batch: int | None = None) -> DataFrame:
     """The table an update log describes: per key, the row of the latest batch.
 
-    With ``deleted``, rows whose latest update sets that column are left out.
+    With ``deleted``, rows whose latest update sets that column are left out;
+    with ``upto_batch``, later batches are ignored (the table as it was then).
     """
     updates = read_updates(spark, path)
+    if upto_batch is not None:
+        updates = updates.filter(F.col("batch_id") <= upto_batch)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     out = latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -82,3 +82,26 @@ def test_enrich_stream_equals_batch_when_users_do_not_change(spark, sf, tmp_path
     log = read_table(spark, sf, "user_log")
     assert spark_rows(both.filter("output = 'left'").drop("output")) == spark_rows(users.enrich_left(tx, log))
     assert spark_rows(both.filter("output = 'inner'").drop("output")) == spark_rows(users.enrich_inner(tx, log))
+
+
+def test_ordered_fold_stream_equals_batch(spark, odd, tmp_path):
+    from streamledger.operators.fold import fold_stream
+    from streamledger.sources.tables import read_log_stream
+    from streamledger.streaming.sinks import upsert_sink, available_now
+
+    df = read_table(spark, odd, "money_transactions")
+    deposits = ledger.valid_deposits(df).select("key", "_partition", "_offset", "value", "timestamp")
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # Files in key order (_partition, _offset), as the log appends them.
+    split_into_files(spark, deposits.withColumn("_ts", F.lit(None).cast("timestamp")), src, 4, order="_partition")
+
+    def start(s):
+        stream = s.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", 1).parquet(src)
+        folded = fold_stream(stream.drop("_ts"), ["key"], ["_partition", "_offset"], ledger.BALANCE_FOLD)
+        return [available_now(folded.writeStream.outputMode("update").foreachBatch(upsert_sink(out)), str(tmp_path / "ckpt"), "fold").start()]
+
+    run_to_end(*start(spark))
+    got = read_output(spark, out, ["key"]).withColumn(
+        "last_transaction_timestamp", F.to_utc_timestamp(F.col("last_transaction_timestamp").cast("timestamp"), F.current_timezone())
+    )
+    assert spark_rows(got) == spark_rows(ledger.account_balance(df))
