@@ -271,15 +271,27 @@ def typed_roundtrip(topic_records: DataFrame, registry: DataFrame) -> DataFrame:
     return d.select("_partition", "_offset", same.alias("same"))
 
 
+def _deposit_records(registry: DataFrame):
+    sid, schema = schema_id_of(registry, f"{MONEY_TOPIC}-value", 1)
+    value = encode_with_schema(sid, schema, {c: F.col(c) for c in ["value", "kind", "timestamp"]})
+    return lambda published: published.select("seq", "_partition", "_offset", utf8(F.col("key")).alias("key"), value.alias("value"))
+
+
 def deposit_producer(
     status: DataFrame, registry: DataFrame, n: int, seed: int, t0: dt.datetime, partitions: int = logs.DEFAULT_PARTITIONS, lo: int = 1, hi: int = 100
 ) -> DataFrame:
-    """Seeded deposits published as framed Avro records keyed by customer."""
-    sid, schema = schema_id_of(registry, f"{MONEY_TOPIC}-value", 1)
+    """Seeded deposits published as framed Avro records keyed by customer, offsets from 0."""
     deposits = ledger.synthetic_deposits(status, n=n, seed=seed, t0=t0, lo=lo, hi=hi)
-    published = logs.keyed_publish(deposits, "key", partitions)
-    value = encode_with_schema(sid, schema, {c: F.col(c) for c in ["value", "kind", "timestamp"]})
-    return published.select("seq", "_partition", "_offset", utf8(F.col("key")).alias("key"), value.alias("value"))
+    return _deposit_records(registry)(logs.keyed_publish(deposits, "key", partitions))
+
+
+def append_deposits(
+    spark: SparkSession, status: DataFrame, registry: DataFrame, log_dir: str, n: int, seed: int, t0: dt.datetime,
+    partitions: int = logs.DEFAULT_PARTITIONS, lo: int = 1, hi: int = 100,
+) -> DataFrame:
+    """The producer job: append seeded deposits to a log folder after its current end offsets."""
+    deposits = ledger.synthetic_deposits(status, n=n, seed=seed, t0=t0, lo=lo, hi=hi)
+    return logs.append_to_log(spark, deposits, "key", log_dir, partitions, encode=_deposit_records(registry))
 
 
 # --- runners ---------------------------------------------------------------------------
