@@ -44,6 +44,35 @@ def amount_text(value: Column, scale: Column) -> Column:
     return full.substr(F.lit(1), F.length(full) - (F.lit(MAX_SCALE) - scale))
 
 
+UNITS = "decimal(38,0)"
+
+
+def amount_units(text: Column) -> Column:
+    """A valid amount as an exact integer count of 10^-18 units, ``decimal(38,0)``.
+
+    Built from the text (integer digits, then the fraction padded to 18 digits),
+    so no rounding can happen. Unlike ``decimal(38,18)``, whose sum ``a + b``
+    drops to scale 17, two unit counts add exactly with ``+``.
+    """
+    unsigned = F.regexp_replace(text, "^[+-]", "")
+    whole = F.substring_index(unsigned, ".", 1)
+    frac = F.when(unsigned.contains("."), F.substring_index(unsigned, ".", -1)).otherwise(F.lit(""))
+    digits = F.concat(whole, F.rpad(frac, MAX_SCALE, "0")).cast(UNITS)
+    return F.when(text.startswith("-"), -digits).otherwise(digits)
+
+
+def units_text(units: Column, scale: Column) -> Column:
+    """Print a count of 10^-18 units as a plain amount with ``scale`` fraction digits (at least 1)."""
+    scale = F.greatest(F.lit(1), scale)
+    plain = F.abs(units).cast("string")
+    # lpad also cuts longer strings, so pad only the short ones.
+    digits = F.when(F.length(plain) > MAX_SCALE, plain).otherwise(F.lpad(plain, MAX_SCALE + 1, "0"))
+    n = F.length(digits)
+    whole = digits.substr(F.lit(1), n - MAX_SCALE)
+    frac = digits.substr(n - MAX_SCALE + 1, scale)
+    return F.concat(F.when(units < 0, F.lit("-")).otherwise(F.lit("")), whole, F.lit("."), frac)
+
+
 def not_before_epoch(ts: Column) -> Column:
     """A timestamp, raised to 1970-01-01 00:00:00 UTC when earlier or null."""
     return F.greatest(ts, F.timestamp_seconds(F.lit(0)))

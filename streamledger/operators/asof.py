@@ -30,18 +30,24 @@ def asof_lookup(
     payload: Column,
     name: str = "version",
     bucket_seconds: int = 600,
+    left_id: list[Column] | None = None,
+    right_id: list[Column] | None = None,
 ) -> DataFrame:
     """Add struct column ``name`` to ``left``: the payload of the right version as of each row.
 
     ``payload`` must be a non-null struct on every right row (mark deletions inside
-    it), so that a deletion is found rather than skipped. Rows with no version get null.
+    it), so that a deletion is found rather than skipped. Rows with no version get
+    null. With ``left_id`` and ``right_id`` (integer record identity columns, such
+    as partition and offset), rows equal in them are copies and count once; they
+    are dropped inside the one shuffle the lookup needs.
     """
     lcols = left.columns
+
+    def identity(cols):
+        return F.struct(*[c.cast("long").alias(f"i{n}") for n, c in enumerate(cols)]) if cols else F.lit(None)
+
     lrows = left.select(
-        "*",
-        left_key.alias("_k"),
-        left_time.alias("_t"),
-        F.lit(LEFT).alias("_side"),
+        "*", left_key.alias("_k"), left_time.alias("_t"), F.lit(LEFT).alias("_side"), identity(left_id).alias("_id")
     ).withColumn("_b", time_bucket("_t", bucket_seconds))
     rrows = right.select(
         right_key.alias("_k"),
@@ -49,9 +55,11 @@ def asof_lookup(
         right_tiebreak.alias("_o"),
         payload.alias("_p"),
         F.lit(RIGHT).alias("_side"),
+        identity(right_id).alias("_id"),
     ).withColumn("_b", time_bucket("_t", bucket_seconds))
 
     # Last version in each (key, bucket), then the last one before each bucket that left rows use.
+    # Copies change neither, so these small tables need no dropping of copies.
     last_in_bucket = rrows.groupBy("_k", "_b").agg(F.max_by("_p", F.struct("_t", "_o")).alias("_p"))
     needed = lrows.select("_k", "_b").distinct().withColumn("_p", F.lit(None).cast(last_in_bucket.schema["_p"].dataType))
     marks = last_in_bucket.withColumn("_need", F.lit(False)).unionByName(needed.withColumn("_need", F.lit(True)))
@@ -62,7 +70,13 @@ def asof_lookup(
         .select("_k", "_b", F.col("_c").alias("_p"), F.lit(CARRY).alias("_side"))
     )
 
-    rows = lrows.unionByName(rrows, allowMissingColumns=True).unionByName(carry, allowMissingColumns=True)
+    rows = (
+        lrows.unionByName(rrows, allowMissingColumns=True)
+        .unionByName(carry, allowMissingColumns=True)
+        .repartition("_k", "_b")
+    )
+    if left_id or right_id:
+        rows = rows.dropDuplicates(["_k", "_b", "_side", "_id"])
     # Carried version first, then by time; at equal time the right row first, then by tiebreak.
     w = (
         Window.partitionBy("_k", "_b")

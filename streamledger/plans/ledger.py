@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.amounts import amount_scale, amount_text, amount_value, is_amount, not_before_epoch
+from ..functions.amounts import amount_scale, amount_text, amount_units, amount_value, is_amount, not_before_epoch, units_text
 from ..operators.fold import Fold, fold_batch
 from ..operators.running import running_aggregates
 from ..session import new_work_dir
@@ -46,6 +46,11 @@ def valid_deposits(money: DataFrame, kind: str = DEPOSIT_KIND) -> DataFrame:
     return classify_deposits(money, kind).filter(F.col("reason").isNull()).drop("reason")
 
 
+def deposit_rows(money: DataFrame, kind: str = DEPOSIT_KIND) -> DataFrame:
+    """Valid deposit rows with copies still in, for operators that drop copies themselves."""
+    return money.filter(F.col("kind") == kind).filter(F.col("key").isNotNull() & is_amount(F.col("value")))
+
+
 def money_rejects(money: DataFrame, kind: str = DEPOSIT_KIND) -> DataFrame:
     """Deposit records the balance job cannot apply, with the reason."""
     return (
@@ -76,28 +81,38 @@ def account_balance(money: DataFrame, kind: str = DEPOSIT_KIND) -> DataFrame:
 
 
 def balance_changelog(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
-    """The status after every deposit, applied per key in record order (_partition, _offset)."""
-    deposits = valid_deposits(money, kind).select("key", "_partition", "_offset", "value", "timestamp")
+    """The status after every deposit, applied per key in record order (_partition, _offset).
+
+    One shuffle by (key, offset range) serves dropping copies, the per-range
+    totals and the running window; balances run as exact unit counts.
+    """
+    deposits = deposit_rows(money, kind).select("key", "_partition", "_offset", "value", "timestamp")
     running = running_aggregates(
         deposits,
         keys=["key"],
         order=KEY_ORDER,
         bucket=offset_bucket(offsets_per_bucket),
         specs=[
-            ("_sum", "sum", amount_value(F.col("value"))),
+            ("_units", "sum", amount_units(F.col("value"))),
             ("_n", "sum", F.lit(1).cast("long")),
             ("_ts", "max", F.col("timestamp")),
             ("_scale", "max", amount_scale(F.col("value"))),
         ],
+        record_id=["_offset"],
     )
     return running.select(
-        "key", "_partition", "_offset", *_status(F.col("_sum"), F.col("_n"), F.col("_ts"), F.col("_scale"))
+        "key",
+        "_partition",
+        "_offset",
+        units_text(F.col("_units"), F.col("_scale")).alias("balance"),
+        F.col("_n").cast("int").alias("number_of_deposits"),
+        not_before_epoch(F.col("_ts")).alias("last_transaction_timestamp"),
     )
 
 
 def late_deposits(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
     """Deposits whose timestamp is before the greatest timestamp of the key's earlier deposits."""
-    deposits = valid_deposits(money, kind).select("key", "_partition", "_offset", "timestamp")
+    deposits = deposit_rows(money, kind).select("key", "_partition", "_offset", "timestamp")
     running = running_aggregates(
         deposits,
         keys=["key"],
@@ -105,6 +120,7 @@ def late_deposits(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket
         bucket=offset_bucket(offsets_per_bucket),
         specs=[("latest_before", "max", F.col("timestamp"))],
         inclusive=False,
+        record_id=["_offset"],
     )
     return running.filter(F.col("timestamp") < F.col("latest_before")).select(
         "key", "_partition", "_offset", "timestamp", "latest_before"

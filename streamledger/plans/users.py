@@ -112,9 +112,10 @@ def enrich_as_of(transactions: DataFrame, user_log: DataFrame, how: str, bucket_
     The version is the user record with the greatest ``(_ts, _offset)`` at or
     before the transaction's ``_ts``; a tombstone or no version is a miss.
     """
-    versions = user_versions(user_log)
+    # Copies are dropped inside the lookup's own shuffle, on both sides.
+    versions = user_log.filter(F.col("key").isNotNull()).withColumn("_deleted", F.col("id").isNull())
     looked_up = asof_lookup(
-        transaction_records(transactions),
+        transactions.select("id", "user_id", "transaction_value", "transaction_ts", "_partition", "_offset", "_ts"),
         left_key=F.col("user_id"),
         left_time=F.col("_ts"),
         right=versions,
@@ -124,6 +125,8 @@ def enrich_as_of(transactions: DataFrame, user_log: DataFrame, how: str, bucket_
         payload=F.struct("id", "name", "last_updated", "_deleted"),
         name="u",
         bucket_seconds=bucket_seconds,
+        left_id=[F.col("_partition"), F.col("_offset")],
+        right_id=[F.col("_partition"), F.col("_offset")],
     )
     matched = F.col("u").isNotNull() & ~F.col("u._deleted")
     if how == "inner":

@@ -42,6 +42,13 @@ def clean_votes(vote_lines: DataFrame) -> DataFrame:
     )
 
 
+def vote_rows(vote_lines: DataFrame) -> DataFrame:
+    """Valid votes with copies still in, for operators that drop copies themselves."""
+    return vote_lines.filter(vote_reason(F.col("value")).isNull()).select(
+        "_partition", "_offset", "_ts", vote_user(F.col("value")).alias("user"), vote_colour(F.col("value")).alias("colour")
+    )
+
+
 def vote_rejects(vote_lines: DataFrame) -> DataFrame:
     """Every record that is not a valid vote, with the first reason that applies."""
     return classified_votes(vote_lines).filter(F.col("reason").isNotNull()).select("_partition", "_offset", "value", "reason")
@@ -67,37 +74,51 @@ def latest_choice_tally(vote_lines: DataFrame) -> DataFrame:
     return tally(latest_vote_per_user(votes), votes)
 
 
-def table_deltas(vote_lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """For each valid vote: +1 for its colour and, after an earlier vote of the user, -1 for that colour."""
-    votes = clean_votes(vote_lines)
-    with_prev = previous_in_order(
-        votes, keys=["user"], order=LOG_ORDER, bucket=[time_bucket("_ts", bucket_seconds)], value=F.col("colour"), name="previous"
+def votes_with_previous(vote_lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Valid votes (copies once) with ``previous``: the user's colour before this vote, in log order."""
+    return previous_in_order(
+        vote_rows(vote_lines),
+        keys=["user"],
+        order=LOG_ORDER,
+        bucket=[time_bucket("_ts", bucket_seconds)],
+        value=F.col("colour"),
+        name="previous",
+        record_id=["_partition", "_offset"],
     )
-    return _deltas(with_prev).select("_partition", "_offset", "colour", "weight")
 
 
-def _deltas(with_prev: DataFrame) -> DataFrame:
-    return with_prev.select(
-        "_partition",
-        "_offset",
-        "_ts",
-        F.explode(
-            F.array(
-                F.struct(F.col("colour"), F.lit(1).alias("weight")),
-                F.struct(F.col("previous").alias("colour"), F.lit(-1).alias("weight")),
-            )
-        ).alias("d"),
-    ).filter(F.col("d.colour").isNotNull()).select("_partition", "_offset", "_ts", "d.colour", "d.weight")
+def table_deltas(vote_lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """For each valid vote: +1 for its colour and, after an earlier vote of the user, -1 for that colour."""
+    with_prev = votes_with_previous(vote_lines, bucket_seconds)
+    changes = F.array(
+        F.struct(F.col("colour"), F.lit(1).alias("weight")),
+        F.struct(F.col("previous").alias("colour"), F.lit(-1).alias("weight")),
+    )
+    return (
+        with_prev.select("_partition", "_offset", F.explode(changes).alias("d"))
+        .filter(F.col("d.colour").isNotNull())
+        .select("_partition", "_offset", "d.colour", "d.weight")
+    )
 
 
 def tally_changelog(vote_lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """After each valid vote, the count of its colour and of the user's previous colour if different."""
-    votes = clean_votes(vote_lines)
-    bucket = [time_bucket("_ts", bucket_seconds)]
-    with_prev = previous_in_order(votes, ["user"], LOG_ORDER, bucket, F.col("colour"), "previous")
-    # Net change per (record, colour): a vote for the same colour again nets to 0 and gives one row.
-    net = _deltas(with_prev).groupBy("_partition", "_offset", "_ts", "colour").agg(F.sum("weight").cast("long").alias("w"))
-    running = running_aggregates(net, ["colour"], LOG_ORDER, bucket, [("count", "sum", F.col("w"))])
+    with_prev = votes_with_previous(vote_lines, bucket_seconds)
+    # Net change per (record, colour), straight from the row: a vote for the same colour
+    # again nets to 0 and gives one row; a change gives +1 and -1.
+    same = F.col("previous").isNull() | (F.col("previous") == F.col("colour"))
+    changes = F.when(
+        same, F.array(F.struct(F.col("colour"), F.when(F.col("previous").isNull(), 1).otherwise(0).cast("long").alias("w")))
+    ).otherwise(
+        F.array(
+            F.struct(F.col("colour"), F.lit(1).cast("long").alias("w")),
+            F.struct(F.col("previous").alias("colour"), F.lit(-1).cast("long").alias("w")),
+        )
+    )
+    net = with_prev.select("_partition", "_offset", "_ts", F.explode(changes).alias("d")).select(
+        "_partition", "_offset", "_ts", "d.colour", "d.w"
+    )
+    running = running_aggregates(net, ["colour"], LOG_ORDER, [time_bucket("_ts", bucket_seconds)], [("count", "sum", F.col("w"))])
     return running.select("_partition", "_offset", "colour", "count")
 
 

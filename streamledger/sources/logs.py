@@ -64,6 +64,6 @@ def time_bucket(column: str | Column, width_seconds: int) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(width_seconds * 1_000_000)).cast("long")
 
 
-def offset_bucket(width: int) -> list[Column]:
-    """Bucket columns for the key order ``(_partition, _offset)``."""
-    return [F.col("_partition"), F.expr(f"_offset div {int(width)}")]
+def offset_bucket(width: int) -> list:
+    """Bucket columns for the key order ``(_partition, _offset)``: the partition, and ranges of offsets."""
+    return ["_partition", F.expr(f"_offset div {int(width)}")]
