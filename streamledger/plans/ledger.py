@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
-import json
 
 import pandas as pd
 
@@ -24,7 +23,7 @@ from ..functions.amounts import amount_scale, amount_text, amount_units, amount_
 from ..operators.fold import Fold, fold_batch
 from ..operators.running import running_aggregates
 from ..session import new_work_dir
-from ..sources.logs import KEY_ORDER, dedup_copies, offset_bucket, ts_median, ts_midpoint, up_to
+from ..sources.logs import KEY_ORDER, dedup_copies, offset_bucket, ts_midpoint, up_to
 from ..sources.tables import read_table
 
 DEPOSIT_KIND = "deposit"

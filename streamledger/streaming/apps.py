@@ -16,7 +16,7 @@ from ..functions.amounts import is_amount
 from ..functions.binary import int64_be, utf8
 from ..functions.text import vote_colour, vote_reason, vote_user, word_tokens
 from ..plans import ledger, records, users as user_plans
-from ..sources.tables import SCHEMAS, read_log_stream
+from ..sources.tables import read_log_stream
 from . import jobs
 from .sinks import available_now, upsert_sink, write_batch
 

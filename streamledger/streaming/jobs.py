@@ -21,8 +21,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.amounts import amount_scale, amount_text, amount_value, is_amount, not_before_epoch
 from ..functions.text import vote_colour, vote_reason, vote_user, word_tokens
 from ..plans import ledger, records, users as user_plans
-from ..sources.logs import LOG_ORDER, RECORD_ID
-from ..sources.tables import SCHEMAS, read_log_stream
+from ..sources.logs import RECORD_ID
+from ..sources.tables import read_log_stream
 from .sinks import UPDATES, available_now, upsert_sink, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -221,37 +221,31 @@ def pinned_table(spark: SparkSession, updates: str, keys: list[str], output: str
 # --- enrichment ----------------------------------------------------------------------------
 
 
-def _pinned_files(spark: SparkSession, path: str, table: str, output: str, batch_id: int) -> DataFrame:
-    """The files of a changing table that a micro-batch uses: listed on the first attempt and
-    recorded under the output, so a retry of the batch sees the same table version."""
-    record = f"{output}/_table_version/batch_id={batch_id}"
-    try:
-        files = [r.file for r in spark.read.parquet(record).collect()]
-    except Exception:
-        files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
-        spark.createDataFrame([(f,) for f in files], "file string").coalesce(1).write.mode("overwrite").parquet(record)
-    return spark.read.schema(SCHEMAS[table]).parquet(*files)
-
-
 def start_enrich(spark: SparkSession, transactions_path: str, users_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """One read of the transaction stream feeding two outputs, ``output/inner`` and ``output/left``.
 
-    Before each micro-batch the users table is rebuilt from the users log as it
-    is then; earlier output is never revised. The left join runs once and the
-    inner output is its matched subset.
+    The users table is kept current from the users log by its own stream
+    (``output/users``, see ``start_user_table``), brought up to date before
+    transactions are read. Each micro-batch of transactions looks users up in
+    that table as it is then; the update batches it used are recorded so that a
+    retried batch sees the same version, and earlier output is never revised.
+    The left join runs once and the inner output is its matched subset.
     """
     use_rocksdb(spark)
+    users_out = f"{output}/users"
+    users_query = start_user_table(spark, users_path, users_out, f"{checkpoint}/users")[0]
+    users_query.awaitTermination()
     transactions = _records(read_log_stream(spark, transactions_path, "user_transactions", max_files_per_trigger))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        users = user_plans.latest_user_table(_pinned_files(spark, users_path, "user_log", output, batch_id))
+        users = pinned_table(spark, f"{users_out}/{UPDATES}", ["key"], output, batch_id, deleted="_deleted")
         joined = user_plans.enrich(batch, users, "left", flag=True).persist()
         write_batch(joined.drop("matched"), f"{output}/left", batch_id)
         write_batch(joined.filter("matched").drop("matched"), f"{output}/inner", batch_id)
         joined.unpersist()
 
     q = transactions.writeStream.foreachBatch(run)
-    return [available_now(q, f"{checkpoint}/enrich", "enrich").start()]
+    return [users_query, available_now(q, f"{checkpoint}/enrich", "enrich").start()]
 
 
 # --- raw topics ----------------------------------------------------------------------------

@@ -1,11 +1,7 @@
 """Operators with small buckets (so values are carried across many ranges), against the
 reference SQL and plain Python; and plan checks for the batch jobs."""
 
-import datetime as dt
-import random
-
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamledger.operators.indexing import consecutive_index

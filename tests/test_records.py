@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamledger.functions.avro import Malformed, decode_body
 from streamledger.plans import records, users as user_plans
@@ -65,7 +64,10 @@ def test_decoded_and_rejected_are_all_records(spark, odd):
 def test_reject_reasons(spark, sf):
     registry = read_table(spark, sf, "schema_registry")
     good_body = bytes([0x02]) + b"a" + bytes([0x02]) + b"b" + bytes([0x02])
-    frame = lambda sid, body: bytes([0]) + sid.to_bytes(4, "big") + body
+
+    def frame(sid, body):
+        return bytes([0]) + sid.to_bytes(4, "big") + body
+
     # Made-up records, each broken in one way.
     rows = [
         ("money-transactions", None, frame(1, good_body), 1),

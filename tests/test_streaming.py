@@ -2,7 +2,7 @@
 
 import os
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamledger.plans import ledger, users, votes, words
@@ -16,7 +16,7 @@ from .compare import spark_rows
 
 def split_into_files(spark, df, folder, pieces, order="_ts"):
     """Write a log as ``pieces`` files by append time, as a producer would have appended them."""
-    ranked = df.withColumn("_piece", F.ntile(pieces).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order, "_partition", "_offset")))
+    ranked = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy(order, "_partition", "_offset")))
     for i in range(1, pieces + 1):
         ranked.filter(F.col("_piece") == i).drop("_piece").coalesce(1).write.mode("append").parquet(folder)
 
@@ -86,7 +86,6 @@ def test_enrich_stream_equals_batch_when_users_do_not_change(spark, sf, tmp_path
 
 def test_ordered_fold_stream_equals_batch(spark, odd, tmp_path):
     from streamledger.operators.fold import fold_stream
-    from streamledger.sources.tables import read_log_stream
     from streamledger.streaming.sinks import upsert_sink, available_now
 
     df = read_table(spark, odd, "money_transactions")
