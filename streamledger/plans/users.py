@@ -33,9 +33,12 @@ BUCKET_SECONDS = 600
 
 
 def user_versions(user_log: DataFrame) -> DataFrame:
-    """User records, copies once, null keys skipped, with ``_deleted`` for tombstones."""
-    records = dedup_copies(user_log.filter(F.col("key").isNotNull()))
-    return records.withColumn("_deleted", F.col("id").isNull())
+    """User records with a key, marked ``_deleted`` for tombstones.
+
+    Copies are left in: every use picks one record per key (the greatest offset),
+    and copies are equal, so they cannot change the pick and need no shuffle.
+    """
+    return user_log.filter(F.col("key").isNotNull()).withColumn("_deleted", F.col("id").isNull())
 
 
 def latest_users_with_tombstones(versions: DataFrame) -> DataFrame:

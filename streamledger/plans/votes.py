@@ -55,7 +55,11 @@ def vote_rejects(vote_lines: DataFrame) -> DataFrame:
 
 
 def latest_vote_per_user(votes: DataFrame) -> DataFrame:
-    """From clean votes: each user's last vote in log order (partial aggregation, no window)."""
+    """From valid votes: each user's last vote in log order (partial aggregation, no window).
+
+    Copies of a vote are equal, so they pick the same latest vote: the input may
+    still hold them, which saves the shuffle that removes copies.
+    """
     order = F.struct(*LOG_ORDER)
     latest = votes.groupBy("user").agg(F.max_by(F.struct("colour", *LOG_ORDER), order).alias("v"))
     return latest.select("user", "v.colour", "v._partition", "v._offset", "v._ts")
@@ -70,7 +74,8 @@ def tally(latest: DataFrame, voted_colours: DataFrame) -> DataFrame:
 
 
 def latest_choice_tally(vote_lines: DataFrame) -> DataFrame:
-    votes = clean_votes(vote_lines)
+    """Users per colour of their latest valid vote, zero rows included; copies cannot change it."""
+    votes = vote_rows(vote_lines)
     return tally(latest_vote_per_user(votes), votes)
 
 
@@ -165,7 +170,7 @@ def vote_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_vote_per_user_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_vote_per_user(clean_votes(_votes(spark, tables_dir)))
+    return latest_vote_per_user(vote_rows(_votes(spark, tables_dir)))
 
 
 def latest_choice_tally_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,13 +195,13 @@ def tally_merge_query(spark: SparkSession, tables_dir: str, cut=None) -> DataFra
     lines = _votes(spark, tables_dir)
     cut = cut or ts_median(lines)
     before = F.col("_ts") < F.lit(cut).cast("timestamp")
-    old_votes = clean_votes(lines.filter(before))
+    old_votes = vote_rows(lines.filter(before))
     work = new_work_dir(spark, "tally")
     latest_vote_per_user(old_votes).write.parquet(f"{work}/latest_votes")
     tally(latest_vote_per_user(old_votes), old_votes).write.parquet(f"{work}/tally")
     stored_latest = spark.read.parquet(f"{work}/latest_votes")
     stored_tally = spark.read.parquet(f"{work}/tally")
-    new_votes = clean_votes(lines.filter(~before))
+    new_votes = vote_rows(lines.filter(~before))
     merged_latest = merge_latest_votes(stored_latest, new_votes)
     merged_latest.write.parquet(f"{work}/latest_votes_merged")
     result = merged_tally(stored_latest, stored_tally, new_votes)
