@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.asof import asof_lookup
+from ..operators.latest import latest_by_key
 from ..session import new_work_dir
 from ..sources.logs import dedup_copies, ts_median, ts_midpoint, up_to
 from ..sources.tables import read_table
@@ -43,10 +44,13 @@ def user_versions(user_log: DataFrame) -> DataFrame:
 
 def latest_users_with_tombstones(versions: DataFrame) -> DataFrame:
     """Latest record per key by ``_offset``, tombstones kept (``_deleted``), with ``_offset``."""
-    latest = versions.groupBy("key").agg(
-        F.max_by(F.struct("id", "name", "last_updated", "_deleted", "_offset"), F.col("_offset")).alias("u")
-    )
-    return latest.select("key", "u.id", "u.name", "u.last_updated", "u._deleted", "u._offset")
+    return latest_by_key(
+        versions.select("key", "id", "name", "last_updated", "_offset"),
+        keys=["key"],
+        order=["_offset"],
+        deleted=F.col("id").isNull(),
+        keep_deleted=True,
+    ).select("key", "id", "name", "last_updated", "_deleted", "_offset")
 
 
 def latest_user_table(user_log: DataFrame) -> DataFrame:

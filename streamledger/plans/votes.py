@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.binary import utf8
 from ..functions.text import vote_colour, vote_reason, vote_user
+from ..operators.latest import latest_by_key
 from ..operators.running import previous_in_order, running_aggregates
 from ..session import new_work_dir
 from ..sources.logs import LOG_ORDER, dedup_copies, time_bucket, ts_median, ts_midpoint, up_to
@@ -60,9 +61,7 @@ def latest_vote_per_user(votes: DataFrame) -> DataFrame:
     Copies of a vote are equal, so they pick the same latest vote: the input may
     still hold them, which saves the shuffle that removes copies.
     """
-    order = F.struct(*LOG_ORDER)
-    latest = votes.groupBy("user").agg(F.max_by(F.struct("colour", *LOG_ORDER), order).alias("v"))
-    return latest.select("user", "v.colour", "v._partition", "v._offset", "v._ts")
+    return latest_by_key(votes.select("user", "colour", "_partition", "_offset", "_ts"), ["user"], LOG_ORDER)
 
 
 def tally(latest: DataFrame, voted_colours: DataFrame) -> DataFrame:
