@@ -23,13 +23,11 @@ from ..functions.amounts import amount_scale, amount_text, amount_units, amount_
 from ..operators.fold import Fold, fold_batch
 from ..operators.running import running_aggregates
 from ..session import new_work_dir
-from ..sources.logs import KEY_ORDER, dedup_copies, offset_bucket, ts_midpoint, up_to
+from ..sources.logs import KEY_ORDER, dedup_copies, offset_bucket, offset_bucket_width, ts_midpoint, up_to
 from ..sources.tables import read_table
 
 DEPOSIT_KIND = "deposit"
 STATUS_COLUMNS = ["balance", "number_of_deposits", "last_transaction_timestamp"]
-# Records per order-range when a key's running status is computed in pieces.
-OFFSETS_PER_BUCKET = 1 << 20
 
 
 def classify_deposits(money: DataFrame, kind: str = DEPOSIT_KIND) -> DataFrame:
@@ -79,13 +77,15 @@ def account_balance(money: DataFrame, kind: str = DEPOSIT_KIND) -> DataFrame:
     return folded.select("key", *_status(F.col("_sum"), F.col("_n"), F.col("_ts"), F.col("_scale")))
 
 
-def balance_changelog(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
+def balance_changelog(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket: int | None = None) -> DataFrame:
     """The status after every deposit, applied per key in record order (_partition, _offset).
 
     One shuffle by (key, offset range) serves dropping copies, the per-range
-    totals and the running window; balances run as exact unit counts.
+    totals and the running window; balances run as exact unit counts. The range
+    width is sized from the data unless given.
     """
     deposits = deposit_rows(money, kind).select("key", "_partition", "_offset", "value", "timestamp")
+    offsets_per_bucket = offsets_per_bucket or offset_bucket_width(deposits)
     running = running_aggregates(
         deposits,
         keys=["key"],
@@ -109,9 +109,10 @@ def balance_changelog(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bu
     )
 
 
-def late_deposits(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
+def late_deposits(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket: int | None = None) -> DataFrame:
     """Deposits whose timestamp is before the greatest timestamp of the key's earlier deposits."""
     deposits = deposit_rows(money, kind).select("key", "_partition", "_offset", "timestamp")
+    offsets_per_bucket = offsets_per_bucket or offset_bucket_width(deposits)
     running = running_aggregates(
         deposits,
         keys=["key"],

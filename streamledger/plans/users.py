@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators.asof import asof_lookup
 from ..operators.latest import latest_by_key
 from ..session import new_work_dir
-from ..sources.logs import dedup_copies, ts_median, ts_midpoint, up_to
+from ..sources.logs import dedup_copies, time_bucket_width, ts_median, ts_midpoint, up_to
 from ..sources.tables import read_table
 
 MISSING_USER_ID = 0
@@ -30,7 +30,6 @@ MISSING_LAST_UPDATED_MS = 12345
 ENRICHED_COLUMNS = [
     "_partition", "_offset", "transaction_id", "user_id", "user_name", "transaction_value", "transaction_ts", "last_updated",
 ]
-BUCKET_SECONDS = 600
 
 
 def user_versions(user_log: DataFrame) -> DataFrame:
@@ -113,12 +112,13 @@ def enrich_left(transactions: DataFrame, user_log: DataFrame) -> DataFrame:
     return enrich(transactions, latest_user_table(user_log), "left")
 
 
-def enrich_as_of(transactions: DataFrame, user_log: DataFrame, how: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def enrich_as_of(transactions: DataFrame, user_log: DataFrame, how: str, bucket_seconds: int | None = None) -> DataFrame:
     """Enrich each transaction with the user version current at its arrival (``_ts``).
 
     The version is the user record with the greatest ``(_ts, _offset)`` at or
     before the transaction's ``_ts``; a tombstone or no version is a miss.
     """
+    bucket_seconds = bucket_seconds or time_bucket_width(transactions)
     # Copies are dropped inside the lookup's own shuffle, on both sides.
     versions = user_log.filter(F.col("key").isNotNull()).withColumn("_deleted", F.col("id").isNull())
     looked_up = asof_lookup(

@@ -22,10 +22,9 @@ from ..functions.text import vote_colour, vote_reason, vote_user
 from ..operators.latest import latest_by_key
 from ..operators.running import previous_in_order, running_aggregates
 from ..session import new_work_dir
-from ..sources.logs import LOG_ORDER, dedup_copies, time_bucket, ts_median, ts_midpoint, up_to
+from ..sources.logs import LOG_ORDER, dedup_copies, time_bucket, time_bucket_width, ts_median, ts_midpoint, up_to
 from ..sources.tables import read_table
 
-BUCKET_SECONDS = 600
 
 
 def classified_votes(vote_lines: DataFrame) -> DataFrame:
@@ -78,10 +77,12 @@ def latest_choice_tally(vote_lines: DataFrame) -> DataFrame:
     return tally(latest_vote_per_user(votes), votes)
 
 
-def votes_with_previous(vote_lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def votes_with_previous(vote_lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Valid votes (copies once) with ``previous``: the user's colour before this vote, in log order."""
+    rows = vote_rows(vote_lines)
+    bucket_seconds = bucket_seconds or time_bucket_width(rows)
     return previous_in_order(
-        vote_rows(vote_lines),
+        rows,
         keys=["user"],
         order=LOG_ORDER,
         bucket=[time_bucket("_ts", bucket_seconds)],
@@ -91,7 +92,7 @@ def votes_with_previous(vote_lines: DataFrame, bucket_seconds: int = BUCKET_SECO
     )
 
 
-def table_deltas(vote_lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def table_deltas(vote_lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """For each valid vote: +1 for its colour and, after an earlier vote of the user, -1 for that colour."""
     with_prev = votes_with_previous(vote_lines, bucket_seconds)
     changes = F.array(
@@ -105,8 +106,9 @@ def table_deltas(vote_lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) ->
     )
 
 
-def tally_changelog(vote_lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def tally_changelog(vote_lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """After each valid vote, the count of its colour and of the user's previous colour if different."""
+    bucket_seconds = bucket_seconds or time_bucket_width(vote_rows(vote_lines))
     with_prev = votes_with_previous(vote_lines, bucket_seconds)
     # Net change per (record, colour), straight from the row: a vote for the same colour
     # again nets to 0 and gives one row; a change gives +1 and -1.

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.binary import int64_be, utf8
 from ..operators.running import running_aggregates
 from ..session import new_work_dir
-from ..sources.logs import LOG_ORDER, dedup_copies, time_bucket, ts_median, ts_midpoint, up_to
+from ..sources.logs import LOG_ORDER, dedup_copies, time_bucket, time_bucket_width, ts_median, ts_midpoint, up_to
 from ..sources.tables import TEXT_LINES, read_table
 
-# Width of the time ranges a word's running count is computed in.
-BUCKET_SECONDS = 600
 
 
 def line_records(lines: DataFrame) -> DataFrame:
@@ -50,8 +48,9 @@ def text_line_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-def word_count_changelog(lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def word_count_changelog(lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """After each record (log order ``_ts, _partition, _offset``), the running count of each of its words."""
+    bucket_seconds = bucket_seconds or time_bucket_width(line_records(lines))
     per_record = (
         tokenize(lines)
         .groupBy("_partition", "_offset", "_ts", "word")

@@ -67,3 +67,29 @@ def time_bucket(column: str | Column, width_seconds: int) -> Column:
 def offset_bucket(width: int) -> list:
     """Bucket columns for the key order ``(_partition, _offset)``: the partition, and ranges of offsets."""
     return ["_partition", F.expr(f"_offset div {int(width)}")]
+
+
+# Target number of records in one (key, range) of the order-range operators.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def offset_bucket_width(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Offsets per range such that a range holds at most ``rows_per_bucket`` records of the
+    densest partition, even if one key held all of them (one small aggregate per partition)."""
+    rows = df.groupBy("_partition").agg(
+        F.count(F.lit(1)).alias("n"), (F.max("_offset") - F.min("_offset") + 1).alias("span")
+    ).collect()
+    densest = max((r.n / r.span for r in rows if r.span), default=0)
+    return max(1, int(rows_per_bucket / densest)) if densest else rows_per_bucket
+
+
+def time_bucket_width(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, column: str = "_ts") -> int:
+    """Seconds per range such that a range holds at most about ``rows_per_bucket`` records at the
+    log's average rate, even if one key held all of them (one small aggregate)."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        ((F.max(F.unix_micros(column)) - F.min(F.unix_micros(column))) / 1_000_000).alias("span"),
+    ).first()
+    if not row.n or not row.span:
+        return 3600
+    return max(1, int(rows_per_bucket * row.span / row.n))

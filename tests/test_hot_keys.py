@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamledger.plans import ledger
-from streamledger.sources.tables import MONEY_TRANSACTIONS
+from streamledger.sources.tables import MONEY_TRANSACTIONS, read_table
 
 from .compare import spark_rows
 
@@ -50,3 +50,15 @@ def test_hot_key_changelog_is_exact_and_spread(spark, hot_log):
     )
     got = log.select("key", "_offset", F.col("balance").cast("decimal(38,18)").alias("s"), F.col("number_of_deposits").alias("n"))
     assert spark_rows(got) == spark_rows(plain)
+
+
+def test_sized_ranges_stay_under_the_target(spark, hot_log, sf):
+    from streamledger.sources.logs import offset_bucket_width, time_bucket_width
+
+    width = offset_bucket_width(hot_log, rows_per_bucket=1000)
+    per_range = hot_log.groupBy("key", "_partition", F.expr(f"_offset div {width}")).count()
+    assert per_range.agg(F.max("count")).first()[0] <= 1000
+    lines = read_table(spark, sf, "text_lines")
+    seconds = time_bucket_width(lines, rows_per_bucket=500)
+    busiest = lines.groupBy(F.floor(F.unix_seconds("_ts") / seconds)).count().agg(F.max("count")).first()[0]
+    assert busiest <= 500 * 3  # the rate varies over time; the bound is on the average
