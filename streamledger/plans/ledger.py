@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +84,8 @@ def balance_changelog(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bu
     width is sized from the data unless given.
     """
     deposits = deposit_rows(money, kind).select("key", "_partition", "_offset", "value", "timestamp")
-    offsets_per_bucket = offsets_per_bucket or offset_bucket_width(deposits)
+    # Sized on the whole log: only two integer columns are read, and no subset is denser.
+    offsets_per_bucket = offsets_per_bucket or offset_bucket_width(money)
     running = running_aggregates(
         deposits,
         keys=["key"],
@@ -112,7 +112,8 @@ def balance_changelog(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bu
 def late_deposits(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket: int | None = None) -> DataFrame:
     """Deposits whose timestamp is before the greatest timestamp of the key's earlier deposits."""
     deposits = deposit_rows(money, kind).select("key", "_partition", "_offset", "timestamp")
-    offsets_per_bucket = offsets_per_bucket or offset_bucket_width(deposits)
+    # Sized on the whole log: only two integer columns are read, and no subset is denser.
+    offsets_per_bucket = offsets_per_bucket or offset_bucket_width(money)
     running = running_aggregates(
         deposits,
         keys=["key"],
@@ -253,16 +254,17 @@ _DECIMALS = decimal.Context(prec=120)
 
 
 # Balance fold written as a general fold, in Python decimals: it must agree with
-# account_balance, which makes it a check of the ordered-fold operator.
+# account_balance, which makes it a check of the ordered-fold operator. Times
+# travel as microseconds since the epoch, so no time zone is involved.
 def _balance_step(state, row):
     text = row["value"]
     amount = decimal.Decimal(text)
     scale = len(text) - text.index(".") - 1 if "." in text else 0
-    ts = row["timestamp"]
+    us = int(row["ts_us"])
     return {
         "sum": _DECIMALS.add(state["sum"], amount),
         "n": state["n"] + 1,
-        "ts": ts if state["ts"] is None or ts > state["ts"] else state["ts"],
+        "us": us if state["us"] is None else max(state["us"], us),
         "scale": max(state["scale"], scale),
     }
 
@@ -270,37 +272,37 @@ def _balance_step(state, row):
 def _balance_result(state):
     scale = max(1, state["scale"])
     text = format(state["sum"].quantize(decimal.Decimal(1).scaleb(-scale), context=_DECIMALS), "f")
-    epoch = dt.datetime(1970, 1, 1)
-    ts = state["ts"]
-    if ts is not None and getattr(ts, "tzinfo", None) is not None:
-        ts = ts.tz_convert(None) if hasattr(ts, "tz_convert") else ts.replace(tzinfo=None)
-    ts = epoch if ts is None or ts < epoch else ts
-    return {"balance": text, "number_of_deposits": state["n"], "last_transaction_timestamp": ts}
+    return {"balance": text, "number_of_deposits": state["n"], "last_us": max(0, state["us"] or 0)}
 
 
 BALANCE_FOLD = Fold(
-    init=lambda: {"sum": decimal.Decimal(0), "n": 0, "ts": None, "scale": 0},
+    init=lambda: {"sum": decimal.Decimal(0), "n": 0, "us": None, "scale": 0},
     step=_balance_step,
     result=_balance_result,
     output=T.StructType(
         [
             T.StructField("balance", T.StringType()),
             T.StructField("number_of_deposits", T.IntegerType()),
-            T.StructField("last_transaction_timestamp", T.TimestampNTZType()),
+            T.StructField("last_us", T.LongType()),
         ]
     ),
-    dump=lambda s: {"sum": str(s["sum"]), "n": s["n"], "ts": None if s["ts"] is None else pd.Timestamp(s["ts"]).value, "scale": s["scale"]},
-    load=lambda s: {"sum": decimal.Decimal(s["sum"]), "n": s["n"], "ts": None if s["ts"] is None else pd.Timestamp(s["ts"]), "scale": s["scale"]},
+    dump=lambda s: {**s, "sum": str(s["sum"])},
+    load=lambda s: {**s, "sum": decimal.Decimal(s["sum"])},
 )
 
 
 def balance_by_fold(money: DataFrame, kind: str = DEPOSIT_KIND) -> DataFrame:
     """account_balance computed record by record with the general ordered fold."""
-    deposits = valid_deposits(money, kind).select("key", "_partition", "_offset", "value", "timestamp")
-    out = fold_batch(deposits, ["key"], KEY_ORDER, BALANCE_FOLD)
-    # The fold hands back naive UTC wall times; mark them as UTC instants.
-    return out.withColumn(
-        "last_transaction_timestamp", F.to_utc_timestamp(F.col("last_transaction_timestamp").cast("timestamp"), F.current_timezone())
+    deposits = valid_deposits(money, kind).select(
+        "key", "_partition", "_offset", "value", F.unix_micros("timestamp").alias("ts_us")
+    )
+    return fold_result_columns(fold_batch(deposits, ["key"], KEY_ORDER, BALANCE_FOLD))
+
+
+def fold_result_columns(folded: DataFrame) -> DataFrame:
+    """The balance fold's output with the time back as a timestamp."""
+    return folded.select(
+        "key", "balance", "number_of_deposits", F.timestamp_micros("last_us").alias("last_transaction_timestamp")
     )
 
 

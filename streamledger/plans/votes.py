@@ -80,7 +80,7 @@ def latest_choice_tally(vote_lines: DataFrame) -> DataFrame:
 def votes_with_previous(vote_lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Valid votes (copies once) with ``previous``: the user's colour before this vote, in log order."""
     rows = vote_rows(vote_lines)
-    bucket_seconds = bucket_seconds or time_bucket_width(rows)
+    bucket_seconds = bucket_seconds or time_bucket_width(vote_lines)
     return previous_in_order(
         rows,
         keys=["user"],
@@ -108,7 +108,7 @@ def table_deltas(vote_lines: DataFrame, bucket_seconds: int | None = None) -> Da
 
 def tally_changelog(vote_lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """After each valid vote, the count of its colour and of the user's previous colour if different."""
-    bucket_seconds = bucket_seconds or time_bucket_width(vote_rows(vote_lines))
+    bucket_seconds = bucket_seconds or time_bucket_width(vote_lines)
     with_prev = votes_with_previous(vote_lines, bucket_seconds)
     # Net change per (record, colour), straight from the row: a vote for the same colour
     # again nets to 0 and gives one row; a change gives +1 and -1.

@@ -50,7 +50,7 @@ def text_line_rejects(lines: DataFrame) -> DataFrame:
 
 def word_count_changelog(lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """After each record (log order ``_ts, _partition, _offset``), the running count of each of its words."""
-    bucket_seconds = bucket_seconds or time_bucket_width(line_records(lines))
+    bucket_seconds = bucket_seconds or time_bucket_width(lines)
     per_record = (
         tokenize(lines)
         .groupBy("_partition", "_offset", "_ts", "word")

@@ -81,10 +81,10 @@ def _vote_deltas(key, pdfs, state):
     for its colour, so that colour appears in the tally as it does in batch.
     """
     colour, last = (state.get[0], json.loads(state.get[1])) if state.exists else (None, None)
-    batch = pd.concat(list(pdfs)).sort_values(["_ts", "_partition", "_offset"])
+    batch = pd.concat(list(pdfs)).sort_values(["_us", "_partition", "_offset"])
     out = []
-    for c, ts, p, o in zip(batch["colour"], batch["_ts"], batch["_partition"], batch["_offset"]):
-        pos = [int(pd.Timestamp(ts).value), int(p), int(o)]
+    for c, us, p, o in zip(batch["colour"], batch["_us"], batch["_partition"], batch["_offset"]):
+        pos = [int(us), int(p), int(o)]
         if last is not None and pos <= last:
             if pos < last:
                 out += [(c, 1, int(p), int(o)), (c, -1, int(p), int(o))]
@@ -99,7 +99,12 @@ def _vote_deltas(key, pdfs, state):
 
 
 def tally_deltas(votes: DataFrame) -> DataFrame:
-    """Retractions and additions per colour from a stream of clean votes."""
+    """Retractions and additions per colour from a stream of clean votes.
+
+    Append times go to Python as microseconds since the epoch, so the log order
+    does not depend on the session's time zone.
+    """
+    votes = votes.select("user", "colour", "_partition", "_offset", F.unix_micros("_ts").alias("_us"))
     return votes.groupBy("user").applyInPandasWithState(
         _vote_deltas, _DELTA, _LATEST, "append", GroupStateTimeout.NoTimeout
     )

@@ -154,3 +154,15 @@ def test_deposit_producer_decodes_back(spark, sf):
     assert spark_rows(got) == spark_rows(generated)
     per_partition = produced.groupBy("_partition").agg(F.min("_offset").alias("lo"), F.max("_offset").alias("hi"), F.count("*").alias("n")).collect()
     assert all(r.lo == 0 and r.hi == r.n - 1 for r in per_partition)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
+    log = read_table(spark, odd, "money_transactions")
+    expected = spark_rows(ledger.account_balance(log))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert spark_rows(ledger.balance_by_fold(log)) == expected
+        assert spark_rows(ledger.account_balance(log)) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

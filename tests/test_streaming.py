@@ -89,7 +89,7 @@ def test_ordered_fold_stream_equals_batch(spark, odd, tmp_path):
     from streamledger.streaming.sinks import upsert_sink, available_now
 
     df = read_table(spark, odd, "money_transactions")
-    deposits = ledger.valid_deposits(df).select("key", "_partition", "_offset", "value", "timestamp")
+    deposits = ledger.valid_deposits(df).select("key", "_partition", "_offset", "value", F.unix_micros("timestamp").alias("ts_us"))
     src, out = str(tmp_path / "in"), str(tmp_path / "out")
     # Files in key order (_partition, _offset), as the log appends them.
     split_into_files(spark, deposits.withColumn("_ts", F.lit(None).cast("timestamp")), src, 4, order="_partition")
@@ -100,7 +100,5 @@ def test_ordered_fold_stream_equals_batch(spark, odd, tmp_path):
         return [available_now(folded.writeStream.outputMode("update").foreachBatch(upsert_sink(out)), str(tmp_path / "ckpt"), "fold").start()]
 
     run_to_end(*start(spark))
-    got = read_output(spark, out, ["key"]).withColumn(
-        "last_transaction_timestamp", F.to_utc_timestamp(F.col("last_transaction_timestamp").cast("timestamp"), F.current_timezone())
-    )
+    got = ledger.fold_result_columns(read_output(spark, out, ["key"]))
     assert spark_rows(got) == spark_rows(ledger.account_balance(df))
