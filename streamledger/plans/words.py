@@ -49,21 +49,31 @@ def text_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def word_count_changelog(lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
-    """After each record (log order ``_ts, _partition, _offset``), the running count of each of its words."""
+    """After each record (log order ``_ts, _partition, _offset``), the running count of each of its words.
+
+    Tokens are shuffled once, by (word, time range): copies of a line (equal
+    tokens at equal positions) are dropped there, the running count runs there,
+    and the count after a record is its last token's, all without another shuffle.
+    """
+    from ..functions.text import word_tokens
+
     bucket_seconds = bucket_seconds or time_bucket_width(lines)
-    per_record = (
-        tokenize(lines)
-        .groupBy("_partition", "_offset", "_ts", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
+    tokens = (
+        lines.filter(F.col("value").isNotNull())
+        .select("_partition", "_offset", "_ts", F.posexplode(word_tokens(F.col("value"))).alias("pos", "word"))
+        .withColumn("_range", time_bucket("_ts", bucket_seconds))
     )
     running = running_aggregates(
-        per_record,
+        tokens,
         keys=["word"],
-        order=LOG_ORDER,
-        bucket=[time_bucket("_ts", bucket_seconds)],
-        specs=[("count", "sum", F.col("n"))],
+        order=[*LOG_ORDER, "pos"],
+        bucket=["_range"],
+        specs=[("count", "sum", F.lit(1).cast("long"))],
+        record_id=["_partition", "_offset", "pos"],
     )
-    return running.select("_partition", "_offset", "word", "count")
+    # Grouped within the (word, range) partitioning, so no shuffle.
+    after = running.groupBy("word", "_range", "_partition", "_offset").agg(F.max("count").alias("count"))
+    return after.select("_partition", "_offset", "word", "count")
 
 
 def merge_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
