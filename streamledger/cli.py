@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from .plans import ledger, logs, records, users, votes, words
 from .sources.tables import read_table
 from .streaming import apps, jobs
-from .streaming.sinks import run_to_end
+from .streaming.sinks import compact, run_to_end
 
 BATCH = {
     "balance": ledger.write_account_balance,
@@ -61,6 +61,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--registry", help="schema_registry parquet file (Avro topics)")
         p.add_argument("--out", required=True)
         p.add_argument("--checkpoint", required=True)
+    p = sub.add_parser("compact", help="fold a stream's update log into a snapshot")
+    p.add_argument("--updates", required=True, help="the <output>/updates folder of a stream job")
+    p.add_argument("--keys", required=True, help="comma-separated key columns")
     p = sub.add_parser("produce-deposits")
     p.add_argument("--tables", required=True, help="folder with account_status and schema_registry")
     p.add_argument("--log", required=True)
@@ -87,6 +90,8 @@ def main(argv: list[str] | None = None) -> None:
             run_to_end(*jobs.start_decode(spark, args.input, registry, args.out, args.checkpoint))
         else:
             run_to_end(*REGISTRY_APPS[c](spark, args.application_id, args.input, registry, args.out, args.checkpoint))
+    elif c == "compact":
+        compact(spark, args.updates, args.keys.split(","))
     elif c == "produce-deposits":
         now = dt.datetime.now(dt.timezone.utc)
         records.append_deposits(

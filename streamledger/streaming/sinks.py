@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 UPDATES = "updates"
+# Snapshots of an update log live beside it: ``<updates path>_snapshots/upto_batch=<n>``.
+SNAPSHOTS = "_snapshots"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -21,13 +23,34 @@ def read_updates(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids covered by the finished snapshots of an update log, oldest first."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path}{SNAPSHOTS}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    done = []
+    for st in fs.listStatus(folder):
+        name = st.getPath().getName()
+        if name.startswith("upto_batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
 def read_table(spark: SparkSession, path: str, keys: list[str], deleted: str | None = None, upto_batch: int | None = None) -> DataFrame:
     """The table an update log describes: per key, the row of the latest batch.
 
-    With ``deleted``, rows whose latest update sets that column are left out;
-    with ``upto_batch``, later batches are ignored (the table as it was then).
+    The latest finished snapshot (see ``compact``) stands for every batch it
+    covers, so only later updates are read. With ``deleted``, rows whose latest
+    update sets that column are left out; with ``upto_batch``, later batches are
+    ignored (the table as it was then).
     """
     updates = read_updates(spark, path)
+    covered = [b for b in _snapshots(spark, path) if upto_batch is None or b <= upto_batch]
+    if covered:
+        snapshot = spark.read.parquet(f"{path}{SNAPSHOTS}/upto_batch={covered[-1]}").withColumn("batch_id", F.lit(covered[-1]))
+        updates = snapshot.unionByName(updates.filter(F.col("batch_id") > covered[-1]))
     if upto_batch is not None:
         updates = updates.filter(F.col("batch_id") <= upto_batch)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
@@ -38,6 +61,23 @@ def read_table(spark: SparkSession, path: str, keys: list[str], deleted: str | N
     return out
 
 
+def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Fold the update log at ``path`` into a snapshot covering every batch written so far.
+
+    Deleted rows stay in the snapshot (their marker must still hide older rows);
+    readers then skip the covered batches. Safe while the stream runs: a batch
+    written during compaction has a higher id and is read on top. Returns the
+    batch id covered, or None when there are no updates yet.
+    """
+    updates = read_updates(spark, path)
+    upto = updates.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    table = read_table(spark, path, keys, upto_batch=upto)
+    table.write.mode("overwrite").parquet(f"{path}{SNAPSHOTS}/upto_batch={upto}")
+    return upto
+
+
 def upsert_sink(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function publishing each batch's changed rows as absolute values."""
 

@@ -102,3 +102,15 @@ def test_ordered_fold_stream_equals_batch(spark, odd, tmp_path):
     run_to_end(*start(spark))
     got = ledger.fold_result_columns(read_output(spark, out, ["key"]))
     assert spark_rows(got) == spark_rows(ledger.account_balance(df))
+
+
+def test_compacted_update_log_reads_the_same(spark, odd, tmp_path):
+    from streamledger.streaming.sinks import compact
+
+    df = read_table(spark, odd, "user_log")
+    out, ckpt, src = run_in_two_goes(spark, df, tmp_path, jobs.start_user_table)
+    updates = f"{out}/{UPDATES}"
+    before = spark_rows(read_output(spark, updates, ["key"], deleted="_deleted"))
+    assert compact(spark, updates, ["key"]) is not None
+    assert spark_rows(read_output(spark, updates, ["key"], deleted="_deleted")) == before
+    assert before == spark_rows(users.latest_user_table(df))
