@@ -166,3 +166,49 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
         assert spark_rows(ledger.account_balance(log)) == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+import decimal
+import re
+
+from hypothesis import given, settings, strategies as st
+
+VALID = re.compile(r"[+-]?([0-9]{1,20}(\.[0-9]{0,18})?|\.[0-9]{1,18})")
+amount_texts = st.one_of(
+    st.builds(lambda s, i, f, dot: f"{s}{i}{'.' if dot else ''}{f if dot else ''}",
+              st.sampled_from(["", "+", "-"]), st.from_regex(r"[0-9]{0,14}", fullmatch=True),
+              st.from_regex(r"[0-9]{0,18}", fullmatch=True), st.booleans()),
+    st.sampled_from(["0", "-0", "-0.0", "00012.50", "1e3", " 1", "1,5", "NaN", "", ".", "-", "1." + "0" * 19]),
+)
+
+
+def python_balances(rows):
+    out = {}
+    for key, value, kind, ts in rows:
+        if kind != "deposit" or key is None or not VALID.fullmatch(value):
+            continue
+        total, n, last, scale = out.get(key, (decimal.Decimal(0), 0, None, 0))
+        frac = len(value) - value.index(".") - 1 if "." in value else 0
+        out[key] = (total + decimal.Decimal(value), n + 1, ts if last is None else max(last, ts), max(scale, frac))
+    result = {}
+    for key, (total, n, last, scale) in out.items():
+        text = format(total.quantize(decimal.Decimal(1).scaleb(-max(1, scale)), context=decimal.Context(prec=80)), "f")
+        if text.startswith("-") and decimal.Decimal(text) == 0:
+            text = text[1:]
+        result[key] = (text, n, max(last, 0))
+    return result
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), amount_texts, st.sampled_from(["deposit", "Deposit"]), st.integers(-100, 100)), min_size=1, max_size=30))
+def test_balances_equal_python_decimals(spark, rows):
+    got = {
+        r.key: (r.balance, r.number_of_deposits, int(r.last_transaction_timestamp.timestamp()) if r.last_transaction_timestamp.tzinfo else int((r.last_transaction_timestamp - dt.datetime(1970, 1, 1)).total_seconds()))
+        for r in ledger.account_balance(money(spark, rows)).collect()
+    }
+    assert got == python_balances(rows)
+    changelog = ledger.balance_changelog(money(spark, rows), offsets_per_bucket=3).collect()
+    last = {}
+    for r in sorted(changelog, key=lambda r: r._offset):
+        last[r.key] = r.balance
+    assert last == {k: v[0] for k, v in python_balances(rows).items()}
