@@ -388,8 +388,10 @@ def ordered_fold_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balance_by_fold(read_table(spark, tables_dir, "money_transactions"))
 
 
-def synthetic_deposits_query(spark: SparkSession, tables_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
+def synthetic_deposits_query(spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Seeded deposits for the stored customers; by default as many as the deposit log has records."""
     status = read_table(spark, tables_dir, "account_status")
+    n = n if n is not None else read_table(spark, tables_dir, "money_transactions").count()
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     return synthetic_deposits(status, n=n, seed=seed, t0=t0)
 

@@ -344,8 +344,10 @@ def publish_transaction_records_query(spark: SparkSession, tables_dir: str) -> D
     )
 
 
-def deposit_producer_query(spark: SparkSession, tables_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
+def deposit_producer_query(spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Seeded deposit records published by customer; by default as many as the deposit log has."""
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    n = n if n is not None else read_table(spark, tables_dir, "money_transactions").count()
     return deposit_producer(
         read_table(spark, tables_dir, "account_status"), read_table(spark, tables_dir, "schema_registry"), n=n, seed=seed, t0=t0
     )
