@@ -294,6 +294,23 @@ def append_deposits(
     return logs.append_to_log(spark, deposits, "key", log_dir, partitions, encode=_deposit_records(registry))
 
 
+# Spark's Avro file source and sink, addressed by class name: the file format ships
+# with Spark, while the ``from_avro``/``to_avro`` functions need the separate package.
+AVRO_FILES = "org.apache.spark.sql.avro.AvroFileFormat"
+
+
+def write_avro_files(df: DataFrame, path: str, registry: DataFrame, subject: str, version: int | None = None) -> None:
+    """Write typed rows as Avro container files with the registry's writer schema for ``subject``."""
+    _, schema = schema_id_of(registry, subject, version)
+    df.write.mode("overwrite").format(AVRO_FILES).option("avroSchema", schema).save(path)
+
+
+def read_avro_files(spark: SparkSession, path: str, registry: DataFrame, subject: str, version: int | None = None) -> DataFrame:
+    """Read Avro container files with the registry's schema for ``subject`` as the reader schema."""
+    _, schema = schema_id_of(registry, subject, version)
+    return spark.read.format(AVRO_FILES).option("avroSchema", schema).load(path)
+
+
 # --- runners ---------------------------------------------------------------------------
 
 

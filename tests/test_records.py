@@ -130,3 +130,15 @@ def test_enriched_encoding_decodes(spark, sf):
     for r in enc:
         got_sid, body = split_frame(bytes(r.value))
         assert got_sid == sid and set(decode_body(body, kinds)) == {n for n, _ in kinds}
+
+
+def test_avro_files_round_trip(spark, sf, tmp_path):
+    from streamledger.plans import ledger
+
+    registry = read_table(spark, sf, "schema_registry")
+    statuses = ledger.account_balance(read_table(spark, sf, "money_transactions"))
+    path = str(tmp_path / "statuses")
+    records.write_avro_files(statuses.drop("key"), path, registry, "account-status-value", 1)
+    back = records.read_avro_files(spark, path, registry, "account-status-value", 1)
+    assert back.columns == ["balance", "number_of_deposits", "last_transaction_timestamp"]
+    assert spark_rows(back) == spark_rows(statuses.drop("key"))
