@@ -52,10 +52,11 @@ def test_running_and_previous_equal_plain_python(spark, rows, width):
 
 
 @settings(max_examples=10, deadline=None)
-@given(groups=st.lists(st.integers(0, 3), min_size=1, max_size=80), subs=st.integers(1, 7))
-def test_consecutive_index(spark, groups, subs):
+@given(groups=st.lists(st.integers(0, 3), min_size=1, max_size=80), subs=st.integers(1, 7), bounded=st.booleans())
+def test_consecutive_index(spark, groups, subs, bounded):
+    # With a bound on the groups the running totals are broadcast; without one they are joined.
     df = spark.createDataFrame([(g, i) for i, g in enumerate(groups)], "g int, id long")
-    got = consecutive_index(df, ["g"], ["id"], "n", sub_buckets=subs).collect()
+    got = consecutive_index(df, ["g"], ["id"], "n", sub_buckets=subs, max_groups=4 if bounded else None).collect()
     for g in set(groups):
         assert sorted(r.n for r in got if r.g == g) == list(range(groups.count(g)))
 
