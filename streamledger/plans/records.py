@@ -52,17 +52,34 @@ AVRO_TOPICS = {
 }
 
 
+# Most schema versions a registry may hold: it is read into every task, never the log itself.
+MAX_REGISTRY_ROWS = 10_000
+
+
+def registry_rows(registry: DataFrame) -> list:
+    """The registry's rows, checked to be a small table before they reach the driver."""
+    rows = registry.limit(MAX_REGISTRY_ROWS + 1).collect()
+    if len(rows) > MAX_REGISTRY_ROWS:
+        raise ValueError(f"schema registry holds more than {MAX_REGISTRY_ROWS} rows")
+    return rows
+
+
+def local_registry(registry: DataFrame) -> DataFrame:
+    """The registry as a local table, so a stream does not rescan it every micro-batch."""
+    return registry.sparkSession.createDataFrame(registry_rows(registry), registry.schema)
+
+
 def registry_schemas(registry: DataFrame) -> dict[str, dict[int, str]]:
     """``{subject: {schema id: schema json}}``; the registry is a small fixed table."""
     out: dict[str, dict[int, str]] = {}
-    for r in registry.collect():
+    for r in registry_rows(registry):
         out.setdefault(r.subject, {})[r.schema_id] = r.schema
     return out
 
 
 def schema_id_of(registry: DataFrame, subject: str, version: int | None = None) -> tuple[int, str]:
     """Schema id and json of ``subject`` at ``version`` (default: the latest)."""
-    rows = [r for r in registry.filter(F.col("subject") == subject).collect() if version is None or r.version == version]
+    rows = [r for r in registry_rows(registry.filter(F.col("subject") == subject)) if version is None or r.version == version]
     if not rows:
         raise ValueError(f"no schema for {subject} version {version}")
     r = max(rows, key=lambda r: r.version)

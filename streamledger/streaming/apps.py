@@ -30,7 +30,7 @@ def _topic_stream(spark: SparkSession, input_path: str, topics: list[str], max_f
 
 def _small(spark: SparkSession, registry: DataFrame) -> DataFrame:
     """The registry as a local table, so a stream does not rescan it."""
-    return spark.createDataFrame(registry.collect(), registry.schema)
+    return records.local_registry(registry)
 
 
 def _text_rejects(decoded: DataFrame) -> DataFrame:

@@ -261,7 +261,7 @@ def start_decode(spark: SparkSession, input_path: str, registry: DataFrame, outp
     quarantine, ``output/quarantine``; each batch is written whole under its batch id."""
     use_rocksdb(spark)
     raw = read_log_stream(spark, input_path, "topic_records", max_files_per_trigger).dropDuplicates(records.TOPIC_ID)
-    registry = spark.createDataFrame(registry.collect(), registry.schema)
+    registry = records.local_registry(registry)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
