@@ -208,8 +208,8 @@ def upsert_account_status(spark: SparkSession, table_dir: str, money: DataFrame,
     inputs (``applied``). Applying an input that is already recorded is a no-op,
     so a rerun after a failure never counts deposits twice. Returns the current table.
     """
-    current, version, applied = _read_versioned(spark, table_dir)
-    if input_id in applied:
+    current, version, already = _read_versioned(spark, table_dir, input_id)
+    if already:
         return current
     merged = merge_account_status(money, current, kind)
     merged.write.mode("overwrite").parquet(f"{table_dir}/v={version + 1:010d}")
@@ -224,7 +224,8 @@ def init_versioned(spark: SparkSession, table_dir: str, table: DataFrame) -> Non
     table.write.mode("overwrite").parquet(f"{table_dir}/v={0:010d}")
 
 
-def _read_versioned(spark: SparkSession, table_dir: str):
+def _read_versioned(spark: SparkSession, table_dir: str, input_id: str | None = None):
+    """The latest complete version, its number, and whether ``input_id`` was applied."""
     from ..sources.tables import ACCOUNT_STATUS
 
     jvm = spark.sparkContext._jvm
@@ -237,10 +238,11 @@ def _read_versioned(spark: SparkSession, table_dir: str):
     )
     version = versions[-1]
     current = spark.read.schema(ACCOUNT_STATUS).parquet(f"{table_dir}/v={version:010d}")
-    applied = set()
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(table_dir + "/applied")):
-        applied = {r.input_id for r in spark.read.parquet(f"{table_dir}/applied").select("input_id").collect()}
-    return current, version, applied
+    already = False
+    if input_id is not None and fs.exists(jvm.org.apache.hadoop.fs.Path(table_dir + "/applied")):
+        recorded = spark.read.parquet(f"{table_dir}/applied").filter(F.col("input_id") == input_id)
+        already = bool(recorded.limit(1).count())
+    return current, version, already
 
 
 def input_id_of(log: DataFrame, name: str) -> str:

@@ -125,6 +125,12 @@ def test_upsert_twice_applies_once(spark, sf, tmp_path):
     once = spark_rows(ledger.upsert_account_status(spark, table, log, "batch-1"))
     twice = spark_rows(ledger.upsert_account_status(spark, table, log, "batch-1"))
     assert once == twice
+    # A different input is applied on top; replaying either input afterwards changes nothing.
+    deposits = log.filter(F.col("kind") == "deposit")
+    second = spark_rows(ledger.upsert_account_status(spark, table, deposits, "batch-2"))
+    assert second != once
+    assert spark_rows(ledger.upsert_account_status(spark, table, log, "batch-1")) == second
+    assert spark_rows(ledger.upsert_account_status(spark, table, deposits, "batch-2")) == second
 
 
 def test_synthetic_deposits_are_seeded_and_shaped(spark, sf):
