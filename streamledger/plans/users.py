@@ -118,7 +118,8 @@ def enrich_as_of(transactions: DataFrame, user_log: DataFrame, how: str, bucket_
     The version is the user record with the greatest ``(_ts, _offset)`` at or
     before the transaction's ``_ts``; a tombstone or no version is a miss.
     """
-    bucket_seconds = bucket_seconds or time_bucket_width(transactions)
+    # Ranges are sized on both sides' records, so a dense users log cannot crowd one range either.
+    bucket_seconds = bucket_seconds or time_bucket_width(transactions.select("_ts").unionByName(user_log.select("_ts")))
     # Copies are dropped inside the lookup's own shuffle, on both sides.
     versions = user_log.filter(F.col("key").isNotNull()).withColumn("_deleted", F.col("id").isNull())
     looked_up = asof_lookup(
