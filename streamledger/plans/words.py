@@ -57,7 +57,10 @@ def word_count_changelog(lines: DataFrame, bucket_seconds: int | None = None) ->
     """
     from ..functions.text import word_tokens
 
-    bucket_seconds = bucket_seconds or time_bucket_width(lines)
+    # Sized on tokens, the records a range holds, not on lines.
+    bucket_seconds = bucket_seconds or time_bucket_width(
+        lines.filter(F.col("value").isNotNull()), weight=F.size(word_tokens(F.col("value")))
+    )
     tokens = (
         lines.filter(F.col("value").isNotNull())
         .select("_partition", "_offset", "_ts", F.posexplode(word_tokens(F.col("value"))).alias("pos", "word"))

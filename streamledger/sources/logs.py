@@ -83,11 +83,12 @@ def offset_bucket_width(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -
     return max(1, int(rows_per_bucket / densest)) if densest else rows_per_bucket
 
 
-def time_bucket_width(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, column: str = "_ts") -> int:
+def time_bucket_width(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, column: str = "_ts", weight: Column | None = None) -> int:
     """Seconds per range such that a range holds at most about ``rows_per_bucket`` records at the
-    log's average rate, even if one key held all of them (one small aggregate)."""
+    log's average rate, even if one key held all of them (one small aggregate). ``weight`` is
+    the number of records a row turns into (default 1), for jobs that explode rows."""
     row = df.agg(
-        F.count(F.lit(1)).alias("n"),
+        (F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("n"),
         ((F.max(F.unix_micros(column)) - F.min(F.unix_micros(column))) / 1_000_000).alias("span"),
     ).first()
     if not row.n or not row.span:
