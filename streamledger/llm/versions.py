@@ -1,7 +1,7 @@
 """Fingerprints of documents that tell how much two versions share, and which paragraphs differ.
 
-A text is a set of paragraph digests (sentences count as paragraphs of their
-own). Its fingerprint is an invertible Bloom lookup sketch: each digest is added
+A text is a set of paragraph digests: of its lines, or, when versions with few
+lines are compared, of its sentences. Its fingerprint is an invertible Bloom lookup sketch: each digest is added
 to one cell in each of three rows, and a cell keeps a count and the XOR of its
 digests. Subtracting the sketches of two versions cancels what they share. A cell
 left with a single digest gives it away, taking it out of its other cells frees
@@ -18,19 +18,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A paragraph ends at a line feed or after the punctuation that ends a sentence.
-PARAGRAPH_END = "\\n|(?<=[.!?])\\x20+"
+LINE_END = "\\n"
+SENTENCE_END = "\\n|(?<=[.!?])\\x20+"
+# Versions of which neither has more lines are compared by sentence.
+FEW_LINES = 8
 ROWS = 3
 # Cells per row: in the printed fingerprint, and in a block at the first and later comparisons.
-PRINTED_WIDTH = 4
-WIDTHS = (4, 16, 128, 4096)
+PRINTED_WIDTH = 3
+WIDTHS = (4, 8, 32, 256)
 # Digests of both versions per block, on average.
-PER_BLOCK = 5
+PER_BLOCK = 4
 
 
-def paragraph_digests(text: Column) -> Column:
+def paragraph_digests(text: Column, end: str = LINE_END) -> Column:
     """The set of a text's paragraph digests; empty for null and empty texts."""
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
+    parts = F.filter(F.split(F.coalesce(text, F.lit("")), end), lambda p: p != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -126,9 +128,18 @@ def differing_digests(first: Column, second: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """Share (0 to 1) of two digest sets that both hold; 1 for two empty ones."""
-    total = F.size(first) + F.size(second)
-    return F.when(total == 0, F.lit(1.0)).otherwise(1 - differing_digests(first, second) / total)
+    """Share (0 to 1) of the paragraphs of two texts that both hold; 1 for two empty ones."""
+
+    def shared(sets: Column) -> Column:
+        total = F.size(sets["a"]) + F.size(sets["b"])
+        return F.when(total == 0, F.lit(1.0)).otherwise(1 - differing_digests(sets["a"], sets["b"]) / total)
+
+    def both(end: str) -> Column:
+        return F.struct(paragraph_digests(first, end).alias("a"), paragraph_digests(second, end).alias("b"))
+
+    lines = lambda text: F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    few = F.coalesce(F.greatest(lines(first), lines(second)), F.lit(0)) < FEW_LINES
+    return _let(F.when(few, both(SENTENCE_END)).otherwise(both(LINE_END)), shared)
 
 
 def compare_versions(docs: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
@@ -138,9 +149,8 @@ def compare_versions(docs: DataFrame, text: str, others: dict[str, str]) -> Data
     of ``text``, and for each name ``<name>_fingerprint`` and ``near_<name>``, its
     likeness to ``text``. Null texts count as empty.
     """
-    sets = docs.withColumns({"_digests": paragraph_digests(F.col(text)), **{f"_{n}": paragraph_digests(F.col(c)) for n, c in others.items()}})
-    out = {"fingerprint": fingerprint(F.col("_digests"))}
-    for name in others:
-        out[f"{name}_fingerprint"] = fingerprint(F.col(f"_{name}"))
-        out[f"near_{name}"] = likeness(F.col("_digests"), F.col(f"_{name}"))
-    return sets.withColumns(out).drop("_digests", *[f"_{n}" for n in others])
+    out = {"fingerprint": _let(paragraph_digests(F.col(text)), lambda d: fingerprint(d))}
+    for name, column in others.items():
+        out[f"{name}_fingerprint"] = _let(paragraph_digests(F.col(column)), lambda d: fingerprint(d))
+        out[f"near_{name}"] = likeness(F.col(text), F.col(column))
+    return docs.withColumns(out)
