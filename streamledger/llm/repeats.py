@@ -26,8 +26,8 @@ from streamledger.llm.tables import read_documents, written
 LENGTH = 200
 # Bytes that a trigger is computed from.
 TRIGGER = 50
-# Different phrases of one trigger that are compared in one go; more are compared start by start.
-TOGETHER = 256
+# Different phrases of one trigger that are compared in one go, about 10 MB; more are compared start by start.
+TOGETHER = 32_768
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -138,7 +138,7 @@ def _unpack(data: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(data)
 
 
-def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
     """Where strings of ``length`` bytes start that start elsewhere too: ``row``, ``start``, ``n`` starts in turn.
 
     ``docs`` has ``row``, a key of each document, and ``text``. A start may be
@@ -183,7 +183,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append([(p["row"], p["start"] + a, n) for p, m in zip(group, marks) for a, n in _runs(m)])
         return pd.Series(out)
 
-    few = cuts.where(F.col("phrases") <= TOGETHER).groupBy("trigger").agg(
+    few = cuts.where(F.col("phrases") <= together).groupBy("trigger").agg(
         F.collect_list(F.struct("row", "start", "data")).alias("group")
     )
     edges = few.select(F.inline(compare("group")))
@@ -193,7 +193,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         at = lambda d: np.arange(len(d) - length + 1)
         return pd.Series([string_codes(rolling_sums(d), at(d), at(d) + length).view(np.int64) for d in batch])
 
-    many = cuts.where(F.col("phrases") > TOGETHER).select("row", "start", F.posexplode(codes("data")).alias("at", "code"))
+    many = cuts.where(F.col("phrases") > together).select("row", "start", F.posexplode(codes("data")).alias("at", "code"))
     twice = many.groupBy("code").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("code")
     singly = many.join(twice, "code").select("row", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n"))
     return whole.unionByName(edges).unionByName(singly)
