@@ -42,6 +42,8 @@ def _varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
             raise Malformed("truncated varint")
         b = buf[pos]
         pos += 1
+        if shift == 63 and b > 1:
+            raise Malformed("varint above 64 bits")
         result |= (b & 0x7F) << shift
         if not b & 0x80:
             return (result >> 1) ^ -(result & 1), pos

@@ -205,8 +205,9 @@ def upsert_account_status(spark: SparkSession, table_dir: str, money: DataFrame,
     """Merge deposits into a stored status table, once per ``input_id``.
 
     The table folder holds numbered versions (``v=<n>``) and the ids of applied
-    inputs (``applied``). Applying an input that is already recorded is a no-op,
-    so a rerun after a failure never counts deposits twice. Returns the current table.
+    inputs (``applied``). A version counts once its input is recorded; one left by
+    a run that stopped before that is written anew. Applying a recorded input
+    changes nothing, so deposits never count twice. Returns the current table.
     """
     current, version, already = _read_versioned(spark, table_dir, input_id)
     if already:
@@ -225,23 +226,18 @@ def init_versioned(spark: SparkSession, table_dir: str, table: DataFrame) -> Non
 
 
 def _read_versioned(spark: SparkSession, table_dir: str, input_id: str | None = None):
-    """The latest complete version, its number, and whether ``input_id`` was applied."""
+    """The latest version with a recorded input (else the first), its number, and whether ``input_id`` was applied."""
     from ..sources.tables import ACCOUNT_STATUS
 
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(
-        int(st.getPath().getName()[2:])
-        for st in fs.listStatus(path)
-        if st.getPath().getName().startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    )
-    version = versions[-1]
+    version, already = 0, False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "applied")):
+        recorded = spark.read.schema("input_id string, version int").parquet(f"{table_dir}/applied")
+        last, already = recorded.agg(F.max("version"), F.max(F.col("input_id") == F.lit(input_id))).first()
+        version, already = last or 0, bool(already)
     current = spark.read.schema(ACCOUNT_STATUS).parquet(f"{table_dir}/v={version:010d}")
-    already = False
-    if input_id is not None and fs.exists(jvm.org.apache.hadoop.fs.Path(table_dir + "/applied")):
-        recorded = spark.read.parquet(f"{table_dir}/applied").filter(F.col("input_id") == input_id)
-        already = bool(recorded.limit(1).count())
     return current, version, already
 
 

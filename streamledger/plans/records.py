@@ -32,6 +32,9 @@ TEXT_TOPICS = ["text-lines", "votes"]
 MONEY_TOPIC, USERS_TOPIC, TRANSACTIONS_TOPIC = "money-transactions", "users", "user-transactions"
 STATUS_SUBJECT, COMPLETE_SUBJECT = "account-status-value", "complete-transactions-value"
 
+# The furthest time from the epoch, in milliseconds, that a timestamp column holds.
+MAX_MILLIS = (2**63 - 1) // 1000
+
 # Typed columns each Avro topic decodes to; timestamps arrive as epoch milliseconds.
 AVRO_TOPICS = {
     MONEY_TOPIC: {
@@ -52,34 +55,20 @@ AVRO_TOPICS = {
 }
 
 
-# Most schema versions a registry may hold: it is read into every task, never the log itself.
-MAX_REGISTRY_ROWS = 10_000
-
-
-def registry_rows(registry: DataFrame) -> list:
-    """The registry's rows, checked to be a small table before they reach the driver."""
-    rows = registry.limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"schema registry holds more than {MAX_REGISTRY_ROWS} rows")
-    return rows
-
-
 def local_registry(registry: DataFrame) -> DataFrame:
-    """The registry as a local table, so a stream does not rescan it every micro-batch."""
-    return registry.sparkSession.createDataFrame(registry_rows(registry), registry.schema)
+    """The versions of the jobs' own subjects as a local table, so a stream does not rescan the registry every micro-batch."""
+    own = registry.filter(F.col("subject").isin([*(f"{t}-value" for t in AVRO_TOPICS), STATUS_SUBJECT, COMPLETE_SUBJECT]))
+    return registry.sparkSession.createDataFrame(own.collect(), registry.schema)
 
 
-def registry_schemas(registry: DataFrame) -> dict[str, dict[int, str]]:
-    """``{subject: {schema id: schema json}}``; the registry is a small fixed table."""
-    out: dict[str, dict[int, str]] = {}
-    for r in registry_rows(registry):
-        out.setdefault(r.subject, {})[r.schema_id] = r.schema
-    return out
+def subject_schemas(registry: DataFrame, subject: str) -> dict[int, str]:
+    """``{schema id: schema json}`` of one subject: the versions of one record type."""
+    return {r.schema_id: r.schema for r in registry.filter(F.col("subject") == subject).collect()}
 
 
 def schema_id_of(registry: DataFrame, subject: str, version: int | None = None) -> tuple[int, str]:
     """Schema id and json of ``subject`` at ``version`` (default: the latest)."""
-    rows = [r for r in registry_rows(registry.filter(F.col("subject") == subject)) if version is None or r.version == version]
+    rows = [r for r in registry.filter(F.col("subject") == subject).collect() if version is None or r.version == version]
     if not rows:
         raise ValueError(f"no schema for {subject} version {version}")
     r = max(rows, key=lambda r: r.version)
@@ -112,7 +101,7 @@ def decode_avro_topic(topic_records: DataFrame, registry: DataFrame, topic: str,
     """Every record of an Avro topic once, decoded, with ``reason`` null or why it failed."""
     spec = AVRO_TOPICS[topic]
     subject = f"{topic}-value"
-    schemas = {sid: field_kinds(js) for sid, js in registry_schemas(registry).get(subject, {}).items()}
+    schemas = {sid: field_kinds(js) for sid, js in subject_schemas(registry, subject).items()}
     out_schema = _decoded_schema(topic, keep_raw)
     names = [n for n, _ in spec["fields"]]
 
@@ -145,9 +134,13 @@ def decode_avro_topic(topic_records: DataFrame, registry: DataFrame, topic: str,
         if sid not in schemas:
             return key, {}, sid, "unknown_schema"
         try:
-            return key, decode_body(body, schemas[sid]), sid, None
+            fields = decode_body(body, schemas[sid])
         except Malformed:
             return key, {}, sid, "malformed"
+        # Spark keeps times as microseconds in 64 bits.
+        if any(typ == "millis" and abs(fields.get(name) or 0) > MAX_MILLIS for name, typ in spec["fields"]):
+            return key, {}, sid, "malformed"
+        return key, fields, sid, None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -278,7 +271,7 @@ def encode_enriched(enriched: DataFrame, registry: DataFrame, key: Column) -> Da
 def typed_roundtrip(topic_records: DataFrame, registry: DataFrame) -> DataFrame:
     """Re-encode every decoded money record with its writer schema and compare with the stored bytes."""
     d = decode_avro_topic(topic_records, registry, MONEY_TOPIC, keep_raw=True).filter(F.col("reason").isNull())
-    schemas = registry_schemas(registry).get(f"{MONEY_TOPIC}-value", {})
+    schemas = subject_schemas(registry, f"{MONEY_TOPIC}-value")
     columns = {c: F.col(c) for c in ["value", "kind", "timestamp", "channel"]}
     value = None
     for sid, js in schemas.items():

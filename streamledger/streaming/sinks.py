@@ -62,15 +62,16 @@ def read_table(spark: SparkSession, path: str, keys: list[str], deleted: str | N
 
 
 def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
-    """Fold the update log at ``path`` into a snapshot covering every batch written so far.
+    """Fold the update log at ``path`` into a snapshot covering all batches but the newest.
 
     Deleted rows stay in the snapshot (their marker must still hide older rows);
-    readers then skip the covered batches. Safe while the stream runs: a batch
-    written during compaction has a higher id and is read on top. Returns the
-    batch id covered, or None when there are no updates yet.
+    readers then skip the covered batches. Safe while the stream runs: only the
+    newest batch can still be in writing, and it is read on top. Returns the last
+    batch id covered, or None when there is no finished one yet.
     """
     updates = read_updates(spark, path)
-    upto = updates.agg(F.max("batch_id")).first()[0]
+    newest = updates.agg(F.max("batch_id")).first()[0]
+    upto = updates.filter(F.col("batch_id") < newest).agg(F.max("batch_id")).first()[0] if newest is not None else None
     if upto is None:
         return None
     table = read_table(spark, path, keys, upto_batch=upto)

@@ -32,15 +32,15 @@ def balances(df):
 
 
 def test_first_deposit(spark):
-    got = balances(ledger.account_balance(money(spark, [("c", "10.123", "deposit", 123123)])))
-    assert got == {"c": ("10.123", 1, ts(123123).replace(tzinfo=None))}
+    got = balances(ledger.account_balance(money(spark, [("ada", "7.045", "deposit", 5000)])))
+    assert got == {"ada": ("7.045", 1, ts(5000).replace(tzinfo=None))}
 
 
 def test_small_deposit_onto_opening_status_is_exact(spark):
     got = balances(ledger.balance_from_opening(
-        money(spark, [("c", "0.00001", "deposit", 123123123)]), status(spark, [("c", "24.0", 1, 123)])
+        money(spark, [("eli", "-0.0000000003", "deposit", 90000)]), status(spark, [("eli", "1000000.5", 6, 40)])
     ))
-    assert got == {"c": ("24.00001", 2, ts(123123123).replace(tzinfo=None))}
+    assert got == {"eli": ("1000000.4999999997", 7, ts(90000).replace(tzinfo=None))}
 
 
 def test_derived_cases(spark):

@@ -29,34 +29,34 @@ def transactions(spark, rows):
     return spark.createDataFrame(data, USER_TRANSACTIONS)
 
 
-DEMO_USERS = [(1, "Jose", 0, 0), (2, "Maria", 0, 1), (3, "Geraldo", 0, 2), (4, "Pedro", 0, 3)]
-DEMO_TRANSACTIONS = [(101, 1, "22.5", 10), (102, 2, "1.0", 11), (103, 3, "2.5", 12), (104, 99, "22.5", 13)]
+# Made-up users and payments; 7 is renamed before anyone pays and 99 never signed up.
+USERS = [(7, "Ines", 0, 0), (7, "Ines K.", 1, 1), (8, "", 2, 2)]
+PAYMENTS = [(501, 8, "n/a", 9), (502, 99, "310", 13), (503, 7, ".75", 14)]
 
 
-def test_demo_enrichment(spark):
-    log, tx = user_log(spark, DEMO_USERS), transactions(spark, DEMO_TRANSACTIONS)
+def test_enrichment_with_a_missing_user(spark):
+    log, tx = user_log(spark, USERS), transactions(spark, PAYMENTS)
     inner = {r.transaction_id: (r.user_id, r.user_name) for r in users.enrich_inner(tx, log).collect()}
-    assert inner == {101: (1, "Jose"), 102: (2, "Maria"), 103: (3, "Geraldo")}
+    assert inner == {501: (8, ""), 503: (7, "Ines K.")}
     left = {r.transaction_id: (r.user_id, r.user_name, r.last_updated) for r in users.enrich_left(tx, log).collect()}
-    assert left[104] == (0, "No User", dt.datetime(1970, 1, 1, 0, 0, 12, 345000))
-    assert left[101][:2] == (1, "Jose")
+    assert left[502] == (0, "No User", dt.datetime(1970, 1, 1, 0, 0, 12, 345000))
+    assert left[503][:2] == (7, "Ines K.")
     unmatched = [(r.transaction_id, r.user_id, r.reason) for r in users.unmatched_transactions(tx, log).collect()]
-    assert unmatched == [(104, 99, "unknown_user")]
+    assert unmatched == [(502, 99, "unknown_user")]
 
 
 def test_changing_table(spark):
-    changes = DEMO_USERS + [(1, "Jose Renamed", 20, 4), (99, "Late", 20, 5), (2, None, 20, 6), (1, "Same Instant", 30, 7)]
-    log = user_log(spark, changes)
-    tx = transactions(spark, DEMO_TRANSACTIONS + [(105, 1, "1", 21), (106, 99, "1", 21), (107, 2, "1", 21), (108, 1, "1", 30)])
+    log = user_log(spark, USERS + [(7, "Ines Lang", 20, 4), (99, "Late", 20, 5), (8, None, 20, 6), (7, "Same Instant", 30, 7)])
+    tx = transactions(spark, PAYMENTS + [(504, 7, "1", 21), (505, 99, "1", 21), (506, 8, "1", 21), (507, 7, "1", 30)])
     got = {r.transaction_id: (r.user_id, r.user_name) for r in users.enrich_as_of(tx, log, "left", bucket_seconds=5).collect()}
     assert got == {
-        101: (1, "Jose"), 102: (2, "Maria"), 103: (3, "Geraldo"), 104: (0, "No User"),
-        105: (1, "Jose Renamed"), 106: (99, "Late"), 107: (0, "No User"), 108: (1, "Same Instant"),
+        501: (8, ""), 502: (0, "No User"), 503: (7, "Ines K."), 504: (7, "Ines Lang"), 505: (99, "Late"), 506: (0, "No User"),
+        507: (7, "Same Instant"),
     }
     inner = {r.transaction_id for r in users.enrich_as_of(tx, log, "inner", bucket_seconds=5).collect()}
-    assert inner == {101, 102, 103, 105, 106, 108}
+    assert inner == {501, 503, 504, 505, 507}
     reasons = {r.transaction_id: r.reason for r in users.unmatched_transactions(tx, log).collect()}
-    assert reasons == {102: "deleted_user", 107: "deleted_user"}
+    assert reasons == {501: "deleted_user", 506: "deleted_user"}
 
 
 def test_as_of_equals_current_when_users_come_first(spark, sf):

@@ -44,10 +44,9 @@ def test_lower_uses_full_unicode_mapping(spark):
 
 
 def test_worked_cases(spark):
-    one = words.word_count(lines(spark, ["Hello kafka streams"]))
-    assert sorted(map(tuple, one.collect())) == [("hello", 1), ("kafka", 1), ("streams", 1)]
-    two = words.word_count(lines(spark, ["Hello kafka streams", "Hello kafka streams streams StReAmS"]))
-    assert sorted(map(tuple, two.collect())) == [("hello", 2), ("kafka", 2), ("streams", 4)]
+    # Two spaces in a row leave an empty word between them, and punctuation belongs to its word.
+    counted = words.word_count(lines(spark, ["Rain  rain, go", "GO away", "go"]))
+    assert sorted(map(tuple, counted.collect())) == [("", 1), ("away", 1), ("go", 3), ("rain", 1), ("rain,", 1)]
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
