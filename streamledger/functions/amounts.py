@@ -2,8 +2,9 @@
 
 An amount is plain decimal text: an optional sign, at most 20 digits before the
 point and at most 18 after it, no spaces or exponent (``7.`` and ``.5`` allowed).
-Arithmetic runs on ``decimal(38,18)``, which holds every such amount exactly, and
-results are printed back as plain text at the scale the inputs had.
+The digits before and after the point are summed apart, each in a decimal with room
+for billions of amounts, so no sum overflows or rounds; the two sums are joined when
+printed, at the scale the inputs had.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = "decimal(38,18)"
+WHOLE, FRACTION = "decimal(28,0)", "decimal(18,0)"
 MAX_SCALE = 18
 # Full match of a valid amount. \z, not $, so that a trailing newline is not accepted.
 AMOUNT_PATTERN = r"^[+-]?(?:[0-9]{1,20}(?:\.[0-9]{0,18})?|\.[0-9]{1,18})\z"
@@ -22,9 +23,17 @@ def is_amount(text: Column) -> Column:
     return F.coalesce(text.rlike(AMOUNT_PATTERN), F.lit(False))
 
 
-def amount_value(text: Column) -> Column:
-    """The amount as ``decimal(38,18)``; only meaningful where ``is_amount`` holds."""
-    return text.try_cast(DECIMAL)
+def amount_whole(text: Column) -> Column:
+    """The signed digits before the point of a valid amount, as a decimal that can be summed."""
+    whole = F.concat(F.lit("0"), F.substring_index(F.translate(text, "+-", ""), ".", 1)).cast(WHOLE)
+    return F.when(text.startswith("-"), -whole).otherwise(whole)
+
+
+def amount_fraction(text: Column) -> Column:
+    """The signed digits after the point of a valid amount, counted in units of 10^-18."""
+    digits = F.when(text.contains("."), F.substring_index(text, ".", -1)).otherwise(F.lit(""))
+    fraction = F.rpad(digits, MAX_SCALE, "0").cast(FRACTION)
+    return F.when(text.startswith("-"), -fraction).otherwise(fraction)
 
 
 def amount_scale(text: Column) -> Column:
@@ -32,45 +41,23 @@ def amount_scale(text: Column) -> Column:
     return F.when(text.contains("."), F.length(text) - F.instr(text, ".")).otherwise(F.lit(0))
 
 
-def amount_text(value: Column, scale: Column) -> Column:
-    """Print a ``decimal(38,18)`` plainly with ``scale`` fraction digits (at least 1).
-
-    ``format_number`` gives exact plain text at 18 digits (never an exponent,
-    whatever the session's ANSI setting); the surplus zero digits are then cut.
-    Cutting is exact because every amount summed had at most ``scale`` digits.
-    """
-    scale = F.greatest(F.lit(1), scale)
-    full = F.regexp_replace(F.format_number(value, MAX_SCALE), ",", "")
-    return full.substr(F.lit(1), F.length(full) - (F.lit(MAX_SCALE) - scale))
-
-
-UNITS = "decimal(38,0)"
-
-
-def amount_units(text: Column) -> Column:
-    """A valid amount as an exact integer count of 10^-18 units, ``decimal(38,0)``.
+def amount_text(whole: Column, fraction: Column, scale: Column) -> Column:
+    """Print summed whole and fraction parts as one plain amount with ``scale`` fraction digits (at least 1).
 
-    Built from the text (integer digits, then the fraction padded to 18 digits),
-    so no rounding can happen. Unlike ``decimal(38,18)``, whose sum ``a + b``
-    drops to scale 17, two unit counts add exactly with ``+``.
+    Fractions may add up to more than one whole, or have the other sign: they are
+    first brought to 0 or more units, below one whole, and the rest is carried.
+    Cutting at ``scale`` is exact because no summed amount had more digits.
     """
-    unsigned = F.regexp_replace(text, "^[+-]", "")
-    whole = F.substring_index(unsigned, ".", 1)
-    frac = F.when(unsigned.contains("."), F.substring_index(unsigned, ".", -1)).otherwise(F.lit(""))
-    digits = F.concat(whole, F.rpad(frac, MAX_SCALE, "0")).cast(UNITS)
-    return F.when(text.startswith("-"), -digits).otherwise(digits)
-
-
-def units_text(units: Column, scale: Column) -> Column:
-    """Print a count of 10^-18 units as a plain amount with ``scale`` fraction digits (at least 1)."""
-    scale = F.greatest(F.lit(1), scale)
-    plain = F.abs(units).cast("string")
-    # lpad also cuts longer strings, so pad only the short ones.
-    digits = F.when(F.length(plain) > MAX_SCALE, plain).otherwise(F.lpad(plain, MAX_SCALE + 1, "0"))
-    n = F.length(digits)
-    whole = digits.substr(F.lit(1), n - MAX_SCALE)
-    frac = digits.substr(n - MAX_SCALE + 1, scale)
-    return F.concat(F.when(units < 0, F.lit("-")).otherwise(F.lit("")), whole, F.lit("."), frac)
+    one = F.lit("1" + "0" * MAX_SCALE).cast("decimal(19,0)")
+    rest = F.pmod(fraction, one)
+    floor = whole + ((fraction - rest) / one).cast(WHOLE)
+    negative = floor < 0
+    # Below zero, -2 and 0.75 over is 1.25 with a minus.
+    borrowed = negative & (rest > 0)
+    units = F.when(borrowed, one - rest).otherwise(rest)
+    digits = F.abs(floor) - F.when(borrowed, 1).otherwise(0)
+    printed = F.lpad(units.cast("string"), MAX_SCALE, "0").substr(F.lit(1), F.greatest(F.lit(1), scale))
+    return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), digits.cast("decimal(38,0)").cast("string"), F.lit("."), printed)
 
 
 def not_before_epoch(ts: Column) -> Column:

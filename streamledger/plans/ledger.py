@@ -13,12 +13,11 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.amounts import amount_scale, amount_text, amount_units, amount_value, is_amount, not_before_epoch, units_text
+from ..functions.amounts import amount_fraction, amount_scale, amount_text, amount_whole, is_amount, not_before_epoch
 from ..operators.fold import Fold, fold_batch
 from ..operators.running import running_aggregates
 from ..session import new_work_dir
@@ -56,32 +55,35 @@ def money_rejects(money: DataFrame, kind: str = DEPOSIT_KIND) -> DataFrame:
     )
 
 
-def _status(sum_col, n_col, ts_col, scale_col) -> list:
+def status_sums() -> list:
+    """The aggregates of a customer's deposits that ``status_columns`` turns into a status."""
     return [
-        amount_text(sum_col, scale_col).alias("balance"),
-        n_col.cast("int").alias("number_of_deposits"),
-        not_before_epoch(ts_col).alias("last_transaction_timestamp"),
+        F.sum(amount_whole(F.col("value"))).alias("_whole"),
+        F.sum(amount_fraction(F.col("value"))).alias("_fraction"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max("timestamp").alias("_ts"),
+        F.max(amount_scale(F.col("value"))).alias("_scale"),
+    ]
+
+
+def status_columns() -> list:
+    return [
+        amount_text(F.col("_whole"), F.col("_fraction"), F.col("_scale")).alias("balance"),
+        F.col("_n").cast("int").alias("number_of_deposits"),
+        not_before_epoch(F.col("_ts")).alias("last_transaction_timestamp"),
     ]
 
 
 def account_balance(money: DataFrame, kind: str = DEPOSIT_KIND) -> DataFrame:
     """One account status per customer with at least one deposit."""
-    deposits = valid_deposits(money, kind)
-    folded = deposits.groupBy("key").agg(
-        F.sum(amount_value(F.col("value"))).alias("_sum"),
-        F.count(F.lit(1)).alias("_n"),
-        F.max("timestamp").alias("_ts"),
-        F.max(amount_scale(F.col("value"))).alias("_scale"),
-    )
-    return folded.select("key", *_status(F.col("_sum"), F.col("_n"), F.col("_ts"), F.col("_scale")))
+    return valid_deposits(money, kind).groupBy("key").agg(*status_sums()).select("key", *status_columns())
 
 
 def balance_changelog(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket: int | None = None) -> DataFrame:
     """The status after every deposit, applied per key in record order (_partition, _offset).
 
     One shuffle by (key, offset range) serves dropping copies, the per-range
-    totals and the running window; balances run as exact unit counts. The range
-    width is sized from the data unless given.
+    totals and the running window. The range width is sized from the data unless given.
     """
     deposits = deposit_rows(money, kind).select("key", "_partition", "_offset", "value", "timestamp")
     # Sized on the whole log: only two integer columns are read, and no subset is denser.
@@ -92,21 +94,15 @@ def balance_changelog(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bu
         order=KEY_ORDER,
         bucket=offset_bucket(offsets_per_bucket),
         specs=[
-            ("_units", "sum", amount_units(F.col("value"))),
+            ("_whole", "sum", amount_whole(F.col("value"))),
+            ("_fraction", "sum", amount_fraction(F.col("value"))),
             ("_n", "sum", F.lit(1).cast("long")),
             ("_ts", "max", F.col("timestamp")),
             ("_scale", "max", amount_scale(F.col("value"))),
         ],
         record_id=["_offset"],
     )
-    return running.select(
-        "key",
-        "_partition",
-        "_offset",
-        units_text(F.col("_units"), F.col("_scale")).alias("balance"),
-        F.col("_n").cast("int").alias("number_of_deposits"),
-        not_before_epoch(F.col("_ts")).alias("last_transaction_timestamp"),
-    )
+    return running.select("key", "_partition", "_offset", *status_columns())
 
 
 def late_deposits(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket: int | None = None) -> DataFrame:
@@ -133,7 +129,8 @@ def _opening_rows(status: DataFrame) -> DataFrame:
     valid = is_amount(F.col("balance"))
     return status.select(
         F.col("customer").alias("key"),
-        F.when(valid, amount_value(F.col("balance"))).alias("_amount"),
+        F.when(valid, amount_whole(F.col("balance"))).alias("_whole"),
+        F.when(valid, amount_fraction(F.col("balance"))).alias("_fraction"),
         F.col("number_of_deposits").cast("long").alias("_n"),
         F.col("last_transaction_timestamp").alias("_ts"),
         F.when(valid, amount_scale(F.col("balance"))).alias("_scale"),
@@ -153,7 +150,8 @@ def _merged_statuses(money: DataFrame, status: DataFrame, kind: str) -> DataFram
     """
     deposits = valid_deposits(money, kind).select(
         "key",
-        amount_value(F.col("value")).alias("_amount"),
+        amount_whole(F.col("value")).alias("_whole"),
+        amount_fraction(F.col("value")).alias("_fraction"),
         F.lit(1).cast("long").alias("_n"),
         F.col("timestamp").alias("_ts"),
         amount_scale(F.col("value")).alias("_scale"),
@@ -162,7 +160,8 @@ def _merged_statuses(money: DataFrame, status: DataFrame, kind: str) -> DataFram
     )
     rows = deposits.unionByName(_opening_rows(status), allowMissingColumns=True)
     return rows.groupBy("key").agg(
-        F.sum("_amount").alias("_sum"),
+        F.sum("_whole").alias("_whole"),
+        F.sum("_fraction").alias("_fraction"),
         F.sum("_n").alias("_n"),
         F.max("_ts").alias("_ts"),
         F.max("_scale").alias("_scale"),
@@ -180,7 +179,7 @@ def balance_from_opening(money: DataFrame, status: DataFrame, kind: str = DEPOSI
     """
     merged = _merged_statuses(money, status, kind)
     return merged.filter((F.col("_has_deposit") == 1) & (F.col("_bad_opening") == 0)).select(
-        "key", *_status(F.col("_sum"), F.col("_n"), F.col("_ts"), F.col("_scale"))
+        "key", *status_columns()
     )
 
 
@@ -194,7 +193,7 @@ def merge_account_status(money: DataFrame, status: DataFrame, kind: str = DEPOSI
     status, the others (and those with a bad stored balance) keep their stored row."""
     merged = _merged_statuses(money, status, kind)
     new = (F.col("_has_deposit") == 1) & (F.col("_bad_opening") == 0)
-    fresh = _status(F.col("_sum"), F.col("_n"), F.col("_ts"), F.col("_scale"))
+    fresh = status_columns()
     return merged.select(
         F.col("key").alias("customer"),
         *[F.when(new, f).otherwise(F.col("_stored")[name]).alias(name) for f, name in zip(fresh, STATUS_COLUMNS)],

@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.amounts import is_amount
 from ..functions.avro import Malformed, decode_body, field_kinds, split_frame
 from ..functions.binary import encode_field, framed, int64_be, utf8
 from ..sources.logs import dedup_copies
@@ -55,6 +57,29 @@ AVRO_TOPICS = {
 }
 
 
+_ENRICHED_FIELDS = [
+    ("transaction_id", T.LongType()), ("user_id", T.LongType()), ("user_name", T.StringType()),
+    ("transaction_value", T.StringType()), ("transaction_ts", "millis"), ("last_updated", "millis"),
+]
+STATUS_TOPIC, INNER_TOPIC, LEFT_TOPIC = "account-status", "inner-joined-transactions", "left-joined-transactions"
+
+# Avro topics that the jobs publish, read back by ``plans.published``.
+PUBLISHED_TOPICS = {
+    STATUS_TOPIC: {
+        "key": "text",
+        "null_value": "tombstone",
+        "subject": STATUS_SUBJECT,
+        "fields": [("balance", T.StringType()), ("number_of_deposits", T.IntegerType()), ("last_transaction_timestamp", "millis")],
+    },
+    INNER_TOPIC: {"key": "int64", "null_value": "reject", "subject": COMPLETE_SUBJECT, "fields": _ENRICHED_FIELDS},
+    LEFT_TOPIC: {"key": "int64", "null_value": "reject", "subject": COMPLETE_SUBJECT, "fields": _ENRICHED_FIELDS},
+}
+
+
+def _topic_spec(topic: str) -> dict:
+    return AVRO_TOPICS.get(topic) or PUBLISHED_TOPICS[topic]
+
+
 def local_registry(registry: DataFrame) -> DataFrame:
     """The versions of the jobs' own subjects as a local table, so a stream does not rescan the registry every micro-batch."""
     own = registry.filter(F.col("subject").isin([*(f"{t}-value" for t in AVRO_TOPICS), STATUS_SUBJECT, COMPLETE_SUBJECT]))
@@ -80,7 +105,7 @@ def raw_records(topic_records: DataFrame, topics: list[str]) -> DataFrame:
 
 
 def _decoded_schema(topic: str, keep_raw: bool) -> T.StructType:
-    spec = AVRO_TOPICS[topic]
+    spec = _topic_spec(topic)
     key_type = T.StringType() if spec["key"] == "text" else T.LongType()
     fields = [
         T.StructField("topic", T.StringType()),
@@ -99,8 +124,8 @@ def _decoded_schema(topic: str, keep_raw: bool) -> T.StructType:
 
 def decode_avro_topic(topic_records: DataFrame, registry: DataFrame, topic: str, keep_raw: bool = False) -> DataFrame:
     """Every record of an Avro topic once, decoded, with ``reason`` null or why it failed."""
-    spec = AVRO_TOPICS[topic]
-    subject = f"{topic}-value"
+    spec = _topic_spec(topic)
+    subject = spec.get("subject", f"{topic}-value")
     schemas = {sid: field_kinds(js) for sid, js in subject_schemas(registry, subject).items()}
     out_schema = _decoded_schema(topic, keep_raw)
     names = [n for n, _ in spec["fields"]]
@@ -185,6 +210,25 @@ def decode_money_records(topic_records: DataFrame, registry: DataFrame) -> DataF
     )
 
 
+def balance_rejects(decoded: DataFrame) -> DataFrame:
+    """Money records, decoded with their raw bytes, that the balance job cannot apply: the
+    undecodable ones, and deposits whose amount is not valid (``bad_amount``)."""
+    bad_amount = (F.col("kind") == ledger.DEPOSIT_KIND) & ~is_amount(F.col("value"))
+    reason = F.coalesce(F.col("reason"), F.when(bad_amount, "bad_amount"))
+    return decoded.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        "_partition", "_offset", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "reason"
+    )
+
+
+def balance_app_rejects(sites: dict[str, DataFrame], registry: DataFrame) -> DataFrame:
+    """The balance job's quarantine over the money topic of several sites, by site name."""
+    rejects = [
+        balance_rejects(decode_avro_topic(log, registry, MONEY_TOPIC, keep_raw=True)).select(F.lit(site).alias("source"), "*")
+        for site, log in sites.items()
+    ]
+    return reduce(DataFrame.unionByName, rejects)
+
+
 def decode_user_records(topic_records: DataFrame, registry: DataFrame) -> DataFrame:
     d = decode_avro_topic(topic_records, registry, USERS_TOPIC)
     return d.filter(F.col("reason").isNull()).select("key", "id", "name", "last_updated", "_partition", "_offset", "_ts")
@@ -332,6 +376,11 @@ def decode_money_records_query(spark: SparkSession, tables_dir: str) -> DataFram
     return decode_money_records(*_raw(spark, tables_dir))
 
 
+def balance_app_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sites = {name: read_table(spark, tables_dir, name) for name in ("topic_records", "money_records")}
+    return balance_app_rejects(sites, read_table(spark, tables_dir, "schema_registry"))
+
+
 def decode_user_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_user_records(*_raw(spark, tables_dir))
 
@@ -378,8 +427,3 @@ def deposit_producer_query(spark: SparkSession, tables_dir: str, n: int | None =
     return deposit_producer(
         read_table(spark, tables_dir, "account_status"), read_table(spark, tables_dir, "schema_registry"), n=n, seed=seed, t0=t0
     )
-
-
-def write_records(spark: SparkSession, records: DataFrame, log_dir: str) -> None:
-    """Write encoded records to an output log folder."""
-    records.write.mode("append").parquet(log_dir)

@@ -15,6 +15,8 @@ not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +60,10 @@ def latest_user_table(user_log: DataFrame) -> DataFrame:
     return latest.filter(~F.col("_deleted")).select("key", "id", "name", "last_updated")
 
 
-def transaction_records(transactions: DataFrame) -> DataFrame:
+def transaction_records(transactions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Transactions, copies once (producer retries stay as separate records)."""
     return dedup_copies(
-        transactions.select("id", "user_id", "transaction_value", "transaction_ts", "_partition", "_offset", "_ts")
+        transactions.select("id", "user_id", "transaction_value", "transaction_ts", "_partition", "_offset", "_ts", *carry)
     )
 
 
@@ -88,20 +90,21 @@ def _project(matched, user_id, user_name, last_updated) -> list:
     ]
 
 
-def enrich(transactions: DataFrame, users: DataFrame, how: str, flag: bool = False) -> DataFrame:
+def enrich(transactions: DataFrame, users: DataFrame, how: str, flag: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Join transactions to the current users table on ``user_id = key``; ``how`` is inner or left.
 
     With ``flag``, a ``matched`` column tells the rows that found a user, so one
-    left join can feed both the left and the inner output.
+    left join can feed both the left and the inner output. ``carry`` names further
+    transaction columns to keep.
     """
     u = users.select(
         F.col("key").alias("_ukey"), F.col("id").alias("_uid"), F.col("name").alias("_uname"),
         F.col("last_updated").alias("_uupdated"), F.lit(True).alias("_matched"),
     )
-    joined = transaction_records(transactions).join(u, F.col("user_id") == F.col("_ukey"), how)
+    joined = transaction_records(transactions, carry).join(u, F.col("user_id") == F.col("_ukey"), how)
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     extra = [matched.alias("matched")] if flag else []
-    return joined.select(*_project(matched, F.col("_uid"), F.col("_uname"), F.col("_uupdated")), *extra)
+    return joined.select(*_project(matched, F.col("_uid"), F.col("_uname"), F.col("_uupdated")), *extra, *carry)
 
 
 def enrich_inner(transactions: DataFrame, user_log: DataFrame) -> DataFrame:

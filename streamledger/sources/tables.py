@@ -79,6 +79,16 @@ SCHEMA_REGISTRY = T.StructType(
     ]
 )
 
+COMMITTED_OFFSETS = T.StructType(
+    [
+        T.StructField("application", T.StringType(), False),
+        T.StructField("topic", T.StringType(), False),
+        T.StructField("_partition", T.IntegerType(), False),
+        T.StructField("committed_offset", T.LongType(), False),
+        T.StructField("committed_at", T.TimestampType(), False),
+    ]
+)
+
 SCHEMAS = {
     "money_transactions": MONEY_TRANSACTIONS,
     "account_status": ACCOUNT_STATUS,
@@ -87,13 +97,19 @@ SCHEMAS = {
     "user_log": USER_LOG,
     "user_transactions": USER_TRANSACTIONS,
     "topic_records": TOPIC_RECORDS,
+    "money_records": TOPIC_RECORDS,
+    "output_records": TOPIC_RECORDS,
     "schema_registry": SCHEMA_REGISTRY,
+    "committed_offsets": COMMITTED_OFFSETS,
 }
 
 # Logs: tables whose rows are records of a partitioned topic.
 LOGS = ["money_transactions", "text_lines", "vote_lines", "user_log", "user_transactions", "topic_records"]
 
 
+FILES_PER_TRIGGER = 1000
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -106,11 +122,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_log_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a log as a stream of appended parquet files, from the first file on.
 
-    ``path`` is a folder that new files are appended to, or a single file.
+    ``path`` is a folder that new files are appended to, or a single file. A micro-batch
+    takes at most ``max_files_per_trigger`` files (default ``FILES_PER_TRIGGER``), so that
+    a first run over a long history is not one huge batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER)
     if path.endswith(".parquet"):
         folder, _, file_name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder)

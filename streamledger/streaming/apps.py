@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.amounts import is_amount
 from ..functions.binary import int64_be, utf8
 from ..functions.text import vote_colour, vote_reason, vote_user, word_tokens
-from ..plans import ledger, records, users as user_plans
+from ..plans import records, users as user_plans
 from ..sources.tables import read_log_stream
 from . import jobs
 from .sinks import available_now, upsert_sink, write_batch
@@ -74,22 +73,20 @@ def start_colour_app(spark: SparkSession, application_id: str, input_path: str,
 
 def start_balance_app(spark: SparkSession, application_id: str, input_path: str, registry: DataFrame, output: str, checkpoint: str, max_files_per_trigger=None) -> list[StreamingQuery]:
     """Framed Avro deposits in; framed Avro account statuses (registry subject
-    ``account-status-value``) upserted per micro-batch into ``output/records``."""
+    ``account-status-value``) upserted per micro-batch into ``output/records``; records it
+    cannot apply, as stored and with the reason, to ``output/quarantine``."""
     jobs.use_rocksdb(spark)
     ckpt = f"{checkpoint}/{application_id}"
     registry = _small(spark, registry)
     raw = read_log_stream(spark, input_path, "topic_records", max_files_per_trigger)
-    decoded = records.decode_avro_topic(raw, registry, records.MONEY_TOPIC)
+    decoded = records.decode_avro_topic(raw, registry, records.MONEY_TOPIC, keep_raw=True)
     good = decoded.filter(F.col("reason").isNull()).select("key", "value", "kind", "timestamp", "_partition", "_offset")
     ledger_state = jobs.balance_state(good)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(records.encode_account_status(jobs.status_columns(batch), registry), f"{output}/records", batch_id)
 
-    deposit_reason = F.when(F.col("kind") == ledger.DEPOSIT_KIND, F.when(F.col("key").isNull(), "null_key").when(~is_amount(F.col("value")), "bad_amount"))
-    quarantine = decoded.withColumn("reason", F.coalesce(F.col("reason"), deposit_reason)).filter(F.col("reason").isNotNull()).select(
-        *records.TOPIC_ID, "reason"
-    )
+    quarantine = records.balance_rejects(decoded)
     return [
         available_now(ledger_state.writeStream.outputMode("update").foreachBatch(publish), f"{ckpt}/balance", f"{application_id}-balance").start(),
         available_now(quarantine.writeStream.format("parquet").option("path", f"{output}/quarantine"), f"{ckpt}/quarantine", f"{application_id}-quarantine").start(),
@@ -99,40 +96,38 @@ def start_balance_app(spark: SparkSession, application_id: str, input_path: str,
 def start_enrich_app(spark: SparkSession, application_id: str, input_path: str, registry: DataFrame, output: str, checkpoint: str, max_files_per_trigger=None) -> list[StreamingQuery]:
     """Users and transactions topics in; two encoded outputs, ``output/inner`` and ``output/left``.
 
-    The users topic is first brought up to date in ``output/users`` (a stream
-    keeping the latest record per key, deletions marked), so the table is
-    complete before transactions are read. Before each micro-batch of
-    transactions the current users table is read from there; the update batches
-    it used are recorded, so a retried batch sees the same version. Earlier
-    output is never revised.
+    Before each micro-batch of transactions, the users topic is read to its end
+    into ``output/users`` (the latest record per key, deletions marked), so the
+    table is complete and current. A retried batch sees the same users, and earlier
+    output is never revised. Undecodable transactions go to ``output/quarantine``,
+    undecodable user records to ``output/user_quarantine``.
     """
     jobs.use_rocksdb(spark)
     ckpt = f"{checkpoint}/{application_id}"
     registry = _small(spark, registry)
     users_out = f"{output}/users"
     raw = read_log_stream(spark, input_path, "topic_records", max_files_per_trigger)
-    user_records = records.decode_avro_topic(raw, registry, records.USERS_TOPIC).filter(F.col("reason").isNull())
-    latest = user_records.groupBy("key").agg(
-        F.max_by(F.struct("id", "name", "last_updated", F.col("id").isNull().alias("_deleted")), F.col("_offset")).alias("u")
-    ).select("key", "u.id", "u.name", "u.last_updated", "u._deleted")
-    users_query = available_now(
-        latest.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{users_out}/updates")),
-        f"{ckpt}/users", f"{application_id}-users",
-    ).start()
-    users_query.awaitTermination()
+    user_records = records.decode_avro_topic(raw, registry, records.USERS_TOPIC)
+
+    def refresh() -> list[StreamingQuery]:
+        users = jobs.latest_users(user_records.filter(F.col("reason").isNull()))
+        rejects = user_records.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason")
+        return [
+            available_now(users.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{users_out}/updates")), f"{ckpt}/users", f"{application_id}-users").start(),
+            available_now(rejects.writeStream.format("parquet").option("path", f"{output}/user_quarantine"), f"{ckpt}/user_quarantine", f"{application_id}-user-quarantine").start(),
+        ]
 
     transactions = records.decode_avro_topic(raw, registry, records.TRANSACTIONS_TOPIC, keep_raw=True)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        users = jobs.pinned_table(spark, f"{users_out}/updates", ["key"], output, batch_id, deleted="_deleted")
-        good = batch.filter(F.col("reason").isNull())
-        joined = user_plans.enrich(good, users, "left", flag=True).join(
-            good.select("_partition", "_offset", "raw_key"), ["_partition", "_offset"]
-        ).persist()
+        users = jobs.users_for_batch(spark, f"{users_out}/updates", output, batch_id, refresh)
+        batch.persist()
+        joined = user_plans.enrich(batch.filter(F.col("reason").isNull()), users, "left", flag=True, carry=["raw_key"]).persist()
         for name, rows in [("left", joined), ("inner", joined.filter("matched"))]:
             write_batch(records.encode_enriched(rows, registry, F.col("raw_key")), f"{output}/{name}", batch_id)
         write_batch(batch.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason"), f"{output}/quarantine", batch_id)
         joined.unpersist()
+        batch.unpersist()
 
     tx_query = available_now(transactions.writeStream.foreachBatch(run), f"{ckpt}/enrich", f"{application_id}-enrich").start()
-    return [users_query, tx_query]
+    return [tx_query]

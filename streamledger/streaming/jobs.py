@@ -10,6 +10,7 @@ larger than memory is fine.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.amounts import amount_scale, amount_text, amount_value, is_amount, not_before_epoch
+from ..functions.amounts import is_amount
 from ..functions.text import vote_colour, vote_reason, vote_user, word_tokens
 from ..plans import ledger, records, users as user_plans
 from ..sources.logs import RECORD_ID
 from ..sources.tables import read_log_stream
-from .sinks import UPDATES, available_now, upsert_sink, write_batch
+from .sinks import UPDATES, available_now, exists, read_table, run_to_end, upsert_sink, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -131,6 +132,7 @@ def start_tally(spark: SparkSession, input_path: str, output: str, checkpoint: s
 
 def start_clean_votes(spark: SparkSession, input_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """The cleaned vote log (``output/clean_votes``) and rejected lines (``output/rejects``), appended."""
+    use_rocksdb(spark)
     lines = read_log_stream(spark, input_path, "vote_lines", max_files_per_trigger)
     classified = _records(lines.select("_partition", "_offset", "_ts", "value")).withColumn("reason", vote_reason(F.col("value")))
     clean = classified.filter(F.col("reason").isNull()).select(
@@ -151,21 +153,11 @@ def balance_state(money: DataFrame) -> DataFrame:
     deposits = _records(money.filter(F.col("kind") == ledger.DEPOSIT_KIND)).filter(
         F.col("key").isNotNull() & is_amount(F.col("value"))
     )
-    return deposits.groupBy("key").agg(
-        F.sum(amount_value(F.col("value"))).alias("_sum"),
-        F.count(F.lit(1)).alias("_n"),
-        F.max("timestamp").alias("_ts"),
-        F.max(amount_scale(F.col("value"))).alias("_scale"),
-    )
+    return deposits.groupBy("key").agg(*ledger.status_sums())
 
 
 def status_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        "key",
-        amount_text(F.col("_sum"), F.col("_scale")).alias("balance"),
-        F.col("_n").cast("int").alias("number_of_deposits"),
-        not_before_epoch(F.col("_ts")).alias("last_transaction_timestamp"),
-    )
+    return df.select("key", *ledger.status_columns())
 
 
 def start_balance(spark: SparkSession, input_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
@@ -191,36 +183,46 @@ def start_balance(spark: SparkSession, input_path: str, output: str, checkpoint:
 # --- users table ---------------------------------------------------------------------------
 
 
-def start_user_table(spark: SparkSession, input_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """The users table kept current: per key the record with the greatest offset, deletions marked.
+def latest_users(log: DataFrame) -> DataFrame:
+    """Per key the record with the greatest offset, deletions marked, over a stream of user records.
 
     An older record arriving later never wins, because the state keeps the
     greatest ``_offset`` seen, whatever the arrival order.
     """
-    use_rocksdb(spark)
-    log = read_log_stream(spark, input_path, "user_log", max_files_per_trigger).filter(F.col("key").isNotNull())
-    latest = log.groupBy("key").agg(
+    latest = log.filter(F.col("key").isNotNull()).groupBy("key").agg(
         F.max_by(F.struct("id", "name", "last_updated", F.col("id").isNull().alias("_deleted")), F.col("_offset")).alias("u")
     )
-    q = latest.select("key", "u.id", "u.name", "u.last_updated", "u._deleted").writeStream.outputMode("update").foreachBatch(
-        upsert_sink(f"{output}/{UPDATES}")
-    )
+    return latest.select("key", "u.id", "u.name", "u.last_updated", "u._deleted")
+
+
+def start_user_table(spark: SparkSession, input_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """The users table kept current in ``output/updates`` (see ``latest_users``)."""
+    use_rocksdb(spark)
+    users = latest_users(read_log_stream(spark, input_path, "user_log", max_files_per_trigger))
+    q = users.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{output}/{UPDATES}"))
     return [available_now(q, f"{checkpoint}/users", "user_table").start()]
 
 
-def pinned_table(spark: SparkSession, updates: str, keys: list[str], output: str, batch_id: int, deleted: str | None = None) -> DataFrame:
-    """The table an update log describes, as of the batches that existed when micro-batch
-    ``batch_id`` first ran; the highest such batch id is recorded so a retry reads the same."""
-    from .sinks import read_table
+USERS_TABLE = "key long, id long, name string, last_updated timestamp"
 
+
+def users_for_batch(spark: SparkSession, updates: str, output: str, batch_id: int, refresh: Callable[[], list[StreamingQuery]]) -> DataFrame:
+    """The users table as of the first run of micro-batch ``batch_id``.
+
+    ``refresh`` starts the streams that bring the update log of users up to date.
+    The last update batch then in it is recorded, so a retried micro-batch skips the
+    refresh and sees the same users. Without any user record yet, the table is empty.
+    """
     record = f"{output}/_table_version/batch_id={batch_id}"
-    try:
-        upto = spark.read.parquet(record).first().upto
-    except Exception:
-        upto = spark.read.parquet(updates).agg(F.max("batch_id")).first()[0]
-        upto = -1 if upto is None else upto
-        spark.createDataFrame([(int(upto),)], "upto long").coalesce(1).write.mode("overwrite").parquet(record)
-    return read_table(spark, updates, keys, deleted=deleted, upto_batch=upto)
+    if not exists(spark, f"{record}/_SUCCESS"):
+        run_to_end(*refresh())
+        last = spark.read.parquet(updates).agg(F.max("batch_id")).first()[0] if exists(spark, updates) else None
+        upto = -1 if last is None else int(last)
+        spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("overwrite").parquet(record)
+    upto = spark.read.parquet(record).first().upto
+    if upto < 0:
+        return spark.createDataFrame([], USERS_TABLE)
+    return read_table(spark, updates, ["key"], deleted="_deleted", upto_batch=upto)
 
 
 # --- enrichment ----------------------------------------------------------------------------
@@ -229,28 +231,26 @@ def pinned_table(spark: SparkSession, updates: str, keys: list[str], output: str
 def start_enrich(spark: SparkSession, transactions_path: str, users_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """One read of the transaction stream feeding two outputs, ``output/inner`` and ``output/left``.
 
-    The users table is kept current from the users log by its own stream
-    (``output/users``, see ``start_user_table``), brought up to date before
-    transactions are read. Each micro-batch of transactions looks users up in
-    that table as it is then; the update batches it used are recorded so that a
-    retried batch sees the same version, and earlier output is never revised.
+    The users table is kept from the users log by its own stream (``output/users``,
+    see ``start_user_table``), which every micro-batch of transactions first runs to
+    the end of the log, so users that change during a run are seen. A retried batch
+    sees the same users, and earlier output is never revised.
     The left join runs once and the inner output is its matched subset.
     """
     use_rocksdb(spark)
     users_out = f"{output}/users"
-    users_query = start_user_table(spark, users_path, users_out, f"{checkpoint}/users")[0]
-    users_query.awaitTermination()
     transactions = _records(read_log_stream(spark, transactions_path, "user_transactions", max_files_per_trigger))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        users = pinned_table(spark, f"{users_out}/{UPDATES}", ["key"], output, batch_id, deleted="_deleted")
+        refresh = lambda: start_user_table(spark, users_path, users_out, f"{checkpoint}/users")
+        users = users_for_batch(spark, f"{users_out}/{UPDATES}", output, batch_id, refresh)
         joined = user_plans.enrich(batch, users, "left", flag=True).persist()
         write_batch(joined.drop("matched"), f"{output}/left", batch_id)
         write_batch(joined.filter("matched").drop("matched"), f"{output}/inner", batch_id)
         joined.unpersist()
 
     q = transactions.writeStream.foreachBatch(run)
-    return [users_query, available_now(q, f"{checkpoint}/enrich", "enrich").start()]
+    return [available_now(q, f"{checkpoint}/enrich", "enrich").start()]
 
 
 # --- raw topics ----------------------------------------------------------------------------
@@ -267,9 +267,10 @@ def start_decode(spark: SparkSession, input_path: str, registry: DataFrame, outp
         batch.persist()
         text = records.decode_text_topics(batch)
         write_batch(text.filter(F.col("reason").isNull()).drop("reason"), f"{output}/text", batch_id)
-        rejected = [text.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason")]
+        rejected, kept = [text.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason")], [batch]
         for topic in records.AVRO_TOPICS:
             decoded = records.decode_avro_topic(batch, registry, topic).persist()
+            kept.append(decoded)
             write_batch(decoded.filter(F.col("reason").isNull()).drop("reason", "topic"), f"{output}/{topic}", batch_id)
             rejected.append(decoded.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason"))
         known = records.TEXT_TOPICS + list(records.AVRO_TOPICS)
@@ -278,7 +279,8 @@ def start_decode(spark: SparkSession, input_path: str, registry: DataFrame, outp
         for r in rejected[1:]:
             out = out.unionByName(r)
         write_batch(out, f"{output}/quarantine", batch_id)
-        batch.unpersist()
+        for df in kept:
+            df.unpersist()
 
     q = raw.writeStream.foreachBatch(run)
     return [available_now(q, f"{checkpoint}/decode", "decode").start()]

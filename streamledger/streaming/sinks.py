@@ -23,6 +23,12 @@ def read_updates(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system ``path`` names."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 def _snapshots(spark: SparkSession, path: str) -> list[int]:
     """Batch ids covered by the finished snapshots of an update log, oldest first."""
     jvm = spark.sparkContext._jvm

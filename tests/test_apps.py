@@ -45,6 +45,8 @@ def test_enrich_app(spark, odd, tmp_path):
     raw, registry = read_table(spark, odd, "topic_records"), read_table(spark, odd, "schema_registry")
     out = str(tmp_path / "out")
     run_to_end(*apps.start_enrich_app(spark, "enrich", table_path(odd, "topic_records"), registry, out, str(tmp_path / "ckpt")))
+    bad_users = records.record_decode_rejects(raw, registry).filter(F.col("topic") == records.USERS_TOPIC)
+    assert spark.read.parquet(f"{out}/user_quarantine").count() == bad_users.count() > 0
     tx = records.decode_avro_topic(raw, registry, records.TRANSACTIONS_TOPIC, keep_raw=True).filter(F.col("reason").isNull())
     user_log = records.decode_user_records(raw, registry)
     for how in ("left", "inner"):

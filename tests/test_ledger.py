@@ -43,6 +43,17 @@ def test_small_deposit_onto_opening_status_is_exact(spark):
     assert got == {"eli": ("1000000.4999999997", 7, ts(90000).replace(tzinfo=None))}
 
 
+def test_sums_beyond_twenty_digits_are_exact(spark):
+    nines = "9" * 20 + "." + "9" * 18
+    rows = [("up", nines, "deposit", 1)] * 3 + [("down", "-" + nines, "deposit", 1)] * 3 + [("mixed", nines, "deposit", 1), ("mixed", "-" + nines, "deposit", 1), ("mixed", "-.25", "deposit", 1)]
+    log = money(spark, rows)
+    total = "2" + "9" * 20 + "." + "9" * 17 + "7"
+    expected = {"up": total, "down": "-" + total, "mixed": "-0." + "25".ljust(18, "0")}
+    assert {r.key: r.balance for r in ledger.account_balance(log).collect()} == expected
+    last = {r.key: r.balance for r in ledger.balance_changelog(log, offsets_per_bucket=2).orderBy("_offset").collect()}
+    assert last == expected
+
+
 def test_derived_cases(spark):
     rows = [
         ("a", "5", "deposit", 10),

@@ -84,6 +84,27 @@ def test_enrich_stream_equals_batch_when_users_do_not_change(spark, sf, tmp_path
     assert spark_rows(both.filter("output = 'inner'").drop("output")) == spark_rows(users.enrich_inner(tx, log))
 
 
+def test_users_are_refreshed_between_micro_batches(spark, tmp_path):
+    log, out, ckpt = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def append(key, offset):
+        row = "CAST({0} AS long) key, CAST({0} AS long) id, 'u{0}' name, now() last_updated, 0 _partition, CAST({1} AS long) _offset, now() _ts"
+        spark.sql("SELECT " + row.format(key, offset)).write.mode("append").parquet(log)
+
+    def users_seen(batch_id):
+        refresh = lambda: jobs.start_user_table(spark, log, f"{out}/users", ckpt)
+        return {r.key for r in jobs.users_for_batch(spark, f"{out}/users/{UPDATES}", out, batch_id, refresh).collect()}
+
+    os.makedirs(log)
+    assert users_seen(0) == set()
+    append(1, 0)
+    assert users_seen(1) == {1}
+    append(2, 1)
+    assert users_seen(2) == {1, 2}
+    # A retried batch sees what it saw at first.
+    assert users_seen(1) == {1} and users_seen(0) == set()
+
+
 def test_ordered_fold_stream_equals_batch(spark, odd, tmp_path):
     from streamledger.operators.fold import fold_stream
     from streamledger.streaming.sinks import upsert_sink, available_now
