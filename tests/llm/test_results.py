@@ -98,6 +98,36 @@ def test_changed_passage_is_found(spark):
     assert (row.doc_id, row.source_doc_id) == (2, 1) and row.stop - row.start >= 55 and row.similarity >= 0.9
 
 
+def _words(seed, n):
+    return sentence(seed, n).rstrip(".").split()
+
+
+def _found_pairs(spark, texts):
+    docs = table(spark, {i: " ".join(t) for i, t in texts.items()})
+    return {(r.doc_id, r.source_doc_id): r for r in passages.shared_passages(docs).collect()}
+
+
+def test_passages_with_many_changed_words_are_found(spark):
+    draw, texts, cases = random.Random(4), {}, {}
+    for percent, words in [(5, 40), (10, 40), (10, 60), (15, 60), (10, 100), (20, 100)]:
+        for _ in range(50):
+            i, shared = 2 * len(cases), _words(10_000 + len(cases), words)
+            # Fewer than the stated share of words, so that the passage stays similar enough.
+            changed = set(draw.sample(range(1, words - 1), words * percent // 100 - (percent == 20)))
+            other = [f"changed{i}" if at in changed else w for at, w in enumerate(shared)]
+            texts[i], texts[i + 1] = _words(i + 50_000, 60) + shared + _words(i + 60_000, 60), _words(i + 70_000, 60) + other
+            cases[i] = percent, words
+    found = _found_pairs(spark, texts)
+    recall = {c: sum((i + 1, i) in found for i, case in cases.items() if case == c) / 50 for c in set(cases.values())}
+    assert all(recall[c] >= least for c, least in {(5, 40): 0.9, (10, 40): 0.8, (10, 60): 0.9, (10, 100): 0.9, (15, 60): 0.7, (20, 100): 0.5}.items()), recall
+
+
+def test_repeating_phrase_is_a_passage(spark):
+    phrase = _words(5, 3) * 20
+    row, = _found_pairs(spark, {1: _words(1, 40) + phrase + _words(2, 40), 2: _words(3, 40) + phrase}).values()
+    assert (row.start, row.stop, row.source_start, row.similarity) == (40, 100, 40, 1.0)
+
+
 def test_recovered_paragraphs_match_sets(spark):
     pairs = {i: (text(i, 1 + i % 12), text(i, i % 7) + "\n" + text(i + 50, i % 5)) for i in range(60)}
     rows = spark.createDataFrame([(i, a, b) for i, (a, b) in pairs.items()], "i long, a string, b string")
