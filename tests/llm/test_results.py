@@ -128,6 +128,19 @@ def test_repeating_phrase_is_a_passage(spark):
     assert (row.start, row.stop, row.source_start, row.similarity) == (40, 100, 40, 1.0)
 
 
+def test_passage_quoted_in_parts_before_is_found(spark):
+    texts, wanted = {}, set()
+    for case in range(60):
+        i, parts = 10 * case, 2 + case % 2
+        shared = _words(20_000 + case, 28 * parts)
+        for part in range(parts):
+            texts[i + part] = _words(i + 30_000 + part, 50) + shared[28 * part : 28 * part + 28] + _words(i + 40_000 + part, 50)
+        texts[i + 8], texts[i + 9] = _words(i + 50_000, 50) + shared, shared + _words(i + 60_000, 50)
+        wanted.add((i + 9, i + 8))
+    found = _found_pairs(spark, texts)
+    assert set(found) == wanted and all(r.stop - r.start >= 56 for r in found.values())
+
+
 def test_recovered_paragraphs_match_sets(spark):
     pairs = {i: (text(i, 1 + i % 12), text(i, i % 7) + "\n" + text(i + 50, i % 5)) for i in range(60)}
     rows = spark.createDataFrame([(i, a, b) for i, (a, b) in pairs.items()], "i long, a string, b string")
