@@ -131,6 +131,17 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS, dense: int = DENSE_CE
     return found.unionByName(_links_in_cells(fine.where(F.size("codes") > 1), max_bits))
 
 
+def _components(prints: DataFrame, max_bits: int) -> DataFrame:
+    # ``code``, ``component`` (the same for all fingerprints that links connect) and the smallest ``component_id``.
+    codes = prints.groupBy("code").agg(F.min("doc_id").alias("first_doc"))
+    groups = connected_components(near_links(codes.select("code"), max_bits))
+    named = codes.join(groups, codes.code == groups.node, "left").select(
+        "code", "first_doc", F.coalesce("component", "code").alias("component")
+    )
+    smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    return written(named.join(smallest, "component").select("code", "component", "component_id"), "components")
+
+
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``code`` (the fingerprint) and ``component_id`` for each row of ``docs``.
 
@@ -140,24 +151,27 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     never names a component.
     """
     prints = written(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("code")), "fingerprints")
-    codes = prints.groupBy("code").agg(F.min("doc_id").alias("first_doc"))
-    groups = connected_components(near_links(codes.select("code"), max_bits))
-    named = codes.join(groups, codes.code == groups.node, "left").select(
-        "code", "first_doc", F.coalesce("component", "code").alias("component")
-    )
-    smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = written(named.join(smallest, "component").select("code", "component_id"), "components")
-    return prints.join(named, "code").select("doc_id", "code", "component_id")
+    return prints.join(_components(prints, max_bits), "code").select("doc_id", "code", "component_id")
 
 
-def without_near_copies(docs: DataFrame, **options) -> DataFrame:
+def without_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id; columns as in ``docs``.
 
-    Of rows with that id (or without any), one stays.
+    Groups are told apart by their texts alone, so documents without an id, or
+    with one that others use too, stay unless their text has a near copy.
     """
-    found = near_copies(docs, **options).groupBy("component_id").agg(F.min("doc_id").alias("_id"))
-    rows = docs.join(found.select("_id").hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return rows.select(*[f"`{c}`" for c in docs.columns]).dropDuplicates(["doc_id"])
+    # Two hashes with different seeds, together as good as unique.
+    a, b = F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "doc_id", "text")
+    prints = docs.select("doc_id", a.alias("a"), b.alias("b"), fingerprint(F.col("text"), shingle).alias("code"))
+    prints = written(prints, "fingerprints")
+    named = prints.join(_components(prints, max_bits), "code")
+    # Ids before none, then by key, so that the choice does not depend on the order of rows.
+    first = named.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "a", "b")).alias("first"))
+    kept = first.select(F.col("first.a").alias("_a"), F.col("first.b").alias("_b"))
+    rows = docs.withColumns({"_key_a": a, "_key_b": b})
+    rows = rows.join(kept.hint("shuffle_hash"), (F.col("_key_a") == F.col("_a")) & (F.col("_key_b") == F.col("_b")))
+    # Only rows with the same id and text have the same key.
+    return rows.dropDuplicates(["_key_a", "_key_b"]).select(*[f"`{c}`" for c in docs.columns])
 
 
 def near_copies_query(spark: SparkSession, tables_dir: str) -> DataFrame:

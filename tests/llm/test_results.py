@@ -67,6 +67,13 @@ def test_copies_share_a_component(spark):
     assert sorted(r.doc_id for r in simhash.without_near_copies(docs).collect()) == [3, 4, 7]
 
 
+def test_documents_without_an_own_id_stay(spark):
+    texts = [(None, text(1)), (None, text(2)), (None, text(1)), (5, text(3)), (5, text(4)), (6, text(4)), (5, text(3)), (None, text(3))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.without_near_copies(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {(None, text(1)), (None, text(2)), (5, text(3)), (5, text(4))}
+
+
 def test_toxic_texts_score_higher_on_held_out_rows(spark):
     # "zugwort" and its forms are made-up insults.
     texts = {i: text(i, 3) + (f" zugwort{'en' * (i % 3)} {sentence(i)}" if i % 5 == 0 else "") for i in range(600)}
