@@ -7,7 +7,7 @@ digests. Subtracting the sketches of two versions cancels what they share. A cel
 left with a single digest gives it away, taking it out of its other cells frees
 more, and so the differing digests come out one by one. If cells remain when that
 ends, the sketch was too small, and the versions are compared again with a larger
-one. Sketches of long texts consist of blocks that a digest's hash chooses, so
+one, at last digest by digest. Sketches of long texts consist of blocks that a digest's hash chooses, so
 the work grows with the length of the text.
 
 Everything here is built-in functions of Spark, evaluated within a row.
@@ -110,6 +110,12 @@ def _peeled(cells: Column, width: int) -> Column:
     ))
 
 
+def _counted(signed: Column) -> Column:
+    """Number of digests in a block that only one version has, by comparing the sets."""
+    side = lambda n: F.transform(F.filter(signed, lambda s: s["sign"] == n), lambda s: s["d"])
+    return F.size(F.array_except(side(1), side(-1))) + F.size(F.array_except(side(-1), side(1)))
+
+
 def _blocks(signed: Column) -> Column:
     # Digests split by hash into about one block per PER_BLOCK of them, in two steps.
     sides = F.ceil(F.sqrt(F.size(signed) / PER_BLOCK)).cast("int")
@@ -122,8 +128,9 @@ def differing_digests(first: Column, second: Column) -> Column:
     """How many digests only one of two versions has, recovered from their subtracted sketches."""
     sign = lambda digests, n: F.transform(digests, lambda d: F.struct(d.alias("d"), F.lit(n).alias("sign")))
     signed = F.concat(sign(first, 1), sign(second, -1))
-    # Each width is tried only where the one before it left digests hidden.
-    recovered = lambda block: F.coalesce(*[_peeled(_subtracted(block, w), w) for w in WIDTHS])
+    # Each width is tried only where the one before it left digests hidden. Digests that agree in all the bits
+    # that choose cells stay hidden at any width; such a block is counted digest by digest.
+    recovered = lambda block: F.coalesce(*[_peeled(_subtracted(block, w), w) for w in WIDTHS], _counted(block))
     return F.aggregate(_let(signed, lambda s: _blocks(s)), F.lit(0), lambda total, block: total + recovered(block))
 
 

@@ -159,6 +159,13 @@ def test_recovered_paragraphs_match_sets(spark):
         assert (r.fingerprint == r.b_fingerprint) == (lines[0] == lines[1])
 
 
+def test_digests_in_the_same_cells_are_counted(spark):
+    # Made-up digests that agree in all bits that choose a cell or block.
+    rows = spark.createDataFrame([([7, 7 + (1 << 62), 9], [9]), ([7], [7 + (1 << 62), 9]), ([7], [7])], "a array<long>, b array<long>")
+    found = rows.select(versions.differing_digests(F.col("a"), F.col("b")).alias("n")).collect()
+    assert [r.n for r in found] == [2, 3, 0]
+
+
 def _rules(t):
     # The fixed rules as plain patterns.
     found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", t)]
