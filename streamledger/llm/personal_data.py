@@ -2,15 +2,18 @@
 
 Fixed rules find what is written in the usual form. Beyond them, generators with
 high recall propose spans that look alike (numbers without their prefix, obscured
-addresses), which may overlap. Boosted trees, trained on a bounded sample of the
-proposals, score each from its format and context; thresholds calibrated on held
-out proposals select those to redact as well. What the rules find always stays.
+addresses), which may overlap. Boosted trees score each from its format and
+context. They learn from a bounded sample: what the rules find, rewritten in place
+into forms that the rules miss, against proposals that nothing speaks for.
+Thresholds calibrated on held out examples select the proposals to redact as well.
+What the rules find always stays.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from streamledger.llm.tables import read_documents
 
 KINDS = ("email", "ip", "card", "phone")
-# Proposals that the trees are trained and calibrated on, and the precision that thresholds must reach.
+# Examples that the trees are trained and calibrated on, and the precision that thresholds must reach.
 SAMPLE = 20_000
 PRECISION = 0.98
 
@@ -35,7 +38,17 @@ _NUMBER = re.compile(r"[0-9(][0-9().\x20-]{5,38}[0-9]")
 _OBSCURED = re.compile(
     r"[A-Za-z0-9._%+-]{1,64}\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,63})+", re.I
 )
-_CUE = re.compile(r"(?:mail|phone|tel|call|fax|card|visa|iban|ip|address|contact)\W*\Z", re.I)
+_CUE = re.compile(r"(?:mail|phone|\b(?:tel|call|fax|card|visa|iban|ip|address|contact))\W*\Z", re.I)
+# By kind, ways to write personal data that the rules miss.
+_DISGUISES = (
+    (
+        lambda s: s.replace("@", " (at) ").replace(".", " (dot) "), lambda s: s.replace("@", " [at] ").replace(".", " [dot] "),
+        lambda s: s.replace("@", "(at)"), lambda s: s.replace("@", " @ "),
+    ),
+    (lambda s: s.replace(".", " . "), lambda s: s.replace(".", ". ")),
+    (lambda s: ".".join(re.findall("[0-9]{1,4}", s)), lambda s: "  ".join(re.findall("[0-9]{1,4}", s))),
+    (lambda s: s[1:], lambda s: "00" + s[1:]),
+)
 
 
 def luhn(digits: str) -> bool:
@@ -105,6 +118,32 @@ def features(text: str, kind: int, start: int, end: int) -> list[float]:
     ]
 
 
+def disguised(text: str, kind: int, start: int, end: int) -> tuple[str, list[tuple[int, int, int]]]:
+    """The surroundings of a span that the rules found, with it in another form, and the proposals of its kind there."""
+    forms, span = _DISGUISES[kind], text[start:end]
+    form = forms[zlib.crc32(span.encode()) % len(forms)](span)
+    before = text[max(0, start - 64) : start]
+    changed = before + form + text[end : end + 64]
+    own = (kind, len(before), len(before) + len(form))
+    sure = rule_spans(changed)
+    return changed, [
+        p for p in proposals(changed) if p[0] == kind and _overlap(p, own) and not any(_overlap(p, s) for s in sure)
+    ]
+
+
+def examples(text: str) -> list[tuple[list[float], float]]:
+    """Features and labels to learn from: disguised personal data (1), and proposals without a contact word before them (0)."""
+    sure = rule_spans(text)
+    found = []
+    for span in sure:
+        changed, own = disguised(text, *span)
+        found += [(features(changed, *p), 1.0) for p in own]
+    for p in proposals(text):
+        if not any(_overlap(p, s) for s in sure) and not _CUE.search(text[max(0, p[1] - 16) : p[1]]):
+            found.append((features(text, *p), 0.0))
+    return found
+
+
 @dataclass
 class SpanModel:
     """Boosted trees as nested tuples with their weights, and the score each kind has to reach."""
@@ -144,9 +183,9 @@ def _overlap(a: tuple, b: tuple) -> bool:
 
 
 def train_span_model(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> SpanModel | None:
-    """Train on the proposals of ``docs``; those that a rule of their kind confirms are the positives.
+    """Train on the ``examples`` in ``docs``.
 
-    At most ``sample`` proposals are used, chosen by a hash. With too few of
+    At most ``sample`` of them are used, chosen by a hash. With too few of
     either class there is nothing to learn and the result is None.
     """
     from pyspark.ml.classification import GBTClassifier
@@ -154,13 +193,7 @@ def train_span_model(docs: DataFrame, sample: int = SAMPLE, precision: float = P
 
     @F.pandas_udf("array<struct<x:array<double>,label:double>>")
     def proposed(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            sure = rule_spans(text)
-            out.append([
-                (features(text, *p), float(any(p[0] == s[0] and _overlap(p, s) for s in sure))) for p in proposals(text)
-            ])
-        return pd.Series(out)
+        return pd.Series([examples(text) for text in texts])
 
     rows = docs.where(F.col("text").rlike("[0-9@]|[(\\[]at[)\\]]")).select("doc_id", F.inline(proposed("text")))
     rows = rows.orderBy(F.xxhash64("doc_id", "x"), "x").limit(sample).select("x", "label").toPandas()

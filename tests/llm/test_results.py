@@ -191,6 +191,26 @@ def test_redaction(spark):
     assert found[1][0] == "mail <EMAIL> or <PHONE>, card <CARD>." and found[2] == ("nothing here", 12)
 
 
+def test_disguised_personal_data_is_found(spark):
+    # All names, addresses and numbers are made up.
+    draw = random.Random(3)
+    number = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    person = lambda: sentence(draw.randrange(10**6), 1)[:-1]
+
+    def contact(at, dot, plus):
+        name, host, phone = person(), person(), f"1 (555) {number(3)}-{number(4)}"
+        return f"{sentence(draw.randrange(10**6))} write to {name}{at}{host}{dot}org or try {plus}{phone} today", (name + at, phone)
+
+    plain = {i: contact("@", ".", "+")[0] + f". In {number(4)} we sold {number(8)} of part {number(9)}" for i in range(600)}
+    model = personal_data.train_span_model(table(spark, plain))
+    hidden = {i: contact(" (at) ", " (dot) ", "") for i in range(100)}
+    redacted = personal_data.redact(table(spark, {i: t for i, (t, _) in hidden.items()}), model).collect()
+    left = [sum(secrets in r.text for r in redacted for secrets in [hidden[r.doc_id][1][k]]) for k in (0, 1)]
+    assert max(left) <= 10, left
+    harmless = {i: f"In {number(4)} we sold {number(8)} of part {number(9)}" for i in range(100)}
+    assert sum(r.text != harmless[r.doc_id] for r in personal_data.redact(table(spark, harmless), model).collect()) <= 5
+
+
 def test_piecewise_ids_equal_whole_texts():
     pieces = tokens.piece_ids(tokens.tokenizer_path())
     odd = "Don't STOP'S İstanbul ΟΔΟΣ éte café. <|endoftext|> a\x1cb \x85 ½ 12a ''s 'll.. naïve, 漢字。 \U0001f642."
