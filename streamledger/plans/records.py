@@ -101,7 +101,9 @@ def schema_id_of(registry: DataFrame, subject: str, version: int | None = None)
 
 
 def raw_records(topic_records: DataFrame, topics: list[str]) -> DataFrame:
-    return dedup_copies(topic_records.filter(F.col("topic").isin(topics)), TOPIC_ID)
+    """Records of these topics, copies once; a stream has to come without copies (see ``streaming.seen``)."""
+    records = topic_records.filter(F.col("topic").isin(topics))
+    return records if records.isStreaming else dedup_copies(records, TOPIC_ID)
 
 
 def _decoded_schema(topic: str, keep_raw: bool) -> T.StructType:
@@ -304,12 +306,15 @@ def publish_transaction_records(transactions: DataFrame, registry: DataFrame) ->
     return dedup_copies(transactions).select("_partition", "_offset", int64_be(F.col("key")).alias("key"), value.alias("value"))
 
 
+def enriched_value(registry: DataFrame) -> Column:
+    """The framed record of an enriched transaction."""
+    sid, schema = schema_id_of(registry, COMPLETE_SUBJECT, 1)
+    return encode_with_schema(sid, schema, {c: F.col(c) for c, _ in _ENRICHED_FIELDS})
+
+
 def encode_enriched(enriched: DataFrame, registry: DataFrame, key: Column) -> DataFrame:
     """Enriched transactions as the output topics hold them: ``key`` bytes and a framed record."""
-    sid, schema = schema_id_of(registry, COMPLETE_SUBJECT, 1)
-    cols = ["transaction_id", "user_id", "user_name", "transaction_value", "transaction_ts", "last_updated"]
-    value = encode_with_schema(sid, schema, {c: F.col(c) for c in cols})
-    return enriched.select("_partition", "_offset", key.alias("key"), value.alias("value"))
+    return enriched.select("_partition", "_offset", key.alias("key"), enriched_value(registry).alias("value"))
 
 
 def typed_roundtrip(topic_records: DataFrame, registry: DataFrame) -> DataFrame:

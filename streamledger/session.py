@@ -30,3 +30,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
+
+
+def finished(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers n, ascending, of the wholly written tables ``folder/<name>=<n>``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    at = path(folder)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(at):
+        return []
+    found = [s.getPath() for s in fs.listStatus(at) if s.getPath().getName().startswith(f"{name}=")]
+    return sorted(int(p.getName().split("=", 1)[1]) for p in found if fs.exists(path(p, "_SUCCESS")))

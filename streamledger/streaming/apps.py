@@ -12,41 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.binary import int64_be, utf8
-from ..functions.text import vote_colour, vote_reason, vote_user, word_tokens
+from ..functions.text import vote_reason
 from ..plans import records, users as user_plans
+from ..sources.logs import RECORD_ID
 from ..sources.tables import read_log_stream
 from . import jobs
 from .sinks import available_now, upsert_sink, write_batch
-
-WORD_TOPIC, VOTE_TOPIC = "text-lines", "votes"
-
-
-def _topic_stream(spark: SparkSession, input_path: str, topics: list[str], max_files_per_trigger=None) -> DataFrame:
-    raw = read_log_stream(spark, input_path, "topic_records", max_files_per_trigger)
-    return raw.filter(F.col("topic").isin(topics)).dropDuplicates(records.TOPIC_ID)
-
+from .topics import VOTE_TOPIC, WORD_TOPIC, colour_counts, encoded_votes, of_topic, text_reason, valid_votes, word_counts
 
 def _small(spark: SparkSession, registry: DataFrame) -> DataFrame:
     """The registry as a local table, so a stream does not rescan it."""
     return records.local_registry(registry)
 
 
-def _text_rejects(decoded: DataFrame) -> DataFrame:
-    reason = F.coalesce(F.col("reason"), F.when(F.col("value").isNull(), "null_value"))
-    return decoded.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason")
+def _few(rejects: DataFrame) -> DataFrame:
+    """Rejected records without copies: so few that each may have its own state entry."""
+    return rejects.dropDuplicates(records.TOPIC_ID)
 
 
 def start_word_count_app(spark: SparkSession, application_id: str, input_path: str, output: str, checkpoint: str, max_files_per_trigger=None) -> list[StreamingQuery]:
     """Text topic in; count updates appended to ``output/records`` as (UTF-8 word, 8-byte count)."""
     jobs.use_rocksdb(spark)
     ckpt = f"{checkpoint}/{application_id}"
-    decoded = records.decode_text_topics(_topic_stream(spark, input_path, [WORD_TOPIC], max_files_per_trigger), [WORD_TOPIC])
-    good = decoded.filter(F.col("reason").isNull() & F.col("value").isNotNull())
-    counts = good.select(F.explode(word_tokens(F.col("value"))).alias("word")).groupBy("word").count()
-    encoded = counts.select(utf8(F.col("word")).alias("key"), int64_be(F.col("count")).alias("value"))
-    q1 = encoded.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{output}/records"))
-    q2 = _text_rejects(decoded).writeStream.format("parquet").option("path", f"{output}/quarantine")
+    raw = read_log_stream(spark, input_path, "topic_records", max_files_per_trigger)
+    counts = word_counts(records.decode_text_topics(of_topic(raw, WORD_TOPIC), [WORD_TOPIC]))
+    rejects = records.decode_text_topics(raw, [WORD_TOPIC]).withColumn("reason", text_reason()).filter(F.col("reason").isNotNull())
+    q1 = counts.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{output}/records"))
+    q2 = _few(rejects.select(*records.TOPIC_ID, "reason")).writeStream.format("parquet").option("path", f"{output}/quarantine")
     return [available_now(q1, f"{ckpt}/counts", f"{application_id}-counts").start(),
             available_now(q2, f"{ckpt}/quarantine", f"{application_id}-quarantine").start()]
 
@@ -56,14 +48,13 @@ def start_colour_app(spark: SparkSession, application_id: str, input_path: str,
     colour counts upserted into ``output/updates``, bad records to ``output/quarantine``."""
     jobs.use_rocksdb(spark)
     ckpt = f"{checkpoint}/{application_id}"
-    decoded = records.decode_text_topics(_topic_stream(spark, input_path, [VOTE_TOPIC], max_files_per_trigger), [VOTE_TOPIC])
-    classified = decoded.withColumn("reason", F.coalesce(F.col("reason"), vote_reason(F.col("value"))))
-    clean = classified.filter(F.col("reason").isNull()).select(
-        "_partition", "_offset", "_ts", vote_user(F.col("value")).alias("user"), vote_colour(F.col("value")).alias("colour")
-    )
-    counts = jobs.tally_deltas(clean).groupBy("colour").agg(F.sum("weight").alias("count"))
-    intermediate = clean.select("_partition", "_offset", utf8(F.col("user")).alias("key"), utf8(F.col("colour")).alias("value"))
-    quarantine = classified.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "value", "reason")
+    raw = read_log_stream(spark, input_path, "topic_records", max_files_per_trigger)
+    decoded = records.decode_text_topics(raw, [VOTE_TOPIC])
+    # A vote that comes again changes nothing in the tally, so only the published votes need their copies removed.
+    counts = colour_counts(valid_votes(decoded))
+    intermediate = encoded_votes(valid_votes(records.decode_text_topics(of_topic(raw, VOTE_TOPIC), [VOTE_TOPIC])))
+    rejects = decoded.withColumn("reason", text_reason(vote_reason(F.col("value")))).filter(F.col("reason").isNotNull())
+    quarantine = _few(rejects.select(*records.TOPIC_ID, "value", "reason"))
     return [
         available_now(counts.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{output}/updates")), f"{ckpt}/tally", f"{application_id}-tally").start(),
         available_now(intermediate.writeStream.format("parquet").option("path", f"{output}/clean_votes"), f"{ckpt}/clean", f"{application_id}-clean").start(),
@@ -79,14 +70,14 @@ def start_balance_app(spark: SparkSession, application_id: str, input_path: str,
     ckpt = f"{checkpoint}/{application_id}"
     registry = _small(spark, registry)
     raw = read_log_stream(spark, input_path, "topic_records", max_files_per_trigger)
-    decoded = records.decode_avro_topic(raw, registry, records.MONEY_TOPIC, keep_raw=True)
-    good = decoded.filter(F.col("reason").isNull()).select("key", "value", "kind", "timestamp", "_partition", "_offset")
+    good = records.decode_avro_topic(of_topic(raw, records.MONEY_TOPIC), registry, records.MONEY_TOPIC).filter(F.col("reason").isNull())
     ledger_state = jobs.balance_state(good)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(records.encode_account_status(jobs.status_columns(batch), registry), f"{output}/records", batch_id)
 
-    quarantine = records.balance_rejects(decoded)
+    decoded = records.decode_avro_topic(raw, registry, records.MONEY_TOPIC, keep_raw=True)
+    quarantine = records.balance_rejects(decoded).dropDuplicates(RECORD_ID)
     return [
         available_now(ledger_state.writeStream.outputMode("update").foreachBatch(publish), f"{ckpt}/balance", f"{application_id}-balance").start(),
         available_now(quarantine.writeStream.format("parquet").option("path", f"{output}/quarantine"), f"{ckpt}/quarantine", f"{application_id}-quarantine").start(),
@@ -111,13 +102,13 @@ def start_enrich_app(spark: SparkSession, application_id: str, input_path: str,
 
     def refresh() -> list[StreamingQuery]:
         users = jobs.latest_users(user_records.filter(F.col("reason").isNull()))
-        rejects = user_records.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason")
+        rejects = _few(user_records.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason"))
         return [
             available_now(users.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{users_out}/updates")), f"{ckpt}/users", f"{application_id}-users").start(),
             available_now(rejects.writeStream.format("parquet").option("path", f"{output}/user_quarantine"), f"{ckpt}/user_quarantine", f"{application_id}-user-quarantine").start(),
         ]
 
-    transactions = records.decode_avro_topic(raw, registry, records.TRANSACTIONS_TOPIC, keep_raw=True)
+    transactions = records.decode_avro_topic(of_topic(raw, records.TRANSACTIONS_TOPIC), registry, records.TRANSACTIONS_TOPIC, keep_raw=True)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         users = jobs.users_for_batch(spark, f"{users_out}/updates", output, batch_id, refresh)

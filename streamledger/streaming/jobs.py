@@ -2,7 +2,7 @@
 
 Each ``start_*`` function starts its queries with ``availableNow`` and returns
 them; run it again with the same folders to resume where the last run stopped.
-State (running counts, latest vote per user, seen record ids) lives in the
+State (running counts, latest vote per user, stretches of seen offsets) lives in the
 state store; RocksDB keeps it on local disk with changelog checkpoints, so state
 larger than memory is fine.
 """
@@ -22,8 +22,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.amounts import is_amount
 from ..functions.text import vote_colour, vote_reason, vote_user, word_tokens
 from ..plans import ledger, records, users as user_plans
-from ..sources.logs import RECORD_ID
 from ..sources.tables import read_log_stream
+from ..sources.logs import RECORD_ID
+from .seen import once
 from .sinks import UPDATES, available_now, exists, read_table, run_to_end, upsert_sink, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,16 +35,12 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _records(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(RECORD_ID)
-
-
 # --- word count ---------------------------------------------------------------------------
 
 
 def word_count_updates(lines: DataFrame) -> DataFrame:
     """Streaming word counts: every record once, null lines skipped, counted per word."""
-    records_ = _records(lines.select("_partition", "_offset", "value")).filter(F.col("value").isNotNull())
+    records_ = once(lines.select("_partition", "_offset", "value")).filter(F.col("value").isNotNull())
     return records_.select(F.explode(word_tokens(F.col("value"))).alias("word")).groupBy("word").count()
 
 
@@ -53,7 +50,7 @@ def start_word_count(spark: SparkSession, input_path: str, output: str, checkpoi
     lines = read_log_stream(spark, input_path, "text_lines", max_files_per_trigger)
     counts = word_count_updates(lines).writeStream.outputMode("update").foreachBatch(upsert_sink(f"{output}/{UPDATES}"))
     rejects = (
-        _records(lines.filter(F.col("value").isNull()))
+        once(lines.filter(F.col("value").isNull()))
         .select("_partition", "_offset", "_ts", "key", F.lit("null_value").alias("reason"))
         .writeStream.format("parquet").option("path", f"{output}/rejects")
     )
@@ -134,7 +131,7 @@ def start_clean_votes(spark: SparkSession, input_path: str, output: str, checkpo
     """The cleaned vote log (``output/clean_votes``) and rejected lines (``output/rejects``), appended."""
     use_rocksdb(spark)
     lines = read_log_stream(spark, input_path, "vote_lines", max_files_per_trigger)
-    classified = _records(lines.select("_partition", "_offset", "_ts", "value")).withColumn("reason", vote_reason(F.col("value")))
+    classified = once(lines.select("_partition", "_offset", "_ts", "value")).withColumn("reason", vote_reason(F.col("value")))
     clean = classified.filter(F.col("reason").isNull()).select(
         "_partition", "_offset", "_ts", vote_user(F.col("value")).alias("user"), vote_colour(F.col("value")).alias("colour")
     )
@@ -149,11 +146,8 @@ def start_clean_votes(spark: SparkSession, input_path: str, output: str, checkpo
 
 
 def balance_state(money: DataFrame) -> DataFrame:
-    """Running sums per customer over a stream of deposit records (each record once)."""
-    deposits = _records(money.filter(F.col("kind") == ledger.DEPOSIT_KIND)).filter(
-        F.col("key").isNotNull() & is_amount(F.col("value"))
-    )
-    return deposits.groupBy("key").agg(*ledger.status_sums())
+    """Running sums per customer over a stream of deposit records without copies."""
+    return ledger.deposit_rows(money).groupBy("key").agg(*ledger.status_sums())
 
 
 def status_columns(df: DataFrame) -> DataFrame:
@@ -164,13 +158,14 @@ def start_balance(spark: SparkSession, input_path: str, output: str, checkpoint:
     """Account statuses upserted per micro-batch into ``output/updates``; bad deposits to ``output/rejects``."""
     use_rocksdb(spark)
     money = read_log_stream(spark, input_path, "money_transactions", max_files_per_trigger)
-    statuses = balance_state(money).writeStream.outputMode("update").foreachBatch(
+    deposits = once(ledger.deposit_rows(money).select("key", "value", "kind", "timestamp", "_partition", "_offset"))
+    statuses = balance_state(deposits).writeStream.outputMode("update").foreachBatch(
         upsert_sink(f"{output}/{UPDATES}", status_columns)
     )
     reason = F.when(F.col("key").isNull(), "null_key").when(~is_amount(F.col("value")), "bad_amount")
     rejects = (
-        _records(money.filter(F.col("kind") == ledger.DEPOSIT_KIND))
-        .withColumn("reason", reason).filter(F.col("reason").isNotNull())
+        money.filter(F.col("kind") == ledger.DEPOSIT_KIND).withColumn("reason", reason).filter(F.col("reason").isNotNull())
+        .dropDuplicates(RECORD_ID)
         .select("_partition", "_offset", "key", "value", "kind", "reason")
         .writeStream.format("parquet").option("path", f"{output}/rejects")
     )
@@ -239,7 +234,7 @@ def start_enrich(spark: SparkSession, transactions_path: str, users_path: str, o
     """
     use_rocksdb(spark)
     users_out = f"{output}/users"
-    transactions = _records(read_log_stream(spark, transactions_path, "user_transactions", max_files_per_trigger))
+    transactions = once(read_log_stream(spark, transactions_path, "user_transactions", max_files_per_trigger))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         refresh = lambda: start_user_table(spark, users_path, users_out, f"{checkpoint}/users")
@@ -260,7 +255,7 @@ def start_decode(spark: SparkSession, input_path: str, registry: DataFrame, outp
     """Raw topic records decoded into one typed table per topic, ``output/<topic>``, and a
     quarantine, ``output/quarantine``; each batch is written whole under its batch id."""
     use_rocksdb(spark)
-    raw = read_log_stream(spark, input_path, "topic_records", max_files_per_trigger).dropDuplicates(records.TOPIC_ID)
+    raw = once(read_log_stream(spark, input_path, "topic_records", max_files_per_trigger), records.TOPIC_ID)
     registry = records.local_registry(registry)
 
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from ..sources.tables import read_table as read_source, table_path
-from . import apps, jobs
+from ..sources.tables import read_log_stream, read_table as read_source, table_path
+from . import apps, jobs, topics
 from .sinks import UPDATES, read_table, read_updates, run_to_end
 
 
@@ -119,3 +119,11 @@ def enrich_app_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     inner = spark.read.parquet(f"{out}/inner").drop("batch_id").withColumn("output", F.lit("inner"))
     left = spark.read.parquet(f"{out}/left").drop("batch_id").withColumn("output", F.lit("left"))
     return inner.unionByName(left).select("output", "_partition", "_offset", "key", "value")
+
+
+def all_jobs_on_topics_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run all four jobs on the raw topics and read back what their output topics hold."""
+    work = new_work_dir(spark, "all_jobs")
+    raw = read_log_stream(spark, table_path(tables_dir, "topic_records"), "topic_records")
+    run_to_end(*topics.start_jobs(raw, read_source(spark, tables_dir, "schema_registry"), topics.file_sink(f"{work}/out"), f"{work}/checkpoint"))
+    return topics.read_topics(spark, f"{work}/out").filter(F.col("topic") != topics.REJECTED)

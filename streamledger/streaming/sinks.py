@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..session import finished
+
 UPDATES = "updates"
 # Snapshots of an update log live beside it: ``<updates path>_snapshots/upto_batch=<n>``.
 SNAPSHOTS = "_snapshots"
@@ -29,21 +31,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids covered by the finished snapshots of an update log, oldest first."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{path}{SNAPSHOTS}")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    done = []
-    for st in fs.listStatus(folder):
-        name = st.getPath().getName()
-        if name.startswith("upto_batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
 def read_table(spark: SparkSession, path: str, keys: list[str], deleted: str | None = None, upto_batch: int | None = None) -> DataFrame:
     """The table an update log describes: per key, the row of the latest batch.
 
@@ -53,7 +40,7 @@ def read_table(spark: SparkSession, path: str, keys: list[str], deleted: str | N
     ignored (the table as it was then).
     """
     updates = read_updates(spark, path)
-    covered = [b for b in _snapshots(spark, path) if upto_batch is None or b <= upto_batch]
+    covered = [b for b in finished(spark, f"{path}{SNAPSHOTS}", "upto_batch") if upto_batch is None or b <= upto_batch]
     if covered:
         snapshot = spark.read.parquet(f"{path}{SNAPSHOTS}/upto_batch={covered[-1]}").withColumn("batch_id", F.lit(covered[-1]))
         updates = snapshot.unionByName(updates.filter(F.col("batch_id") > covered[-1]))
