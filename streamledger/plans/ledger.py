@@ -13,16 +13,17 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.amounts import amount_fraction, amount_scale, amount_text, amount_whole, is_amount, not_before_epoch
 from ..operators.fold import Fold, fold_batch
 from ..operators.running import running_aggregates
-from ..session import new_work_dir
+from ..session import finished, new_work_dir
 from ..sources.logs import KEY_ORDER, dedup_copies, offset_bucket, offset_bucket_width, ts_midpoint, up_to
-from ..sources.tables import read_table
+from ..sources.positions import next_offsets, offset_sets, outside
+from ..sources.tables import ACCOUNT_STATUS, read_table
 
 DEPOSIT_KIND = "deposit"
 STATUS_COLUMNS = ["balance", "number_of_deposits", "last_transaction_timestamp"]
@@ -200,23 +201,42 @@ def merge_account_status(money: DataFrame, status: DataFrame, kind: str = DEPOSI
     )
 
 
-def upsert_account_status(spark: SparkSession, table_dir: str, money: DataFrame, input_id: str, kind: str = DEPOSIT_KIND) -> DataFrame:
-    """Merge deposits into a stored status table, once per ``input_id``.
+def _day_sums(deposits: DataFrame) -> DataFrame:
+    """The sums of each customer's deposits by the date, in UTC, on which they arrived."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("_ts") / 86_400).cast("int"))
+    return deposits.groupBy("key", day.alias("day")).agg(*status_sums())
 
-    The table folder holds numbered versions (``v=<n>``) and the ids of applied
-    inputs (``applied``). A version counts once its input is recorded; one left by
-    a run that stopped before that is written anew. Applying a recorded input
-    changes nothing, so deposits never count twice. Returns the current table.
+
+def upsert_account_status(spark: SparkSession, table_dir: str, money: DataFrame, log: str = "money_transactions", kind: str = DEPOSIT_KIND) -> DataFrame:
+    """Merge the deposits of a growing log into a stored status table, every record once.
+
+    Only records that no earlier run applied are used, whatever the log has grown
+    by. ``log`` names the log that ``money`` comes from, as each has its own offsets.
+    The table folder holds numbered versions ``v=<n>``, and by version the offsets
+    ``applied``, the sums of each day (``days``) and the deposits that cannot be
+    applied (``rejects``). A version counts once its offsets are written; one left
+    by a run that stopped before that is written anew. Returns the current table.
     """
-    current, version, already = _read_versioned(spark, table_dir, input_id)
-    if already:
+    done = finished(spark, f"{table_dir}/applied", "v")
+    current, version = _status_version(spark, table_dir, done[-1] if done else 0), (done[-1] if done else 0) + 1
+    deposits = money.filter(F.col("kind") == kind).select("key", "value", "kind", "timestamp", "_partition", "_offset", "_ts")
+    if done:
+        deposits = outside(deposits, _applied(spark, table_dir, done).filter(F.col("log") == log))
+    # Written first: the log may grow between the steps below, and they have to see the same records.
+    fresh_dir = new_work_dir(spark, "deposits")
+    dedup_copies(deposits).write.parquet(fresh_dir)
+    fresh = spark.read.schema(deposits.schema).parquet(fresh_dir)
+    if fresh.isEmpty():
         return current
-    merged = merge_account_status(money, current, kind)
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={version + 1:010d}")
-    spark.createDataFrame([(input_id, version + 1)], "input_id string, version int").write.mode("append").parquet(
-        f"{table_dir}/applied"
-    )
-    return _read_versioned(spark, table_dir)[0]
+
+    def write(df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").parquet(f"{table_dir}/{name}v={version:010d}")
+
+    write(merge_account_status(fresh, current, kind), "")
+    write(money_rejects(fresh, kind), "rejects/")
+    write(_day_sums(deposit_rows(fresh, kind)), "days/")
+    write(offset_sets(fresh).withColumn("log", F.lit(log)), "applied/")
+    return _status_version(spark, table_dir, version)
 
 
 def init_versioned(spark: SparkSession, table_dir: str, table: DataFrame) -> None:
@@ -224,26 +244,53 @@ def init_versioned(spark: SparkSession, table_dir: str, table: DataFrame) -> Non
     table.write.mode("overwrite").parquet(f"{table_dir}/v={0:010d}")
 
 
-def _read_versioned(spark: SparkSession, table_dir: str, input_id: str | None = None):
-    """The latest version with a recorded input (else the first), its number, and whether ``input_id`` was applied."""
-    from ..sources.tables import ACCOUNT_STATUS
+def _status_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    return spark.read.schema(ACCOUNT_STATUS).parquet(f"{table_dir}/v={version:010d}")
+
 
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    version, already = 0, False
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "applied")):
-        recorded = spark.read.schema("input_id string, version int").parquet(f"{table_dir}/applied")
-        last, already = recorded.agg(F.max("version"), F.max(F.col("input_id") == F.lit(input_id))).first()
-        version, already = last or 0, bool(already)
-    current = spark.read.schema(ACCOUNT_STATUS).parquet(f"{table_dir}/v={version:010d}")
-    return current, version, already
+def _applied(spark: SparkSession, table_dir: str, versions: list[int]) -> DataFrame:
+    return spark.read.parquet(*[f"{table_dir}/applied/v={v:010d}" for v in versions])
 
 
-def input_id_of(log: DataFrame, name: str) -> str:
-    """An id for a slice of a log: its name and the end offset of each partition."""
-    ends = log.groupBy("_partition").agg(F.max("_offset").alias("e")).orderBy("_partition").collect()
-    return name + ":" + ",".join(f"{r._partition}@{r.e}" for r in ends)
+def applied_positions(spark: SparkSession, table_dir: str, log: str = "money_transactions") -> DataFrame:
+    """Per partition of a log the offset after the last record that a stored status table holds."""
+    done = finished(spark, f"{table_dir}/applied", "v")
+    if not done:
+        return spark.createDataFrame([], "_partition int, next_offset long")
+    return next_offsets(_applied(spark, table_dir, done).filter(F.col("log") == log))
+
+
+def daily_statements(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One statement per customer and day with deposits, from a table kept by ``upsert_account_status``.
+
+    A day is the date on which a deposit arrived, so late ones never change an
+    earlier statement. ``opening_balance`` is the balance of the statement before,
+    at first the stored text or ``0.0``. Customers whose stored balance is not a
+    valid amount have none. However the log was cut into runs, the statements are the same.
+    """
+    done = finished(spark, f"{table_dir}/applied", "v")
+    opening = _opening_rows(_status_version(spark, table_dir, 0)).select(
+        "key", F.lit(None).cast("date").alias("day"), "_whole", "_fraction", "_n", "_ts", "_scale", "_bad_opening",
+        F.col("_stored.balance").alias("stored"), F.lit(0).cast("long").alias("deposits"),
+    )
+    if not done:
+        days = opening.limit(0)
+    else:
+        days = spark.read.parquet(*[f"{table_dir}/days/v={v:010d}" for v in done]).groupBy("key", "day").agg(
+            F.sum("_whole").alias("_whole"), F.sum("_fraction").alias("_fraction"), F.sum("_n").alias("_n"),
+            F.max("_ts").alias("_ts"), F.max("_scale").alias("_scale"),
+        ).withColumn("deposits", F.col("_n"))
+    # A customer has one row a day, however many deposits.
+    order = Window.partitionBy("key").orderBy(F.col("day").asc_nulls_first())
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {c: F.sum(c).over(so_far) for c in ("_whole", "_fraction", "_n")}
+    totals |= {c: F.max(c).over(so_far) for c in ("_ts", "_scale", "_bad_opening")}
+    rows = days.unionByName(opening, allowMissingColumns=True).withColumns(totals)
+    rows = rows.select("key", "day", "deposits", "stored", "_bad_opening", *status_columns())
+    before = F.lag(F.coalesce("stored", "balance")).over(order)
+    return rows.withColumn("opening_balance", F.coalesce(before, F.lit("0.0"))).filter(
+        F.col("day").isNotNull() & (F.coalesce("_bad_opening", F.lit(0)) == 0)
+    ).select("key", "day", "opening_balance", F.col("deposits").cast("int").alias("deposits"), *STATUS_COLUMNS)
 
 
 # Wide enough for 20 integer and 18 fraction digits summed many times over.
@@ -372,13 +419,19 @@ def balance_as_of_query(spark: SparkSession, tables_dir: str, instant=None) -> D
 
 
 def account_status_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store account_status, merge all deposits into it, then merge the same input again."""
-    money = read_table(spark, tables_dir, "money_transactions")
+    """Store account_status, merge all deposits into it, then merge the same log again."""
     table_dir = new_work_dir(spark, "account_status")
     init_versioned(spark, table_dir, read_table(spark, tables_dir, "account_status"))
-    input_id = input_id_of(money, "money_transactions")
-    upsert_account_status(spark, table_dir, money, input_id)
-    return upsert_account_status(spark, table_dir, money, input_id)
+    upsert_account_status(spark, table_dir, read_table(spark, tables_dir, "money_transactions"))
+    return upsert_account_status(spark, table_dir, read_table(spark, tables_dir, "money_transactions"))
+
+
+def daily_account_statements_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the deposit log into the stored statuses and give each customer's statement per day."""
+    table_dir = new_work_dir(spark, "statements")
+    init_versioned(spark, table_dir, read_table(spark, tables_dir, "account_status"))
+    upsert_account_status(spark, table_dir, read_table(spark, tables_dir, "money_transactions"))
+    return daily_statements(spark, table_dir)
 
 
 def ordered_fold_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.amounts import amount_fraction, amount_whole, is_amount
-from ..session import new_work_dir
+from ..session import finished, new_work_dir
 from ..sources.tables import read_table
 from . import ledger, records
 from .records import INNER_TOPIC, LEFT_TOPIC, MONEY_TOPIC, STATUS_TOPIC
@@ -138,13 +138,13 @@ def read_compacted(spark: SparkSession, folder: str, output_records: DataFrame)
     return records.dedup_copies(both, records.TOPIC_ID)
 
 
-def unread_deposits(topic_records: DataFrame, commits: DataFrame, registry: DataFrame, application: str = BALANCE_APPLICATION) -> DataFrame:
-    """Decoded money records at or past the position ``application`` committed in their partition."""
-    positions = commits.filter((F.col("application") == application) & (F.col("topic") == MONEY_TOPIC)).groupBy("_partition").agg(
+def unread_records(topic_records: DataFrame, commits: DataFrame, application: str, topic: str) -> DataFrame:
+    """Raw records of a topic at or past the position that ``application`` committed in their partition."""
+    positions = commits.filter((F.col("application") == application) & (F.col("topic") == topic)).groupBy("_partition").agg(
         F.max("committed_offset").alias("_next")
     )
-    money = topic_records.join(positions, "_partition", "left").filter(F.col("_next").isNull() | (F.col("_offset") >= F.col("_next")))
-    return records.decode_money_records(money.drop("_next"), registry)
+    unread = topic_records.filter(F.col("topic") == topic).join(positions, "_partition", "left")
+    return unread.filter(F.col("_next").isNull() | (F.col("_offset") >= F.col("_next"))).drop("_next")
 
 
 def take_over_balances(
@@ -152,13 +152,21 @@ def take_over_balances(
 ) -> DataFrame:
     """Start a status table from what an earlier deployment published and apply what it had not read.
 
-    The applied positions are recorded with the table (see
-    ``ledger.upsert_account_status``), so a second run applies no deposit twice.
-    Customers whose published balance is not a valid amount keep it.
+    Run it again when the topic has grown: the table remembers which records it
+    holds (see ``ledger.upsert_account_status``), and only later ones are applied.
+    Customers whose published balance is not a valid amount keep it. What cannot be
+    read goes to ``quarantine`` in the table's folder: statuses, and deposits with
+    the bad amounts among them.
     """
-    money = unread_deposits(topic_records, commits, registry)
-    ledger.init_versioned(spark, table_dir, published_statuses(output_records, registry))
-    return ledger.upsert_account_status(spark, table_dir, money, ledger.input_id_of(money, MONEY_TOPIC))
+    if not finished(spark, table_dir, "v"):
+        ledger.init_versioned(spark, table_dir, published_statuses(output_records, registry))
+    unread = unread_records(topic_records, commits, BALANCE_APPLICATION, MONEY_TOPIC)
+    deposits = records.balance_rejects(records.decode_avro_topic(unread, registry, MONEY_TOPIC, keep_raw=True))
+    statuses = _status_records(output_records, registry).filter(F.col("reason").isNotNull())
+    bad = statuses.select("topic", "_partition", "_offset", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "reason")
+    bad = bad.unionByName(deposits.withColumn("topic", F.lit(MONEY_TOPIC)))
+    bad.write.mode("overwrite").parquet(f"{table_dir}/quarantine")
+    return ledger.upsert_account_status(spark, table_dir, records.decode_money_records(unread, registry), MONEY_TOPIC)
 
 
 # --- runners over a folder of tables -------------------------------------------------

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamledger.plans import ledger, records
+from streamledger.sources.logs import ts_midpoint
 from streamledger.sources.tables import ACCOUNT_STATUS, MONEY_TRANSACTIONS, read_table
 
 from .compare import spark_rows
@@ -129,6 +130,43 @@ def test_as_of_after_the_end_is_everything(spark, sf):
     assert spark_rows(ledger.balance_as_of_query(spark, sf, instant=end)) == spark_rows(ledger.account_balance(log))
 
 
+def test_merging_a_grown_log_applies_only_its_new_records(spark, tmp_path):
+    table = str(tmp_path)
+    ledger.init_versioned(spark, table, status(spark, [("ada", "10.0", 1, 40)]))
+    rows = [("ada", "1", "deposit", 50), ("ada", "2", "deposit", 60), ("ada", "x", "deposit", 70), ("ada", "4", "deposit", 80)]
+    log = money(spark, rows)
+    # Between the runs the log also grew by a record with an offset below the last one.
+    for offsets, balance, n in [([0, 3], "15.0", 3), ([0, 1, 3], "17.0", 4), ([0, 1, 2, 3], "17.0", 4)]:
+        row, = ledger.upsert_account_status(spark, table, log.filter(F.col("_offset").isin(offsets))).collect()
+        assert (row.balance, row.number_of_deposits) == (balance, n)
+    assert [tuple(r) for r in ledger.applied_positions(spark, table).collect()] == [(0, 4)]
+    assert [r.value for r in spark.read.parquet(f"{table}/rejects").collect()] == ["x"]
+
+
+def test_daily_statements(spark, odd, tmp_path):
+    log, opening = read_table(spark, odd, "money_transactions"), read_table(spark, odd, "account_status")
+    cut = ts_midpoint(log)
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    for table, runs in ((whole, [log]), (parts, [ledger.up_to(log, cut), log, log])):
+        ledger.init_versioned(spark, table, opening)
+        for run in runs:
+            ledger.upsert_account_status(spark, table, run)
+    rows = ledger.daily_statements(spark, whole).collect()
+    assert spark_rows(ledger.daily_statements(spark, parts)) == sorted(map(tuple, spark_rows(ledger.daily_statements(spark, whole))), key=repr)
+    days = sorted({r.day for r in rows})
+    # The balances of a day are those of everything that had arrived by its end.
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        end = dt.datetime.combine(day, dt.time(23, 59, 59, 999999), UTC)
+        then = {r.key: tuple(r) for r in ledger.balance_from_opening(ledger.up_to(log, end), opening).collect()}
+        of_day = [r for r in rows if r.day == day]
+        assert of_day and all(then[r.key] == (r.key, r.balance, r.number_of_deposits, r.last_transaction_timestamp) for r in of_day)
+    by_key, stored = {}, {r.customer: r.balance for r in opening.collect()}
+    for r in sorted(rows, key=lambda r: r.day):
+        assert r.opening_balance == by_key.get(r.key, stored.get(r.key, "0.0"))
+        by_key[r.key] = r.balance
+    assert by_key == {r.key: r.balance for r in ledger.balance_from_opening(log, opening).collect()}
+
+
 def test_upsert_twice_applies_once(spark, sf, tmp_path):
     log = read_table(spark, sf, "money_transactions")
     table = str(tmp_path / "status")
@@ -188,7 +226,7 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
 import decimal
 import re
 
-from hypothesis import given, settings, strategies as st
+from hypothesis import example, given, settings, strategies as st
 
 VALID = re.compile(r"[+-]?([0-9]{1,20}(\.[0-9]{0,18})?|\.[0-9]{1,18})")
 amount_texts = st.one_of(
@@ -199,6 +237,10 @@ amount_texts = st.one_of(
 )
 
 
+# Room for every digit of the longest amounts.
+WIDE = decimal.Context(prec=120)
+
+
 def python_balances(rows):
     out = {}
     for key, value, kind, ts in rows:
@@ -206,7 +248,7 @@ def python_balances(rows):
             continue
         total, n, last, scale = out.get(key, (decimal.Decimal(0), 0, None, 0))
         frac = len(value) - value.index(".") - 1 if "." in value else 0
-        out[key] = (total + decimal.Decimal(value), n + 1, ts if last is None else max(last, ts), max(scale, frac))
+        out[key] = (WIDE.add(total, decimal.Decimal(value)), n + 1, ts if last is None else max(last, ts), max(scale, frac))
     result = {}
     for key, (total, n, last, scale) in out.items():
         text = format(total.quantize(decimal.Decimal(1).scaleb(-max(1, scale)), context=decimal.Context(prec=80)), "f")
@@ -218,6 +260,7 @@ def python_balances(rows):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), amount_texts, st.sampled_from(["deposit", "Deposit"]), st.integers(-100, 100)), min_size=1, max_size=30))
+@example([("a", "0", "deposit", 0), ("a", "100000000000.00000000000000001", "deposit", 0)])
 def test_balances_equal_python_decimals(spark, rows):
     got = {
         r.key: (r.balance, r.number_of_deposits, int(r.last_transaction_timestamp.timestamp()) if r.last_transaction_timestamp.tzinfo else int((r.last_transaction_timestamp - dt.datetime(1970, 1, 1)).total_seconds()))

@@ -96,6 +96,17 @@ def test_takeover(spark, sf, tmp_path):
     assert spark_rows(same) == spark_rows(published.published_statuses(log, registry))
 
 
+def test_takeover_goes_on_when_the_topic_has_grown(spark, sf, tmp_path):
+    log, registry = output(spark, sf)
+    raw, commits = read_table(spark, sf, "topic_records"), read_table(spark, sf, "committed_offsets")
+    take_over = lambda folder, topic: spark_rows(published.take_over_balances(spark, str(tmp_path / folder), log, topic, commits, registry))
+    first = take_over("grown", raw.filter("_offset % 3 = 0"))
+    once = take_over("once", raw)
+    assert take_over("grown", raw) == take_over("grown", raw) == once != first
+    bad = spark.read.parquet(str(tmp_path / "once/quarantine"))
+    assert {r.topic for r in bad.select("topic").distinct().collect()} == {"money-transactions", "account-status"}
+
+
 def test_balance_rejects_match_the_decoders(spark, folder):
     raw, registry = read_table(spark, folder, "topic_records"), read_table(spark, folder, "schema_registry")
     got = records.balance_app_rejects({"a": raw}, registry)
