@@ -115,11 +115,12 @@ def enrich_left(transactions: DataFrame, user_log: DataFrame) -> DataFrame:
     return enrich(transactions, latest_user_table(user_log), "left")
 
 
-def enrich_as_of(transactions: DataFrame, user_log: DataFrame, how: str, bucket_seconds: int | None = None) -> DataFrame:
+def enrich_as_of(transactions: DataFrame, user_log: DataFrame, how: str, bucket_seconds: int | None = None, flag: bool = False) -> DataFrame:
     """Enrich each transaction with the user version current at its arrival (``_ts``).
 
     The version is the user record with the greatest ``(_ts, _offset)`` at or
-    before the transaction's ``_ts``; a tombstone or no version is a miss.
+    before the transaction's ``_ts``; a tombstone or no version is a miss. With
+    ``flag``, a ``matched`` column tells the rows that found a user.
     """
     # Ranges are sized on both sides' records, so a dense users log cannot crowd one range either.
     bucket_seconds = bucket_seconds or time_bucket_width(transactions.select("_ts").unionByName(user_log.select("_ts")))
@@ -142,7 +143,8 @@ def enrich_as_of(transactions: DataFrame, user_log: DataFrame, how: str, bucket_
     matched = F.col("u").isNotNull() & ~F.col("u._deleted")
     if how == "inner":
         looked_up = looked_up.filter(matched)
-    return looked_up.select(*_project(matched, F.col("u.id"), F.col("u.name"), F.col("u.last_updated")))
+    extra = [matched.alias("matched")] if flag else []
+    return looked_up.select(*_project(matched, F.col("u.id"), F.col("u.name"), F.col("u.last_updated")), *extra)
 
 
 def unmatched_transactions(transactions: DataFrame, user_log: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_log_stream, read_table as read_source, table_path
-from . import apps, jobs, topics
+from . import apps, jobs, topics, versions
 from .sinks import UPDATES, read_table, read_updates, run_to_end
 
 
@@ -71,6 +71,23 @@ def enriched_outputs(spark: SparkSession, out: str) -> DataFrame:
     return inner.unionByName(left).select("output", *[c for c in inner.columns if c != "output"])
 
 
+def _enrich_two_streams(spark: SparkSession, tables_dir: str) -> str:
+    logs = [read_log_stream(spark, table_path(tables_dir, name), name) for name in ("user_transactions", "user_log")]
+    work = new_work_dir(spark, "enrich_two_streams")
+    run_to_end(*versions.start_enrich_two_streams(*logs, f"{work}/out", f"{work}/checkpoint"))
+    return f"{work}/out"
+
+
+def enrich_two_streams_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both tables of transactions with the user current at their arrival, from two streams."""
+    return versions.read_enriched(spark, _enrich_two_streams(spark, tables_dir))
+
+
+def stream_enrich_changing_users_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every answer that the enrichment gave while users changed, with its micro-batch."""
+    return read_updates(spark, f"{_enrich_two_streams(spark, tables_dir)}/left")
+
+
 def stream_decode_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = read_source(spark, tables_dir, "schema_registry")
     out = _run(spark, "stream_decode", lambda s, i, o, c: jobs.start_decode(s, i, registry, o, c), table_path(tables_dir, "topic_records"))
