@@ -43,21 +43,23 @@ def _cut(ids: bytes, masked: int, size: int) -> list[tuple]:
 
 
 def cut_documents(
-    docs: DataFrame, path: str | None = None, prompt: str | None = None, max_tokens: int = MAX_TOKENS
+    docs: DataFrame, path: str | None = None, prompt: str | None = None, max_tokens: int = MAX_TOKENS,
+    remembered: int = tokens.REMEMBERED,
 ) -> DataFrame:
     """Encode each text, end it with the end-of-text id and cut it into pieces.
 
     One row per piece: ``doc_id``, ``start``, ``length``, ``loss_tokens``,
     ``ids_crc32`` and ``doc_tokens``. ``prompt`` names a column with the text that
     comes before the answer in instruction data; its tokens bear no loss. Null
-    texts are empty and give one piece with the end-of-text id alone.
+    texts are empty and give one piece with the end-of-text id alone. Each worker
+    keeps the ids of so many words ``remembered``.
     """
     path = tokens.tokenizer_path(path)
     end = END_OF_TEXT.to_bytes(4, "little")
 
     @F.pandas_udf(_CUTS)
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        pieces = tokens.piece_ids(path)
+        pieces = tokens.piece_ids(path, remembered)
         for prompts, texts in batches:
             out = []
             for before, text in zip(prompts, texts):
@@ -119,9 +121,9 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS, max_segments: i
     return grouped.groupBy("_group").applyInPandas(pack, f"{shape}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Pack whole documents into sequences; one row per piece."""
-    return pack_pieces(written(cut_documents(docs, path), "pieces"))
+def pack_documents(docs: DataFrame, path: str | None = None, remembered: int = tokens.REMEMBERED) -> DataFrame:
+    """Pack whole documents into sequences; one row per piece. See ``cut_documents``."""
+    return pack_pieces(written(cut_documents(docs, path, remembered=remembered), "pieces"))
 
 
 def packed_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:

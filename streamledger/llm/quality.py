@@ -144,10 +144,10 @@ def judge(docs: DataFrame) -> DataFrame:
 def _without(text: Column, removed: Column) -> Column:
     @F.pandas_udf("string")
     def strip(texts: pd.Series, codes: pd.Series) -> pd.Series:
-        return pd.Series([
-            t if not len(c) else "\n".join(x for x in t.split("\n") if not x.strip() or line_code(x) not in set(c))
-            for t, c in zip(texts, codes)
-        ], dtype=object)
+        def rest(t: str, gone: set[int]) -> str:
+            return "\n".join(x for x in t.split("\n") if not x.strip() or line_code(x) not in gone) if gone else t
+
+        return pd.Series([rest(t, set(c)) for t, c in zip(texts, codes)], dtype=object)
 
     return strip(text, removed)
 
@@ -158,17 +158,18 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     ``n_chars``, where there is one, follows the text.
     """
     verdicts = judge(docs).where("kept").groupBy("doc_id", "text_code").agg(
-        F.first("removed_lines").alias("removed_lines")
-    ).select(F.col("doc_id").alias("_id"), F.col("text_code").alias("_code"), F.col("removed_lines").alias("_removed"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_code"))
-    kept = docs.join(verdicts.hint("shuffle_hash"), same)
-    changed = F.size("_removed") > 0
-    columns = {c: F.col(f"`{c}`") for c in docs.columns}
-    columns["text"] = F.when(changed, _without(F.col("text"), F.col("_removed"))).otherwise(F.col("text"))
-    kept = kept.withColumn("text", columns["text"])
+        F.max(F.sort_array("removed_lines")).alias("removed")
+    ).select(F.col("doc_id").alias("kept_id"), F.col("text_code").alias("kept_code"), "removed")
+    # All columns of the documents stay in one struct, so none clashes with those of the verdicts.
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_code"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_code") == F.col("kept_code"))
+    kept, changed = rows.join(verdicts.hint("shuffle_hash"), same), F.size("removed") > 0
+    text = F.col("document")["text"]
+    kept = kept.withColumn("text", F.when(changed, _without(text, F.col("removed"))).otherwise(text))
+    columns = {c: F.col("document")[c] for c in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
-        kept = kept.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return kept.select(*[f"`{c}`" for c in docs.columns])
+        columns["n_chars"] = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return kept.select(*[c.alias(name) for name, c in columns.items()])
 
 
 def judged_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:

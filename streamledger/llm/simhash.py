@@ -167,11 +167,11 @@ def without_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int =
     named = prints.join(_components(prints, max_bits), "code")
     # Ids before none, then by key, so that the choice does not depend on the order of rows.
     first = named.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "a", "b")).alias("first"))
-    kept = first.select(F.col("first.a").alias("_a"), F.col("first.b").alias("_b"))
-    rows = docs.withColumns({"_key_a": a, "_key_b": b})
-    rows = rows.join(kept.hint("shuffle_hash"), (F.col("_key_a") == F.col("_a")) & (F.col("_key_b") == F.col("_b")))
+    kept = first.select("first.a", "first.b")
+    # All columns of the documents stay in one struct, so none clashes with the keys.
+    rows = docs.select(F.struct("*").alias("document"), a.alias("a"), b.alias("b")).join(kept.hint("shuffle_hash"), ["a", "b"])
     # Only rows with the same id and text have the same key.
-    return rows.dropDuplicates(["_key_a", "_key_b"]).select(*[f"`{c}`" for c in docs.columns])
+    return rows.dropDuplicates(["a", "b"]).select(*[F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def near_copies_query(spark: SparkSession, tables_dir: str) -> DataFrame:

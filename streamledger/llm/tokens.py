@@ -41,14 +41,14 @@ def _packed(ids: list[int]) -> bytes:
 class PartIds(dict):
     """Ids of a lower-case part, written in the vocabulary's byte characters."""
 
-    def __init__(self, model):
+    def __init__(self, model, remembered: int = REMEMBERED):
         super().__init__()
-        self.model = model
+        self.model, self.remembered = model, remembered
 
     def __missing__(self, part: str) -> bytes:
         packed = _packed([t.id for t in self.model.tokenize(part)])
         if len(part) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.remembered:
                 self.clear()
             self[part] = packed
         return packed
@@ -57,12 +57,12 @@ class PartIds(dict):
 class PieceIds(dict):
     """Ids of a piece as little-endian unsigned 32-bit bytes, encoded on first use."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.parts = PartIds(self.tokenizer.model)
+        self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
+        self.parts = PartIds(self.tokenizer.model, remembered)
 
     def __missing__(self, piece: str) -> bytes:
         # "<|" may open a special token, which the tokenizer has to find itself.
@@ -76,17 +76,17 @@ class PieceIds(dict):
         else:
             packed = _packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         if len(piece) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.remembered:
                 self.clear()
             self[piece] = packed
         return packed
 
 
 @lru_cache(maxsize=2)
-def piece_ids(path: str) -> PieceIds:
-    """The worker's table of piece ids for the tokenizer file at ``path``."""
+def piece_ids(path: str, remembered: int = REMEMBERED) -> PieceIds:
+    """The worker's table of piece ids for the tokenizer file at ``path``; fewer ``remembered`` take less memory and more time."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return PieceIds(path)
+    return PieceIds(path, remembered)
 
 
 def encode(text: str | None, pieces: PieceIds) -> bytes:

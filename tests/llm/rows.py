@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, code string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, code string, _id string, _a string"
 
 
 def sentence(seed: int, words: int = 12) -> str:
@@ -22,7 +22,7 @@ def text(seed: int, lines: int = 8) -> str:
 def table(spark: SparkSession, texts: dict, sources: dict | None = None) -> DataFrame:
     """Documents with the given texts, and columns whose names the jobs use inside."""
     sources = sources or {}
-    rows = [(i, t, "xx", sources.get(i, "a"), len(t or ""), "mine", "mine") for i, t in texts.items()]
+    rows = [(i, t, "xx", sources.get(i, "a"), len(t or ""), "mine", "mine", "mine", "mine") for i, t in texts.items()]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -35,4 +35,4 @@ def odd_table(spark: SparkSession) -> DataFrame:
         (4, long, "xx", "a", len(long), "r", "c"), (5, "a " * 3000, "xx", "b", 6000, "r", "c"), (6, " \t\n", "xx", "b", 3, "r", "c"),
         (7, "漢字 \U0001f600 é \x00 İ", "xx", "b", 9, "r", "c"),
     ]
-    return spark.createDataFrame(rows, SCHEMA)
+    return spark.createDataFrame([(*r, None, "mine") for r in rows], SCHEMA)
