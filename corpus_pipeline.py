@@ -12,6 +12,10 @@ from streamledger.llm.simhash import without_near_copies
 from streamledger.llm.tables import read_documents, written
 
 
+# Words whose token ids a worker keeps: few, as its executor also holds what earlier stages left in memory.
+REMEMBERED_WORDS = 100_000
+
+
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their hosts' boilerplate lines."""
     return clean_documents(docs)
@@ -34,7 +38,7 @@ def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of documents with their places in training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
