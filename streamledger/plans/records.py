@@ -6,9 +6,9 @@ come from the registry table, never from the data. Records that cannot be
 decoded go to a quarantine with the first reason that applies, so one bad
 record never stops an ingest.
 
-Text topics are decoded with Spark's UTF-8 validation; Avro topics by a small
-reader inside ``mapInPandas`` (the registry is a handful of rows and travels in
-the task closure). Encoding is pure column expressions.
+Text topics are decoded with Spark's UTF-8 validation; Avro topics, all in one scan,
+by array operations on whole Arrow batches (the registry is a handful of rows and
+travels in the task closure). Encoding is pure column expressions.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ import datetime as dt
 from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.amounts import is_amount
-from ..functions.avro import Malformed, decode_body, field_kinds, split_frame
+from ..functions.avro import HEADER, Bodies, bytes_of, field_kinds, schema_ids
 from ..functions.binary import encode_field, framed, int64_be, utf8
 from ..sources.logs import dedup_copies
 from ..sources.tables import read_table
@@ -106,88 +107,102 @@ def raw_records(topic_records: DataFrame, topics: list[str]) -> DataFrame:
     return records if records.isStreaming else dedup_copies(records, TOPIC_ID)
 
 
-def _decoded_schema(topic: str, keep_raw: bool) -> T.StructType:
+# What the fields of Avro records arrive as from Python; texts are checked and cast by Spark.
+_ARRIVES = {"millis": pa.int64(), T.LongType(): pa.int64(), T.IntegerType(): pa.int32(), T.StringType(): pa.binary()}
+_SQL = {pa.int64(): "long", pa.int32(): "int", pa.binary(): "binary"}
+
+
+def _valid_text(raw: Column) -> Column:
+    return raw.isNull() | F.is_valid_utf8(raw.cast("string"))
+
+
+def decode_avro_topics(topic_records: DataFrame, registry: DataFrame, topics: list[str], keep_raw: bool = False) -> DataFrame:
+    """Every record of some Avro topics once, from one scan, with ``reason`` null or why it failed.
+
+    The columns are those of all the topics; a record has null in the others'. Where
+    topics have different keys, the text keys are in ``key`` and the numbers in ``id_key``.
+    """
+    layouts = {}
+    for topic in topics:
+        subject = _topic_spec(topic).get("subject", f"{topic}-value")
+        layouts |= {(topic, sid): field_kinds(js) for sid, js in subject_schemas(registry, subject).items()}
+    fields = dict(f for topic in topics for f in _topic_spec(topic)["fields"])
+    arrow = {name: _ARRIVES[kind] for name, kind in fields.items()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, places = bytes_of(batch["value"])
+            framed, ids = schema_ids(data, places)
+            names = np.array(batch["topic"].to_pylist(), dtype=object)
+            known, good = np.zeros(len(ids), dtype=bool), np.zeros(len(ids), dtype=bool)
+            found = {name: [pa.nulls(len(ids), kind)] for name, kind in arrow.items()}
+            order = {name: np.arange(len(ids)) for name in arrow}
+            for (topic, sid), kinds in layouts.items():
+                rows = np.flatnonzero(framed & (ids == sid) & (names == topic))
+                known[rows] = True
+                bodies = Bodies(data, places[rows] + HEADER, places[rows + 1])
+                for name, column in bodies.record(kinds).items():
+                    if name not in arrow:
+                        continue
+                    if fields[name] == "millis":
+                        # Spark keeps times as microseconds in 64 bits.
+                        bodies.good &= (column >= -MAX_MILLIS) & (column <= MAX_MILLIS)
+                    # Each part's values follow those before; ``order`` says where a row's value is.
+                    order[name][rows] = sum(map(len, found[name])) + np.arange(len(rows))
+                    found[name].append(pa.array(column).cast(arrow[name], safe=False))
+                good[rows] = bodies.good
+            columns = [pa.chunked_array(parts).take(pa.array(order[name])).combine_chunks() for name, parts in found.items()]
+            columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns]
+            why = np.select([~framed, ~known, ~good], ["bad_magic", "unknown_schema", "malformed"], "")
+            yield pa.RecordBatch.from_arrays(
+                [*[batch[c] for c in carried], *columns, pa.array(ids, mask=~framed), pa.array(why.tolist(), type=pa.string())],
+                names=[*carried, *arrow, "schema_id", "why"],
+            )
+
+    carried = ["topic", "_partition", "_offset", "_ts", "raw_key", "raw_value"]
+    raw = raw_records(topic_records, topics).select("topic", "_partition", "_offset", "_ts", F.col("key").alias("raw_key"), F.col("value").alias("raw_value"), "value")
+    shape = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in raw.schema if f.name in carried),
+                       *(f"{name} {_SQL[kind]}" for name, kind in arrow.items()), "schema_id int, why string"])
+    decoded = raw.mapInArrow(run, shape)
+
+    of_kind = lambda kind: F.col("topic").isin([t for t in topics if _topic_spec(t)["key"] == kind])
+    bad_key = F.when(of_kind("text"), F.col("raw_key").isNull() | ~_valid_text(F.col("raw_key"))).otherwise(
+        F.coalesce(F.length("raw_key") != 8, F.lit(True))
+    )
+    tombstone = F.col("topic").isin([t for t in topics if _topic_spec(t)["null_value"] == "tombstone"])
+    texts = [F.col(name) for name, kind in fields.items() if kind == T.StringType()]
+    valid = reduce(Column.__and__, [_valid_text(c) for c in texts], F.lit(True))
+    none = F.col("raw_value").isNull()
+    reason = F.when(bad_key, "bad_key").when(none, F.when(~tombstone, "null_value")).when(F.col("why") != "", F.col("why")).when(~valid, "malformed")
+    # A column of its own, so that it is worked out once for all that depend on it.
+    decoded = decoded.withColumn("reason", reason)
+    right = F.col("reason").isNull()
+    as_column = lambda name, kind: F.timestamp_millis(F.col(name)) if kind == "millis" else F.col(name).cast(kind)
+    keys = {"key": F.col("raw_key").cast("string"), "id_key": F.conv(F.hex("raw_key"), 16, -10).cast("long")}
+    if len({_topic_spec(t)["key"] for t in topics}) == 1:
+        keys = {"key": keys["key" if _topic_spec(topics[0])["key"] == "text" else "id_key"]}
+        kinds = {"key": F.lit(True)}
+    else:
+        kinds = {"key": of_kind("text"), "id_key": of_kind("int64")}
+    return decoded.select(
+        *carried[:4], *[F.when(right & kinds[k], c).alias(k) for k, c in keys.items()],
+        *[F.when(right, as_column(name, kind)).alias(name) for name, kind in fields.items()],
+        F.when(~bad_key & ~none, F.col("schema_id")).alias("schema_id"), "reason", *(carried[4:] if keep_raw else []),
+    )
+
+
+def of_avro_topic(decoded: DataFrame, topic: str) -> DataFrame:
+    """One topic's good records, in its own columns, out of several decoded together."""
     spec = _topic_spec(topic)
-    key_type = T.StringType() if spec["key"] == "text" else T.LongType()
-    fields = [
-        T.StructField("topic", T.StringType()),
-        T.StructField("_partition", T.IntegerType()),
-        T.StructField("_offset", T.LongType()),
-        T.StructField("_ts", T.TimestampType()),
-        T.StructField("key", key_type),
-    ]
-    for name, typ in spec["fields"]:
-        fields.append(T.StructField(name, T.LongType() if typ == "millis" else typ))
-    fields += [T.StructField("schema_id", T.IntegerType()), T.StructField("reason", T.StringType())]
-    if keep_raw:
-        fields += [T.StructField("raw_key", T.BinaryType()), T.StructField("raw_value", T.BinaryType())]
-    return T.StructType(fields)
+    key = "id_key" if "id_key" in decoded.columns and spec["key"] == "int64" else "key"
+    return decoded.filter((F.col("topic") == topic) & F.col("reason").isNull()).select(
+        "_partition", "_offset", "_ts", F.col(key).alias("key"), *[name for name, _ in spec["fields"]], "schema_id"
+    )
 
 
 def decode_avro_topic(topic_records: DataFrame, registry: DataFrame, topic: str, keep_raw: bool = False) -> DataFrame:
     """Every record of an Avro topic once, decoded, with ``reason`` null or why it failed."""
-    spec = _topic_spec(topic)
-    subject = spec.get("subject", f"{topic}-value")
-    schemas = {sid: field_kinds(js) for sid, js in subject_schemas(registry, subject).items()}
-    out_schema = _decoded_schema(topic, keep_raw)
-    names = [n for n, _ in spec["fields"]]
-
-    def decode_key(raw):
-        if raw is None:
-            raise KeyError
-        if spec["key"] == "text":
-            try:
-                return bytes(raw).decode("utf-8")
-            except UnicodeDecodeError as e:
-                raise KeyError from e
-        if len(raw) != 8:
-            raise KeyError
-        return int.from_bytes(bytes(raw), "big", signed=True)
-
-    def decode_one(raw_key, raw_value):
-        """(key, fields, schema id, reason)."""
-        try:
-            key = decode_key(raw_key)
-        except KeyError:
-            return None, {}, None, "bad_key"
-        if raw_value is None:
-            if spec["null_value"] == "tombstone":
-                return key, {}, None, None
-            return key, {}, None, "null_value"
-        frame = split_frame(bytes(raw_value))
-        if frame is None:
-            return key, {}, None, "bad_magic"
-        sid, body = frame
-        if sid not in schemas:
-            return key, {}, sid, "unknown_schema"
-        try:
-            fields = decode_body(body, schemas[sid])
-        except Malformed:
-            return key, {}, sid, "malformed"
-        # Spark keeps times as microseconds in 64 bits.
-        if any(typ == "millis" and abs(fields.get(name) or 0) > MAX_MILLIS for name, typ in spec["fields"]):
-            return key, {}, sid, "malformed"
-        return key, fields, sid, None
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            decoded = [decode_one(k, v) for k, v in zip(pdf["key"], pdf["value"])]
-            out = pdf[["topic", "_partition", "_offset", "_ts"]].copy()
-            ok = [reason is None for _, _, _, reason in decoded]
-            out["key"] = pd.Series([d[0] if good else None for d, good in zip(decoded, ok)], dtype=object)
-            for n in names:
-                out[n] = pd.Series([d[1].get(n) if good else None for d, good in zip(decoded, ok)], dtype=object)
-            out["schema_id"] = pd.array([d[2] for d in decoded], dtype="Int32")
-            out["reason"] = pd.Series([d[3] for d in decoded], dtype=object)
-            if keep_raw:
-                out["raw_key"], out["raw_value"] = pdf["key"], pdf["value"]
-            yield out
-
-    decoded = raw_records(topic_records, [topic]).mapInPandas(run, out_schema)
-    for name, typ in spec["fields"]:
-        if typ == "millis":
-            decoded = decoded.withColumn(name, F.timestamp_millis(F.col(name)))
-    return decoded
+    return decode_avro_topics(topic_records, registry, [topic], keep_raw)
 
 
 def decode_text_topics(topic_records: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -250,8 +265,7 @@ def decode_text_records(topic_records: DataFrame) -> DataFrame:
 def record_decode_rejects(topic_records: DataFrame, registry: DataFrame) -> DataFrame:
     """Every record of every topic that no decoder accepts, with the reason."""
     cols = ["topic", "_partition", "_offset", "reason"]
-    parts = [decode_text_topics(topic_records).select(*cols)]
-    parts += [decode_avro_topic(topic_records, registry, t).select(*cols) for t in AVRO_TOPICS]
+    parts = [decode_text_topics(topic_records).select(*cols), decode_avro_topics(topic_records, registry, list(AVRO_TOPICS)).select(*cols)]
     known = TEXT_TOPICS + list(AVRO_TOPICS)
     other = dedup_copies(topic_records.filter(~F.col("topic").isin(known)).select(*TOPIC_ID), TOPIC_ID).select("topic", "_partition", "_offset", F.lit("unknown_topic").alias("reason"))
     out = other

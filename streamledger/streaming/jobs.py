@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -262,20 +263,14 @@ def start_decode(spark: SparkSession, input_path: str, registry: DataFrame, outp
         batch.persist()
         text = records.decode_text_topics(batch)
         write_batch(text.filter(F.col("reason").isNull()).drop("reason"), f"{output}/text", batch_id)
-        rejected, kept = [text.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason")], [batch]
+        decoded = records.decode_avro_topics(batch, registry, list(records.AVRO_TOPICS)).persist()
         for topic in records.AVRO_TOPICS:
-            decoded = records.decode_avro_topic(batch, registry, topic).persist()
-            kept.append(decoded)
-            write_batch(decoded.filter(F.col("reason").isNull()).drop("reason", "topic"), f"{output}/{topic}", batch_id)
-            rejected.append(decoded.filter(F.col("reason").isNotNull()).select(*records.TOPIC_ID, "reason"))
-        known = records.TEXT_TOPICS + list(records.AVRO_TOPICS)
-        rejected.append(batch.filter(~F.col("topic").isin(known)).select(*records.TOPIC_ID, F.lit("unknown_topic").alias("reason")))
-        out = rejected[0]
-        for r in rejected[1:]:
-            out = out.unionByName(r)
-        write_batch(out, f"{output}/quarantine", batch_id)
-        for df in kept:
-            df.unpersist()
+            write_batch(records.of_avro_topic(decoded, topic), f"{output}/{topic}", batch_id)
+        other = batch.filter(~F.col("topic").isin(records.TEXT_TOPICS + list(records.AVRO_TOPICS))).withColumn("reason", F.lit("unknown_topic"))
+        rejected = [df.select(*records.TOPIC_ID, "reason").filter(F.col("reason").isNotNull()) for df in (text, decoded, other)]
+        write_batch(reduce(DataFrame.unionByName, rejected), f"{output}/quarantine", batch_id)
+        decoded.unpersist()
+        batch.unpersist()
 
     q = raw.writeStream.foreachBatch(run)
     return [available_now(q, f"{checkpoint}/decode", "decode").start()]

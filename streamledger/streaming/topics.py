@@ -76,12 +76,9 @@ def _rejects(raw: DataFrame, registry: DataFrame) -> DataFrame:
     votes = F.col("topic") == VOTE_TOPIC
     reason = text_reason(F.when(votes, vote_reason(F.col("value"))).when(F.col("value").isNull(), "null_value"))
     found = text.withColumn("reason", reason).select(*records.TOPIC_ID, "reason")
-    for topic in records.AVRO_TOPICS:
-        decoded = records.decode_avro_topic(raw, registry, topic)
-        if topic == records.MONEY_TOPIC:
-            bad = (F.col("kind") == ledger.DEPOSIT_KIND) & ~is_amount(F.col("value"))
-            decoded = decoded.withColumn("reason", F.coalesce("reason", F.when(bad, "bad_amount")))
-        found = found.unionByName(decoded.select(*records.TOPIC_ID, "reason"))
+    decoded = records.decode_avro_topics(raw, registry, list(records.AVRO_TOPICS))
+    bad_amount = (F.col("kind") == ledger.DEPOSIT_KIND) & ~is_amount(F.col("value"))
+    found = found.unionByName(decoded.select(*records.TOPIC_ID, F.coalesce("reason", F.when(bad_amount, "bad_amount")).alias("reason")))
     name = F.concat(F.concat_ws("/", *records.TOPIC_ID), F.lit(" "), "reason")
     return raw.join(found.filter(F.col("reason").isNotNull()), records.TOPIC_ID).select(
         F.lit(REJECTED).alias("topic"), utf8(name).alias("key"), "value"

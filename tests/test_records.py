@@ -4,12 +4,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from streamledger.functions.avro import Malformed, decode_body
+from streamledger.functions.avro import field_kinds
 from streamledger.plans import records, users as user_plans
 from streamledger.sources.logs import dedup_copies
 from streamledger.sources.tables import TOPIC_RECORDS, read_table
 
 from .compare import spark_rows
+from .test_avro import decode_body
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -96,17 +97,6 @@ def test_reject_reasons(spark, sf):
     assert text == {15: None}
 
 
-def test_body_must_be_exactly_one_record():
-    kinds = [("s", "string"), ("n", "long")]
-    assert decode_body(bytes([0x02]) + b"x" + bytes([0x03]), kinds) == {"s": "x", "n": -2}
-    for bad in [bytes([0x02]), bytes([0x02]) + b"x", bytes([0x02]) + b"x" + bytes([0x80] * 11)]:
-        try:
-            decode_body(bad, kinds)
-            raise AssertionError(bad)
-        except Malformed:
-            pass
-
-
 def test_account_status_encoding(spark):
     registry = spark.createDataFrame(
         [(5, "account-status-value", 1, '{"type":"record","name":"S","fields":[{"name":"balance","type":"string"},{"name":"number_of_deposits","type":"int"},{"name":"last_transaction_timestamp","type":{"type":"long","logicalType":"timestamp-millis"}}]}')],
@@ -119,8 +109,6 @@ def test_account_status_encoding(spark):
 
 
 def test_enriched_encoding_decodes(spark, sf):
-    from streamledger.functions.avro import field_kinds, split_frame
-
     registry = read_table(spark, sf, "schema_registry")
     tx, log = read_table(spark, sf, "user_transactions"), read_table(spark, sf, "user_log")
     enriched = user_plans.enrich_left(tx, log)
@@ -128,8 +116,8 @@ def test_enriched_encoding_decodes(spark, sf):
     sid, schema = records.schema_id_of(registry, "complete-transactions-value")
     kinds = field_kinds(schema)
     for r in enc:
-        got_sid, body = split_frame(bytes(r.value))
-        assert got_sid == sid and set(decode_body(body, kinds)) == {n for n, _ in kinds}
+        frame, body = bytes(r.value[:5]), bytes(r.value[5:])
+        assert frame == b"\x00" + sid.to_bytes(4, "big") and set(decode_body(body, kinds)) == {n for n, _ in kinds}
 
 
 def test_avro_files_round_trip(spark, sf, tmp_path):

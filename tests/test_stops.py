@@ -1,11 +1,9 @@
-"""Stored tables and logs after a run that stopped between its writes, and records that must not stop a job."""
+"""Stored tables and logs after a run that stopped between its writes."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
-from streamledger.functions.avro import Malformed, _varint
 from streamledger.operators.indexing import consecutive_index
 from streamledger.plans import ledger, logs
 from tests.test_ledger import money, status
@@ -39,9 +37,3 @@ def test_numbering_ignores_the_number_of_shuffle_partitions(spark):
         found.append(sorted(map(tuple, consecutive_index(rows, ["g"], ["id"], "n").collect())))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
-
-
-def test_number_above_64_bits_is_malformed():
-    assert _varint(b"\xff" * 9 + b"\x01", 0, 10)[0] == -(2**63)
-    with pytest.raises(Malformed):
-        _varint(b"\xff" * 9 + b"\x02", 0, 10)
