@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamledger.operators.indexing import consecutive_index
@@ -37,3 +38,30 @@ def test_numbering_ignores_the_number_of_shuffle_partitions(spark):
         found.append(sorted(map(tuple, consecutive_index(rows, ["g"], ["id"], "n").collect())))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
+
+
+@pytest.fixture
+def small_files(spark):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "100")
+    yield
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
+@pytest.mark.parametrize("stop", ["before the names", "before the first move", "between moves"])
+def test_a_repeated_append_leaves_each_row_once(spark, tmp_path, stop, small_files):
+    rows, log = spark.range(500).select(F.col("id").cast("string").alias("key")), str(tmp_path / "log")
+    logs.append_to_log(spark, rows.limit(20), "key", log)
+    whole = logs.append_to_log(spark, rows, "key", log, run_id="daily").count()
+    run, names = tmp_path / "log/appends/run=daily", {r.name for r in spark.read.parquet(f"{log}/appends/run=daily/names").collect()}
+    # Put the files back to where a run that stopped at this point leaves them.
+    back = sorted(names)[: None if stop != "between moves" else len(names) // 2]
+    assert len(names) > 1
+    for name in back:
+        (tmp_path / "log/records" / name).rename(run / "rows" / name)
+    if stop == "before the names":
+        (run / "ends/_SUCCESS").unlink()
+    for _ in range(2):
+        assert logs.append_to_log(spark, rows, "key", log, run_id="daily").count() == whole == 500
+    logs.append_to_log(spark, rows.limit(30), "key", log)
+    stored = spark.read.parquet(f"{log}/records")
+    assert stored.count() == 550 == stored.select("_partition", "_offset").distinct().count()
