@@ -8,7 +8,8 @@ associative, which must see a key's records one after the other.
 Batch: the log is hash-partitioned by key and sorted within partitions, and
 ``mapInPandas`` streams through each partition in Arrow batches, keeping only the
 current key's state, so a key with a third of the log never has to fit in memory
-at once. Stream: ``applyInPandasWithState`` keeps the state per key between
+at once. A fold that can also join the states of neighbouring stretches runs on
+ranges of records, so that such a key takes many tasks. Stream: ``applyInPandasWithState`` keeps the state per key between
 micro-batches and refuses records older than the last one applied.
 """
 
@@ -17,9 +18,11 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -28,7 +31,10 @@ from pyspark.sql import types as T
 class Fold:
     """``init() -> state``, ``step(state, row) -> state``, ``result(state) -> dict`` of output columns.
 
-    ``dump`` and ``load`` turn a state into JSON-able values and back (for streams).
+    ``dump`` and ``load`` turn a state into JSON-able values and back (for streams,
+    and between tasks). ``compose``, where there is one, joins the states of two
+    neighbouring stretches of a key's records, each folded from ``init``; the key
+    then spreads over many tasks.
     """
 
     init: Callable[[], Any]
@@ -37,33 +43,61 @@ class Fold:
     output: T.StructType
     dump: Callable[[Any], Any] = lambda s: s
     load: Callable[[Any], Any] = lambda s: s
+    compose: Callable[[Any, Any], Any] | None = None
+
+
+def _key_states(batches: Iterator[pd.DataFrame], keys: list[str], start: Callable, step: Callable) -> Iterator[tuple[tuple, Any]]:
+    """Each key with the state its records lead to; records come sorted by key."""
+    current, state = None, None
+    for pdf in batches:
+        for rec in pdf.to_dict("records"):
+            # A missing number arrives as NaN, which is not equal to itself.
+            k = tuple(None if rec[c] != rec[c] else rec[c] for c in keys)
+            if k != current:
+                if current is not None:
+                    yield current, state
+                current, state = k, start()
+            state = step(state, rec)
+    if current is not None:
+        yield current, state
+
+
+def _frames(rows: Iterator[dict], columns: list[str], size: int = 10_000) -> Iterator[pd.DataFrame]:
+    while batch := list(islice(rows, size)):
+        yield pd.DataFrame(batch, columns=columns)
 
 
 def fold_batch(df: DataFrame, keys: list[str], order: list[str], fold: Fold) -> DataFrame:
-    """One output row per key: the key columns and ``fold.result`` of the final state."""
+    """One output row per key: the key columns and ``fold.result`` of the final state.
+
+    Null is a key like any other. With ``fold.compose``, ranges of a key's records
+    are folded apart and their states joined in order; without, a key is one task's work.
+    """
     key_fields = [df.schema[k] for k in keys]
     out_schema = T.StructType(key_fields + list(fold.output.fields))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state, rows = None, None, []
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                k = tuple(rec[c] for c in keys)
-                if k != current:
-                    if current is not None:
-                        rows.append({**dict(zip(keys, current)), **fold.result(state)})
-                    current, state = k, fold.init()
-                state = fold.step(state, rec)
-            if len(rows) >= 10000:
-                yield pd.DataFrame(rows, columns=out_schema.names)
-                rows = []
-        if current is not None:
-            rows.append({**dict(zip(keys, current)), **fold.result(state)})
-        if rows:
-            yield pd.DataFrame(rows, columns=out_schema.names)
-
-    sorted_df = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return sorted_df.mapInPandas(run, out_schema)
+    def result(found: Iterator[tuple[tuple, Any]]) -> Iterator[pd.DataFrame]:
+        return _frames(({**dict(zip(keys, k)), **fold.result(state)} for k, state in found), out_schema.names)
+
+    if fold.compose is None:
+        sorted_df = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+        return sorted_df.mapInPandas(lambda batches: result(_key_states(batches, keys, fold.init, fold.step)), out_schema)
+
+    state_schema = T.StructType([*key_fields, T.StructField("_range", T.IntegerType()), T.StructField("_state", T.StringType())])
+
+    def fold_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place = TaskContext.get().partitionId()
+        states = _key_states(batches, keys, fold.init, fold.step)
+        return _frames(({**dict(zip(keys, k)), "_range": place, "_state": json.dumps(fold.dump(s))} for k, s in states), state_schema.names)
+
+    def join(state: Any, rec: dict) -> Any:
+        later = fold.load(json.loads(rec["_state"]))
+        return later if state is None else fold.compose(state, later)
+
+    ranges = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order).mapInPandas(fold_range, state_schema)
+    # One row per key and range: few, however many records a key has.
+    ranges = ranges.repartition(*keys).sortWithinPartitions(*keys, "_range")
+    return ranges.mapInPandas(lambda batches: result(_key_states(batches, keys, lambda: None, join)), out_schema)
 
 
 def fold_stream(df: DataFrame, keys: list[str], order: list[str], fold: Fold) -> DataFrame:

@@ -313,6 +313,11 @@ def _balance_step(state, row):
     }
 
 
+def _joined_balances(a, b):
+    times = [us for us in (a["us"], b["us"]) if us is not None]
+    return {"sum": _DECIMALS.add(a["sum"], b["sum"]), "n": a["n"] + b["n"], "us": max(times, default=None), "scale": max(a["scale"], b["scale"])}
+
+
 def _balance_result(state):
     scale = max(1, state["scale"])
     text = format(state["sum"].quantize(decimal.Decimal(1).scaleb(-scale), context=_DECIMALS), "f")
@@ -332,6 +337,7 @@ BALANCE_FOLD = Fold(
     ),
     dump=lambda s: {**s, "sum": str(s["sum"])},
     load=lambda s: {**s, "sum": decimal.Decimal(s["sum"])},
+    compose=_joined_balances,
 )
 
 

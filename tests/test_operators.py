@@ -1,6 +1,8 @@
 """Operators with small buckets (so values are carried across many ranges), against the
 reference SQL and plain Python; and plan checks for the batch jobs."""
 
+from dataclasses import replace
+
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -84,3 +86,33 @@ def test_filters_reach_the_scan(spark, sf):
     plan = ledger.account_balance(read_table(spark, sf, "money_transactions"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,deposit)]" in plan
     assert "ReadSchema: struct<key:string,value:string,kind:string,timestamp:timestamp,_partition:int,_offset:bigint>" in plan
+
+
+def test_an_ordered_fold_of_one_key_splits(spark):
+    from pyspark.sql import types as T
+
+    from streamledger.operators.fold import Fold, fold_batch
+
+    # The polynomial of the values in order: swapping two records changes it. States are (factor, sum).
+    base, modulus = 31, 1_000_003
+    fold = Fold(
+        init=lambda: [1, 0],
+        step=lambda s, r: [s[0] * base % modulus, (s[1] * base + int(r["v"])) % modulus],
+        result=lambda s: {"code": s[1]},
+        output=T.StructType([T.StructField("code", T.LongType())]),
+    )
+    split = replace(fold, compose=lambda a, b: [a[0] * b[0] % modulus, (a[1] * b[0] + b[1]) % modulus])
+    rows = spark.range(20_000).select(F.when(F.col("id") % 50 > 0, F.lit(7)).when(F.col("id") % 100 > 0, F.col("id") % 3).cast("long").alias("k"), "id", (F.xxhash64("id") % 1000).alias("v"))
+    plainly = {(r.k, r.code) for r in fold_batch(rows, ["k"], ["id"], fold).collect()}
+    found = fold_batch(rows, ["k"], ["id"], split)
+    assert {(r.k, r.code) for r in found.collect()} == plainly and len(plainly) == 5
+    assert found.count() == 5
+
+
+def test_null_numbers_are_one_key(spark):
+    from streamledger.operators.fold import fold_batch
+    from streamledger.plans.ledger import BALANCE_FOLD
+
+    rows = spark.createDataFrame([(None, "1", 5, 0), (None, "2", 6, 1), (3, "4", 7, 2)], "key long, value string, ts_us long, _offset long")
+    got = {r.key: (r.balance, r.number_of_deposits) for r in fold_batch(rows, ["key"], ["_offset"], BALANCE_FOLD).collect()}
+    assert got == {None: ("3.0", 2), 3: ("4.0", 1)}
