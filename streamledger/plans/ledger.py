@@ -26,6 +26,8 @@ from ..sources.positions import next_offsets, offset_sets, outside
 from ..sources.tables import ACCOUNT_STATUS, read_table
 
 DEPOSIT_KIND = "deposit"
+# How long a producer may send the same deposit again.
+RESEND_SECONDS = 120
 STATUS_COLUMNS = ["balance", "number_of_deposits", "last_transaction_timestamp"]
 
 
@@ -125,6 +127,24 @@ def late_deposits(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bucket
     )
 
 
+def double_deposit_corrections(money: DataFrame, window_seconds: int = RESEND_SECONDS, kind: str = DEPOSIT_KIND) -> DataFrame:
+    """Customers whose deposits a producer stored twice, and their status without the repeats.
+
+    A deposit is a repeat if an equal one (partition, key, amount text and event
+    time) has a smaller offset and arrived at most ``window_seconds`` before or after.
+    """
+    deposits = dedup_copies(deposit_rows(money, kind).select("key", "value", "timestamp", "_partition", "_offset", "_ts"))
+    near = Window.partitionBy("_partition", "key", "value", "timestamp").orderBy(F.unix_micros("_ts"))
+    near = near.rangeBetween(-window_seconds * 1_000_000, window_seconds * 1_000_000)
+    marked = deposits.withColumn("repeat", F.min("_offset").over(near) < F.col("_offset"))
+    parts = marked.groupBy("key", "repeat").agg(*status_sums()).select("key", "repeat", *status_columns())
+    of = lambda repeat, column: F.max(F.when(F.col("repeat") == repeat, F.col(column)))
+    return parts.groupBy("key").agg(
+        of(True, "number_of_deposits").alias("repeats"), of(True, "balance").alias("repeated_amount"),
+        of(False, "balance").alias("balance"), of(False, "number_of_deposits").alias("number_of_deposits"),
+    ).filter(F.col("repeats").isNotNull())
+
+
 def _opening_rows(status: DataFrame) -> DataFrame:
     """Stored statuses as rows of the same shape as deposits, flagged, for one aggregate."""
     valid = is_amount(F.col("balance"))
@@ -404,6 +424,10 @@ def balance_changelog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balance_changelog(read_table(spark, tables_dir, "money_transactions"))
 
 
+def double_deposit_corrections_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return double_deposit_corrections(read_table(spark, tables_dir, "money_transactions"))
+
+
 def late_deposits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_deposits(read_table(spark, tables_dir, "money_transactions"))
 

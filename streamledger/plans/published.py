@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.amounts import amount_fraction, amount_whole, is_amount
+from ..functions.text import vote_reason
 from ..session import finished, new_work_dir
 from ..sources.tables import read_table
-from . import ledger, records
+from . import ledger, records, votes, words
 from .records import INNER_TOPIC, LEFT_TOPIC, MONEY_TOPIC, STATUS_TOPIC
 
 COUNT_TOPICS = ["word-counts", "colour-counts"]
-BALANCE_APPLICATION = "balance"
+WORD_APPLICATION, COLOUR_APPLICATION, BALANCE_APPLICATION = "word-count", "colour", "balance"
 
 
 def _newest() -> Column:
@@ -138,13 +139,58 @@ def read_compacted(spark: SparkSession, folder: str, output_records: DataFrame)
     return records.dedup_copies(both, records.TOPIC_ID)
 
 
-def unread_records(topic_records: DataFrame, commits: DataFrame, application: str, topic: str) -> DataFrame:
-    """Raw records of a topic at or past the position that ``application`` committed in their partition."""
+def _with_read(topic_records: DataFrame, commits: DataFrame, application: str, topic: str) -> DataFrame:
+    """Raw records of a topic, and whether ``application`` had ``read`` them: those before its committed position."""
     positions = commits.filter((F.col("application") == application) & (F.col("topic") == topic)).groupBy("_partition").agg(
         F.max("committed_offset").alias("_next")
     )
-    unread = topic_records.filter(F.col("topic") == topic).join(positions, "_partition", "left")
-    return unread.filter(F.col("_next").isNull() | (F.col("_offset") >= F.col("_next"))).drop("_next")
+    records_ = topic_records.filter(F.col("topic") == topic).join(positions, "_partition", "left")
+    return records_.withColumn("read", F.coalesce(F.col("_offset") < F.col("_next"), F.lit(False))).drop("_next")
+
+
+def unread_records(topic_records: DataFrame, commits: DataFrame, application: str, topic: str) -> DataFrame:
+    """Raw records of a topic at or past the position that ``application`` committed in their partition."""
+    return _with_read(topic_records, commits, application, topic).filter(~F.col("read")).drop("read")
+
+
+def take_over_counts(output_records: DataFrame, topic_records: DataFrame, commits: DataFrame) -> DataFrame:
+    """The published word and colour counts, brought up to date with what the earlier deployment had not read.
+
+    Words of unread lines are added. A colour changes by what the unread votes
+    change in the tally of latest votes. Published counts stay, also at 0; others
+    have a row only if they changed. Computed from the published counts each time,
+    so a later run over grown topics counts nothing twice.
+    """
+    lines = records.decode_text_records(unread_records(topic_records, commits, WORD_APPLICATION, "text-lines"))
+    words_ = words.word_count(lines).select(F.lit("word-counts").alias("topic"), F.col("word").alias("key"), "count")
+    ballots = _with_read(topic_records, commits, COLOUR_APPLICATION, "votes")
+    tally = lambda raw, sign: votes.latest_choice_tally(records.decode_text_records(raw)).select(
+        F.lit("colour-counts").alias("topic"), F.col("colour").alias("key"), (F.col("count") * sign).alias("count")
+    )
+    changes = words_.unionByName(tally(ballots, 1)).unionByName(tally(ballots.filter("read"), -1)).withColumn("stored", F.lit(False))
+    both = published_counts(output_records).withColumn("stored", F.lit(True)).unionByName(changes)
+    summed = both.groupBy("topic", "key").agg(F.sum("count").alias("count"), F.max("stored").alias("stored"))
+    return summed.filter(F.col("stored") | (F.col("count") != 0)).drop("stored")
+
+
+def write_counts_takeover(
+    spark: SparkSession, folder: str, output_records: DataFrame, topic_records: DataFrame, commits: DataFrame
+) -> DataFrame:
+    """Write what a new deployment starts from, and return the ``counts``.
+
+    Beside them lie each user's ``latest_votes``, the positions after the last
+    record used (``positions``), and the records that could not be used (``quarantine``).
+    """
+    text = records.decode_text_topics(topic_records)
+    ballots = text.filter((F.col("topic") == "votes") & F.col("reason").isNull())
+    votes.latest_vote_per_user(votes.vote_rows(ballots)).write.mode("overwrite").parquet(f"{folder}/latest_votes")
+    used = topic_records.filter(F.col("topic").isin(records.TEXT_TOPICS))
+    used.groupBy("topic", "_partition").agg((F.max("_offset") + 1).alias("next_offset")).write.mode("overwrite").parquet(f"{folder}/positions")
+    why = F.when(F.col("topic") == "votes", vote_reason(F.col("value"))).when(F.col("value").isNull(), "null_value")
+    bad = text.withColumn("reason", F.coalesce("reason", why)).filter(F.col("reason").isNotNull())
+    bad.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    take_over_counts(output_records, topic_records, commits).write.mode("overwrite").parquet(f"{folder}/counts")
+    return spark.read.parquet(f"{folder}/counts")
 
 
 def take_over_balances(
@@ -205,3 +251,8 @@ def balance_takeover_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, registry = _output(spark, tables_dir)
     topic_records, commits = read_table(spark, tables_dir, "topic_records"), read_table(spark, tables_dir, "committed_offsets")
     return take_over_balances(spark, new_work_dir(spark, "takeover"), log, topic_records, commits, registry)
+
+
+def counts_takeover_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = [read_table(spark, tables_dir, name) for name in ("output_records", "topic_records", "committed_offsets")]
+    return write_counts_takeover(spark, new_work_dir(spark, "counts"), *tables)

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.amounts import amount_fraction, amount_scale, amount_text, amount_whole, is_amount
 from ..operators.asof import asof_lookup
 from ..operators.latest import latest_by_key
 from ..session import new_work_dir
@@ -163,6 +164,30 @@ def unmatched_transactions(transactions: DataFrame, user_log: DataFrame) -> Data
     )
 
 
+def user_spending(transactions: DataFrame, user_log: DataFrame) -> DataFrame:
+    """Per user of any transaction: number, exact total and period of their transactions, and the current name.
+
+    Of the records with one transaction id only the last counts, so neither copies
+    nor retries count twice. ``unreadable`` transactions have no valid amount and
+    are left out of ``total``. Users that do not exist are called ``No User``.
+    """
+    last = latest_by_key(
+        transactions.select("key", "user_id", "transaction_value", "transaction_ts", "_offset", "_partition"), ["key"], ["_offset", "_partition"]
+    )
+    value, valid = F.col("transaction_value"), is_amount(F.col("transaction_value"))
+    of_valid = lambda fn, part: fn(F.when(valid, part(value)))
+    sums = last.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("transactions"), F.count(F.when(~valid, 1)).alias("unreadable"),
+        amount_text(of_valid(F.sum, amount_whole), of_valid(F.sum, amount_fraction), of_valid(F.max, amount_scale)).alias("total"),
+        F.min("transaction_ts").alias("first_ts"), F.max("transaction_ts").alias("last_ts"),
+    )
+    names = latest_user_table(user_log).select(F.col("key").alias("_ukey"), F.struct("name").alias("_user"))
+    return sums.join(names, F.col("user_id") == F.col("_ukey"), "left").select(
+        "user_id", F.when(F.col("_user").isNull(), MISSING_USER_NAME).otherwise(F.col("_user.name")).alias("user_name"),
+        "transactions", F.coalesce("total", F.lit("0.0")).alias("total"), "unreadable", "first_ts", "last_ts",
+    )
+
+
 def merge_user_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert user changes into a stored table that keeps ``_offset`` and deletion markers.
 
@@ -211,6 +236,10 @@ def unmatched_transactions_query(spark: SparkSession, tables_dir: str) -> DataFr
     return unmatched_transactions(*_inputs(spark, tables_dir))
 
 
+def user_spending_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_spending(*_inputs(spark, tables_dir))
+
+
 def user_table_as_of_query(spark: SparkSession, tables_dir: str, instant=None) -> DataFrame:
     log = read_table(spark, tables_dir, "user_log")
     return latest_user_table(up_to(log, instant or ts_midpoint(log)))

@@ -1,6 +1,9 @@
 """Account balances: the worked cases, amount rules, and laws between the jobs."""
 
 import datetime as dt
+import decimal
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,6 +170,24 @@ def test_daily_statements(spark, odd, tmp_path):
     assert by_key == {r.key: r.balance for r in ledger.balance_from_opening(log, opening).collect()}
 
 
+def test_double_deposits_equal_plain_python(spark, sf):
+    log = read_table(spark, sf, "money_transactions")
+    deposits = {(r._partition, r._offset): r for r in ledger.deposit_rows(log).collect()}
+    equal = {}
+    for r in deposits.values():
+        equal.setdefault((r._partition, r.key, r.value, r.timestamp), []).append(r)
+    near = dt.timedelta(seconds=120)
+    repeats = [r for group in equal.values() for r in group if any(o._offset < r._offset and abs(o._ts - r._ts) <= near for o in group)]
+    found = {r.key: r for r in ledger.double_deposit_corrections(log).collect()}
+    assert {k: r.repeats for k, r in found.items()} == dict(Counter(r.key for r in repeats)) and found
+    once = log.join(spark.createDataFrame([(r._partition, r._offset) for r in repeats], "_partition int, _offset long"), ["_partition", "_offset"], "left_anti")
+    rest, whole = balances(ledger.account_balance(once)), balances(ledger.account_balance(log))
+    for k, r in found.items():
+        assert (r.balance, r.number_of_deposits) == rest[k][:2]
+        assert WIDE.add(decimal.Decimal(r.balance), decimal.Decimal(r.repeated_amount)) == decimal.Decimal(whole[k][0])
+    assert ledger.double_deposit_corrections(once).count() == 0
+
+
 def test_upsert_twice_applies_once(spark, sf, tmp_path):
     log = read_table(spark, sf, "money_transactions")
     table = str(tmp_path / "status")
@@ -223,9 +244,6 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-import decimal
-import re
-
 from hypothesis import example, given, settings, strategies as st
 
 VALID = re.compile(r"[+-]?([0-9]{1,20}(\.[0-9]{0,18})?|\.[0-9]{1,18})")

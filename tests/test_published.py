@@ -1,9 +1,11 @@
 """Published topics read back: against plain Python over the same bytes, and by their laws."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from streamledger.plans import ledger, published, records
+from streamledger.plans import ledger, published, records, votes, words
 from streamledger.sources.tables import read_table
 
 from .compare import spark_rows
@@ -114,3 +116,37 @@ def test_balance_rejects_match_the_decoders(spark, folder):
     bad = ledger.money_rejects(records.decode_money_records(raw, registry))
     expected = undecodable.select("_partition", "_offset", "reason").unionByName(bad.select("_partition", "_offset", "reason"))
     assert spark_rows(got.select("_partition", "_offset", "reason")) == spark_rows(expected)
+
+
+def test_counts_takeover(spark, folder, tmp_path):
+    log, _ = output(spark, folder)
+    raw, commits = read_table(spark, folder, "topic_records"), read_table(spark, folder, "committed_offsets")
+    opening = {(r.topic, r.key): r["count"] for r in published.published_counts(log).collect()}
+    next_offset = {}
+    for r in commits.collect():
+        at = (r.application, r.topic, r._partition)
+        next_offset[at] = max(next_offset.get(at, 0), r.committed_offset)
+    seen, expected, before, after = set(), Counter(opening), {}, {}
+    for r in sorted(raw.filter(F.col("topic").isin("text-lines", "votes")).collect(), key=lambda r: (r._ts, r._partition, r._offset)):
+        if (r.topic, r._partition, r._offset) in seen or r.value is None or not is_text(r.value) or not (r.key is None or is_text(r.key)):
+            continue
+        seen.add((r.topic, r._partition, r._offset))
+        line, application = bytes(r.value).decode(), "word-count" if r.topic == "text-lines" else "colour"
+        unread = r._offset >= next_offset.get((application, r.topic, r._partition), 0)
+        if r.topic == "votes":
+            for table in [after] if unread else [before, after]:
+                table[line] = r
+    # Words are split by the library's own rule, which has tests of its own.
+    unread = published.unread_records(raw, commits, "word-count", "text-lines")
+    for r in words.word_count(records.decode_text_records(unread)).collect():
+        expected["word-counts", r.word] += r["count"]
+    for lines, sign in ((after, 1), (before, -1)):
+        ballots = spark.createDataFrame(list(lines.values()), raw.schema) if lines else raw.limit(0)
+        for r in votes.latest_choice_tally(records.decode_text_records(ballots)).collect():
+            expected["colour-counts", r.colour] += sign * r["count"]
+    got = {(r.topic, r.key): r["count"] for r in published.write_counts_takeover(spark, str(tmp_path), log, raw, commits).collect()}
+    assert got == {k: n for k, n in expected.items() if n or k in opening} and got != opening
+    # With everything read, the published counts stay as they are.
+    ends = spark.read.parquet(f"{tmp_path}/positions").withColumnRenamed("next_offset", "committed_offset")
+    read = ends.withColumn("application", F.when(F.col("topic") == "votes", "colour").otherwise("word-count"))
+    assert {(r.topic, r.key): r["count"] for r in published.take_over_counts(log, raw, read).collect()} == opening

@@ -1,6 +1,8 @@
 """Users table and enrichment: the demo users, defaults on a miss, and a table that changes."""
 
 import datetime as dt
+import decimal
+import re
 
 from pyspark.sql import functions as F
 
@@ -87,3 +89,22 @@ def test_older_change_never_revives_a_deleted_user(spark):
     stored = users.latest_users_with_tombstones(users.user_versions(user_log(spark, [(5, "Ann", 0, 1), (5, None, 1, 9)])))
     late_old = users.user_versions(user_log(spark, [(5, "Old", 2, 3)]))
     assert users.live(users.merge_user_changes(stored, late_old)).count() == 0
+
+
+def test_user_spending_equals_plain_python(spark, odd):
+    transactions, log = read_table(spark, odd, "user_transactions"), read_table(spark, odd, "user_log")
+    last = {}
+    for r in sorted(transactions.collect(), key=lambda r: (r._offset, r._partition)):
+        last[r.key] = r
+    names = {r.key: r.name for r in users.latest_user_table(log).collect()}
+    by_user = {}
+    for r in last.values():
+        by_user.setdefault(r.user_id, []).append(r)
+    expected = {}
+    for user, rows in by_user.items():
+        amounts = [r.transaction_value for r in rows if re.fullmatch(r"[+-]?([0-9]{1,20}(\.[0-9]{0,18})?|\.[0-9]{1,18})", r.transaction_value)]
+        scale = max([1, *(len(a.partition(".")[2]) for a in amounts)])
+        total = sum(map(decimal.Decimal, amounts), decimal.Decimal(0))
+        times = [r.transaction_ts for r in rows]
+        expected[user] = (user, names.get(user, "No User"), len(rows), f"{total:.{scale}f}", len(rows) - len(amounts), min(times), max(times))
+    assert {r.user_id: tuple(r) for r in users.user_spending(transactions, log).collect()} == expected
