@@ -16,8 +16,9 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from .plans import ledger, logs, records, users, votes, words
-from .sources.tables import read_table
-from .streaming import apps, jobs
+from .sources.kafka import read_topics_stream
+from .sources.tables import read_log_stream, read_table
+from .streaming import apps, jobs, topics
 from .streaming.sinks import compact, run_to_end
 
 BATCH = {
@@ -61,6 +62,12 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--registry", help="schema_registry parquet file (Avro topics)")
         p.add_argument("--out", required=True)
         p.add_argument("--checkpoint", required=True)
+    p = sub.add_parser("jobs-on-topics", help="all four jobs from topics to topics")
+    p.add_argument("--input", help="folder of raw topic records; results go to --out")
+    p.add_argument("--out")
+    p.add_argument("--servers", help="a message broker to read from and publish to, in place of folders")
+    p.add_argument("--registry", required=True, help="schema_registry parquet file")
+    p.add_argument("--checkpoint", required=True)
     p = sub.add_parser("compact", help="fold a stream's update log into a snapshot")
     p.add_argument("--updates", required=True, help="the <output>/updates folder of a stream job")
     p.add_argument("--keys", required=True, help="comma-separated key columns")
@@ -69,6 +76,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--log", required=True)
     p.add_argument("--rows", type=int, required=True)
     p.add_argument("--seed", type=int, default=0)
+    p.add_argument("--run-id", help="repeat a stopped run under its id to append its rows once")
     p.add_argument("--partitions", type=int, default=logs.DEFAULT_PARTITIONS)
     args = parser.parse_args(argv)
 
@@ -90,13 +98,20 @@ def main(argv: list[str] | None = None) -> None:
             run_to_end(*jobs.start_decode(spark, args.input, registry, args.out, args.checkpoint))
         else:
             run_to_end(*REGISTRY_APPS[c](spark, args.application_id, args.input, registry, args.out, args.checkpoint))
+    elif c == "jobs-on-topics":
+        if args.servers:
+            raw = read_topics_stream(spark, args.servers, [*records.TEXT_TOPICS, *records.AVRO_TOPICS])
+            sink = topics.committed(topics.broker_sink(args.servers), f"{args.checkpoint}/published")
+        else:
+            raw, sink = read_log_stream(spark, args.input, "topic_records"), topics.file_sink(args.out)
+        run_to_end(*topics.start_jobs(raw, spark.read.parquet(args.registry), sink, args.checkpoint))
     elif c == "compact":
         compact(spark, args.updates, args.keys.split(","))
     elif c == "produce-deposits":
         now = dt.datetime.now(dt.timezone.utc)
         records.append_deposits(
             spark, read_table(spark, args.tables, "account_status"), read_table(spark, args.tables, "schema_registry"),
-            args.log, n=args.rows, seed=args.seed, t0=now, partitions=args.partitions,
+            args.log, n=args.rows, seed=args.seed, t0=now, partitions=args.partitions, run_id=args.run_id,
         )
 
 

@@ -360,11 +360,11 @@ def deposit_producer(
 
 def append_deposits(
     spark: SparkSession, status: DataFrame, registry: DataFrame, log_dir: str, n: int, seed: int, t0: dt.datetime,
-    partitions: int = logs.DEFAULT_PARTITIONS, lo: int = 1, hi: int = 100,
+    partitions: int = logs.DEFAULT_PARTITIONS, lo: int = 1, hi: int = 100, run_id: str | None = None,
 ) -> DataFrame:
-    """The producer job: append seeded deposits to a log folder after its current end offsets."""
+    """The producer job: append seeded deposits to a log folder after its current end offsets, once per ``run_id``."""
     deposits = ledger.synthetic_deposits(status, n=n, seed=seed, t0=t0, lo=lo, hi=hi)
-    return logs.append_to_log(spark, deposits, "key", log_dir, partitions, encode=_deposit_records(registry))
+    return logs.append_to_log(spark, deposits, "key", log_dir, partitions, encode=_deposit_records(registry), run_id=run_id)
 
 
 # Spark's Avro file source and sink, addressed by class name: the file format ships
