@@ -211,8 +211,9 @@ def covered_runs(starts: np.ndarray, counts: np.ndarray, length: int) -> list[tu
 def _apply(docs: DataFrame, length: int, function, kind: str, keep: list[str]) -> DataFrame:
     # ``function`` of each text's bytes and the ranges to remove.
     docs = docs.withColumn("row", _row(docs))
+    # Equal rows share a key and list the same starts, each of which counts once.
     found = repeated_strings(docs.select("row", "text"), length).groupBy("row").agg(
-        F.collect_list(F.struct("start", "n")).alias("spans")
+        F.collect_set(F.struct("start", "n")).alias("spans")
     )
 
     @F.pandas_udf(kind)

@@ -291,3 +291,9 @@ def test_pipeline_on_tables(spark, sf):
 
     packed = corpus_pipeline.run(spark, sf)
     assert packed.count() > 0
+
+
+def test_many_equal_rows_lose_their_whole_text(spark):
+    docs = table(spark, {1: text(5)}).select("*", F.explode(F.sequence(F.lit(1), F.lit(200))).alias("copy")).drop("copy")
+    found = repeats.removal_report(docs).distinct().collect()
+    assert len(found) == 1 and found[0].n_removed == found[0].n_bytes == len(text(5)) and found[0].n_spans == 1
