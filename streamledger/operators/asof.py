@@ -11,6 +11,8 @@ version of earlier buckets is carried into each bucket through a small table of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def asof_lookup(
     right_tiebreak: Column,
     payload: Column,
     name: str = "version",
-    bucket_seconds: int = 600,
+    bucket: Callable[[Column], Column] = lambda time: time_bucket(time, 600),
     left_id: list[Column] | None = None,
     right_id: list[Column] | None = None,
 ) -> DataFrame:
@@ -39,7 +41,8 @@ def asof_lookup(
     it), so that a deletion is found rather than skipped. Rows with no version get
     null. With ``left_id`` and ``right_id`` (integer record identity columns, such
     as partition and offset), rows equal in them are copies and count once; they
-    are dropped inside the one shuffle the lookup needs.
+    are dropped inside the one shuffle the lookup needs. ``bucket`` numbers the
+    ranges of time; it must not decrease with time.
     """
     lcols = left.columns
 
@@ -48,7 +51,7 @@ def asof_lookup(
 
     lrows = left.select(
         "*", left_key.alias("_k"), left_time.alias("_t"), F.lit(LEFT).alias("_side"), identity(left_id).alias("_id")
-    ).withColumn("_b", time_bucket("_t", bucket_seconds))
+    ).withColumn("_b", bucket(F.col("_t")))
     rrows = right.select(
         right_key.alias("_k"),
         right_time.alias("_t"),
@@ -56,7 +59,7 @@ def asof_lookup(
         payload.alias("_p"),
         F.lit(RIGHT).alias("_side"),
         identity(right_id).alias("_id"),
-    ).withColumn("_b", time_bucket("_t", bucket_seconds))
+    ).withColumn("_b", bucket(F.col("_t")))
 
     # Last version in each (key, bucket), then the last one before each bucket that left rows use.
     # Copies change neither, so these small tables need no dropping of copies.

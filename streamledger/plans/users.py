@@ -24,7 +24,7 @@ from ..functions.amounts import amount_fraction, amount_scale, amount_text, amou
 from ..operators.asof import asof_lookup
 from ..operators.latest import latest_by_key
 from ..session import new_work_dir
-from ..sources.logs import dedup_copies, time_bucket_width, ts_median, ts_midpoint, up_to
+from ..sources.logs import dedup_copies, order_cuts, range_of, time_bucket, ts_median, ts_midpoint, up_to
 from ..sources.tables import read_table
 
 MISSING_USER_ID = 0
@@ -123,8 +123,12 @@ def enrich_as_of(transactions: DataFrame, user_log: DataFrame, how: str, bucket_
     before the transaction's ``_ts``; a tombstone or no version is a miss. With
     ``flag``, a ``matched`` column tells the rows that found a user.
     """
-    # Ranges are sized on both sides' records, so a dense users log cannot crowd one range either.
-    bucket_seconds = bucket_seconds or time_bucket_width(transactions.select("_ts").unionByName(user_log.select("_ts")))
+    if bucket_seconds:
+        bucket = lambda time: time_bucket(time, bucket_seconds)
+    else:
+        # Ranges are sized on both sides' records, so a dense users log cannot crowd one range either.
+        cuts = order_cuts(transactions.select("_ts").unionByName(user_log.select("_ts")), ["_ts"])
+        bucket = lambda time: range_of(cuts, F.unix_micros(time))
     # Copies are dropped inside the lookup's own shuffle, on both sides.
     versions = user_log.filter(F.col("key").isNotNull()).withColumn("_deleted", F.col("id").isNull())
     looked_up = asof_lookup(
@@ -137,7 +141,7 @@ def enrich_as_of(transactions: DataFrame, user_log: DataFrame, how: str, bucket_
         right_tiebreak=F.col("_offset"),
         payload=F.struct("id", "name", "last_updated", "_deleted"),
         name="u",
-        bucket_seconds=bucket_seconds,
+        bucket=bucket,
         left_id=[F.col("_partition"), F.col("_offset")],
         right_id=[F.col("_partition"), F.col("_offset")],
     )

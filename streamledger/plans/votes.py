@@ -14,7 +14,7 @@ ranges so that a colour holding a third of all votes is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.binary import utf8
@@ -22,7 +22,7 @@ from ..functions.text import vote_colour, vote_reason, vote_user
 from ..operators.latest import latest_by_key
 from ..operators.running import previous_in_order, running_aggregates
 from ..session import new_work_dir
-from ..sources.logs import LOG_ORDER, dedup_copies, time_bucket, time_bucket_width, ts_median, ts_midpoint, up_to
+from ..sources.logs import LOG_ORDER, dedup_copies, log_range, ts_median, ts_midpoint, up_to
 from ..sources.tables import read_table
 
 
@@ -77,15 +77,17 @@ def latest_choice_tally(vote_lines: DataFrame) -> DataFrame:
     return tally(latest_vote_per_user(votes), votes)
 
 
-def votes_with_previous(vote_lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
-    """Valid votes (copies once) with ``previous``: the user's colour before this vote, in log order."""
+def votes_with_previous(vote_lines: DataFrame, place: Column) -> DataFrame:
+    """Valid votes (copies once) with ``previous``: the user's colour before this vote, in log order.
+
+    ``place`` numbers the ranges of the log (``log_range``).
+    """
     rows = vote_rows(vote_lines)
-    bucket_seconds = bucket_seconds or time_bucket_width(vote_lines)
     return previous_in_order(
         rows,
         keys=["user"],
         order=LOG_ORDER,
-        bucket=[time_bucket("_ts", bucket_seconds)],
+        bucket=[place],
         value=F.col("colour"),
         name="previous",
         record_id=["_partition", "_offset"],
@@ -94,7 +96,7 @@ def votes_with_previous(vote_lines: DataFrame, bucket_seconds: int | None = None
 
 def table_deltas(vote_lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """For each valid vote: +1 for its colour and, after an earlier vote of the user, -1 for that colour."""
-    with_prev = votes_with_previous(vote_lines, bucket_seconds)
+    with_prev = votes_with_previous(vote_lines, log_range(vote_lines, bucket_seconds))
     changes = F.array(
         F.struct(F.col("colour"), F.lit(1).alias("weight")),
         F.struct(F.col("previous").alias("colour"), F.lit(-1).alias("weight")),
@@ -108,8 +110,8 @@ def table_deltas(vote_lines: DataFrame, bucket_seconds: int | None = None) -> Da
 
 def tally_changelog(vote_lines: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """After each valid vote, the count of its colour and of the user's previous colour if different."""
-    bucket_seconds = bucket_seconds or time_bucket_width(vote_lines)
-    with_prev = votes_with_previous(vote_lines, bucket_seconds)
+    place = log_range(vote_lines, bucket_seconds)
+    with_prev = votes_with_previous(vote_lines, place)
     # Net change per (record, colour), straight from the row: a vote for the same colour
     # again nets to 0 and gives one row; a change gives +1 and -1.
     same = F.col("previous").isNull() | (F.col("previous") == F.col("colour"))
@@ -124,7 +126,7 @@ def tally_changelog(vote_lines: DataFrame, bucket_seconds: int | None = None) ->
     net = with_prev.select("_partition", "_offset", "_ts", F.explode(changes).alias("d")).select(
         "_partition", "_offset", "_ts", "d.colour", "d.w"
     )
-    running = running_aggregates(net, ["colour"], LOG_ORDER, [time_bucket("_ts", bucket_seconds)], [("count", "sum", F.col("w"))])
+    running = running_aggregates(net, ["colour"], LOG_ORDER, [place], [("count", "sum", F.col("w"))])
     return running.select("_partition", "_offset", "colour", "count")
 
 

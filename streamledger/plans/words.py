@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.binary import int64_be, utf8
 from ..operators.running import running_aggregates
 from ..session import new_work_dir
-from ..sources.logs import LOG_ORDER, dedup_copies, time_bucket, time_bucket_width, ts_median, ts_midpoint, up_to
+from ..sources.logs import LOG_ORDER, dedup_copies, log_range, ts_median, ts_midpoint, up_to
 from ..sources.tables import TEXT_LINES, read_table
 
 
@@ -57,14 +57,11 @@ def word_count_changelog(lines: DataFrame, bucket_seconds: int | None = None) ->
     """
     from ..functions.text import word_tokens
 
+    lines = lines.filter(F.col("value").isNotNull())
     # Sized on tokens, the records a range holds, not on lines.
-    bucket_seconds = bucket_seconds or time_bucket_width(
-        lines.filter(F.col("value").isNotNull()), weight=F.size(word_tokens(F.col("value")))
-    )
-    tokens = (
-        lines.filter(F.col("value").isNotNull())
-        .select("_partition", "_offset", "_ts", F.posexplode(word_tokens(F.col("value"))).alias("pos", "word"))
-        .withColumn("_range", time_bucket("_ts", bucket_seconds))
+    place = log_range(lines, bucket_seconds, weight=F.size(word_tokens(F.col("value"))))
+    tokens = lines.withColumn("_range", place).select(
+        "_partition", "_offset", "_ts", "_range", F.posexplode(word_tokens(F.col("value"))).alias("pos", "word")
     )
     running = running_aggregates(
         tokens,

@@ -7,6 +7,8 @@ record (new offset) and is kept.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,14 +85,58 @@ def offset_bucket_width(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -
     return max(1, int(rows_per_bucket / densest)) if densest else rows_per_bucket
 
 
-def time_bucket_width(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, column: str = "_ts", weight: Column | None = None) -> int:
-    """Seconds per range such that a range holds at most about ``rows_per_bucket`` records at the
-    log's average rate, even if one key held all of them (one small aggregate). ``weight`` is
-    the number of records a row turns into (default 1), for jobs that explode rows."""
-    row = df.agg(
-        (F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("n"),
-        ((F.max(F.unix_micros(column)) - F.min(F.unix_micros(column))) / 1_000_000).alias("span"),
-    ).first()
-    if not row.n or not row.span:
-        return 3600
-    return max(1, int(rows_per_bucket * row.span / row.n))
+# Ranges a log is cut into at most, and the records looked at for each to find where to cut.
+MAX_RANGES = 4096
+SAMPLED_PER_RANGE = 30
+
+
+def order_cuts(
+    df: DataFrame, order: list[str], rows_per_range: int = ROWS_PER_BUCKET, weight: Column | None = None
+) -> list[tuple[int, ...]]:
+    """Positions in ``order`` that cut a log into ranges of about ``rows_per_range`` records.
+
+    The cuts lie where the records are, found on a sample of bounded size: a log whose
+    records were all loaded in one second, or at one instant, is cut as finely as one
+    that grew evenly. ``weight`` is the number of records a row turns into (default 1),
+    for jobs that explode rows. Only the cuts depend on the sample, never a job's result.
+    """
+    weight = (F.lit(1) if weight is None else weight).cast("long")
+    n, total = df.agg(F.count(F.lit(1)), F.sum(weight)).first()
+    ranges = min(MAX_RANGES, -(-(total or 0) // rows_per_range))
+    if ranges < 2:
+        return []
+    place = [_as_long(df, c).alias(c) for c in order]
+    sample = df.select(*place, weight.alias("_weight")).sample(min(1.0, ranges * SAMPLED_PER_RANGE / n), seed=1)
+    rows = sorted(tuple(r) for r in sample.dropna().collect())
+    share, passed, cuts = sum(r[-1] for r in rows) / ranges, 0, []
+    for *at, records in rows:
+        # A position that many records share cannot be cut any further.
+        if passed >= share * (len(cuts) + 1) and (not cuts or tuple(at) > cuts[-1]):
+            cuts.append(tuple(at))
+        passed += records
+    return cuts
+
+
+def _as_long(df: DataFrame, column: str) -> Column:
+    return F.unix_micros(column) if df.schema[column].dataType.typeName() == "timestamp" else F.col(column).cast("long")
+
+
+def range_of(cuts: list[tuple[int, ...]], *place: Column) -> Column:
+    """Number of the range that a position lies in: how many ``cuts`` are at or before it.
+
+    ``place`` lists integer columns (times as microseconds) in the order the cuts were made for.
+    """
+    names = [f"c{i}" for i in range(len(place))]
+    here = F.struct(*[c.cast("long").alias(n) for c, n in zip(place, names)])
+    # One constant, however many cuts there are.
+    table = F.from_json(F.lit(json.dumps([dict(zip(names, c)) for c in cuts])), f"array<struct<{','.join(f'{n}:bigint' for n in names)}>>")
+    # Halving steps, as in a binary search.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))]).cast("array<int>")
+    return F.aggregate(steps, F.lit(0), lambda i, step: F.when(F.get(table, i + step - 1) <= here, i + step).otherwise(i))
+
+
+def log_range(df: DataFrame, seconds: int | None = None, weight: Column | None = None) -> Column:
+    """Range number of a log's records along ``LOG_ORDER``: of fixed length in time, or by default of equal size."""
+    if seconds:
+        return time_bucket("_ts", seconds)
+    return range_of(order_cuts(df, LOG_ORDER, weight=weight), F.unix_micros("_ts"), F.col("_partition"), F.col("_offset"))
