@@ -26,7 +26,9 @@ from pyspark.sql import types as T
 from ..functions.amounts import is_amount
 from ..functions.avro import HEADER, Bodies, bytes_of, field_kinds, schema_ids
 from ..functions.binary import encode_field, framed, int64_be, utf8
-from ..sources.logs import dedup_copies
+from ..operators.running import running_aggregates
+from ..session import new_work_dir
+from ..sources.logs import ROWS_PER_BUCKET, dedup_copies, offset_bucket_width
 from ..sources.tables import read_table
 from . import ledger, logs
 
@@ -246,6 +248,53 @@ def balance_app_rejects(sites: dict[str, DataFrame], registry: DataFrame) -> Dat
     return reduce(DataFrame.unionByName, rejects)
 
 
+def decode_sites(sites: dict[str, DataFrame], registry: DataFrame) -> DataFrame:
+    """The money topics of several sites, decoded with their raw bytes, and ``source``, the site's name."""
+    decoded = [decode_avro_topic(log, registry, MONEY_TOPIC, keep_raw=True).select(F.lit(site).alias("source"), "*") for site, log in sites.items()]
+    return reduce(DataFrame.unionByName, decoded)
+
+
+def merge_sites(decoded: DataFrame, registry: DataFrame, partitions: int = logs.DEFAULT_PARTITIONS, rows_per_range: int = ROWS_PER_BUCKET) -> DataFrame:
+    """One money topic out of several sites' (``decode_sites``), every record in the newest schema.
+
+    A key's records go to one partition, chosen by the key's bytes; there they follow
+    each other by site, source partition and source offset, so records that were in
+    order stay so. Offsets run from 0 without gaps. Ranges of source offsets are
+    numbered apart, so a partition or key that holds much of a site takes many tasks.
+    """
+    sid, schema = schema_id_of(registry, f"{MONEY_TOPIC}-value")
+    value = encode_with_schema(sid, schema, {c: F.col(c) for c, _ in AVRO_TOPICS[MONEY_TOPIC]["fields"]})
+    place = ["source", "source_partition", "source_offset"]
+    good = decoded.filter(F.col("reason").isNull())
+    width = offset_bucket_width(good, rows_per_range)
+    rows = good.select(
+        "source", F.col("_partition").alias("source_partition"), F.col("_offset").alias("source_offset"), "_ts",
+        F.col("raw_key").alias("key"), value.alias("value"),
+    )
+    rows = logs.assign_partitions(rows, F.col("key"), partitions)
+    ranges = [F.col("source"), F.col("source_partition"), F.expr(f"source_offset div {width}")]
+    numbered = running_aggregates(rows, ["_partition"], place, ranges, [("n", "sum", F.lit(1).cast("long"))])
+    return numbered.select(*place, "_partition", (F.col("n") - 1).alias("_offset"), "_ts", "key", "value")
+
+
+def write_merged_sites(sites: dict[str, DataFrame], registry: DataFrame, out_dir: str, partitions: int = logs.DEFAULT_PARTITIONS) -> DataFrame:
+    """Merge the money topics of several sites into ``out_dir``, and return the merged log.
+
+    The folder gets ``decoded/`` (the input of the rest), ``records/`` (the merged log),
+    ``rejects/`` (records that cannot be decoded, as stored and with the reason) and
+    ``end_offsets/`` (where the next append to each partition starts).
+    """
+    spark = registry.sparkSession
+    decode_sites(sites, registry).write.parquet(f"{out_dir}/decoded")
+    decoded = spark.read.parquet(f"{out_dir}/decoded")
+    rejects = decoded.filter(F.col("reason").isNotNull())
+    rejects.select("source", "_partition", "_offset", "_ts", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "reason").write.parquet(f"{out_dir}/rejects")
+    merge_sites(decoded, registry, partitions).write.parquet(f"{out_dir}/records")
+    merged = spark.read.parquet(f"{out_dir}/records")
+    merged.groupBy("_partition").agg((F.max("_offset") + 1).alias("end_offset")).write.parquet(f"{out_dir}/end_offsets")
+    return merged
+
+
 def decode_user_records(topic_records: DataFrame, registry: DataFrame) -> DataFrame:
     d = decode_avro_topic(topic_records, registry, USERS_TOPIC)
     return d.filter(F.col("reason").isNull()).select("key", "id", "name", "last_updated", "_partition", "_offset", "_ts")
@@ -400,6 +449,12 @@ def balance_app_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return balance_app_rejects(sites, read_table(spark, tables_dir, "schema_registry"))
 
 
+def merge_money_sites_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The money topics of both sites as one topic that a single balance job can read."""
+    sites = {name: read_table(spark, tables_dir, name) for name in ("topic_records", "money_records")}
+    return write_merged_sites(sites, read_table(spark, tables_dir, "schema_registry"), new_work_dir(spark, "merged-money"))
+
+
 def decode_user_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_user_records(*_raw(spark, tables_dir))
 

@@ -130,3 +130,36 @@ def test_avro_files_round_trip(spark, sf, tmp_path):
     back = records.read_avro_files(spark, path, registry, "account-status-value", 1)
     assert back.columns == ["balance", "number_of_deposits", "last_transaction_timestamp"]
     assert spark_rows(back) == spark_rows(statuses.drop("key"))
+
+
+def test_two_sites_merge_into_one_topic(spark, odd, tmp_path):
+    registry = read_table(spark, odd, "schema_registry")
+    sites = {name: read_table(spark, odd, name) for name in ("topic_records", "money_records")}
+    merged = records.write_merged_sites(sites, registry, str(tmp_path / "merged"), partitions=3)
+    decoded = spark.read.parquet(str(tmp_path / "merged" / "decoded"))
+    # Many small ranges number the records as one does.
+    assert spark_rows(records.merge_sites(decoded, registry, 3, rows_per_range=5)) == spark_rows(merged)
+
+    rows = sorted(merged.collect(), key=lambda r: (r._partition, r._offset))
+    ends = {r._partition: r.end_offset for r in spark.read.parquet(str(tmp_path / "merged" / "end_offsets")).collect()}
+    assert {p: [r._offset for r in rows if r._partition == p] for p in ends} == {p: list(range(n)) for p, n in ends.items()}
+    assert len({(bytes(r.key), r._partition) for r in rows}) == len({bytes(r.key) for r in rows})
+    last = {}
+    for r in rows:
+        lane = (bytes(r.key), r.source, r.source_partition)
+        assert r.source_offset > last.get(lane, -1)
+        last[lane] = r.source_offset
+
+    fields = ["key", "value", "kind", "timestamp", "channel"]
+    again = records.decode_money_records(merged.withColumn("topic", F.lit("money-transactions")), registry)
+    assert {r.schema_id for r in again.select("schema_id").distinct().collect()} == {records.schema_id_of(registry, "money-transactions-value")[0]}
+    back = again.select("_partition", "_offset", *fields).join(merged.select("source", "source_partition", "source_offset", "_partition", "_offset"), ["_partition", "_offset"])
+    place = ["source", "source_partition", "source_offset", *fields]
+    stored = [
+        records.decode_money_records(log, registry).select(F.lit(site).alias("source"), F.col("_partition").alias("source_partition"), F.col("_offset").alias("source_offset"), *fields)
+        for site, log in sites.items()
+    ]
+    assert len(rows) > 0 and spark_rows(back.select(*place)) == spark_rows(stored[0].unionByName(stored[1]))
+    rejected = spark.read.parquet(str(tmp_path / "merged" / "rejects"))
+    every = sum(log.filter(F.col("topic") == "money-transactions").select("_partition", "_offset").distinct().count() for log in sites.values())
+    assert len(rows) + rejected.count() == every
