@@ -150,20 +150,31 @@ def test_passage_quoted_in_parts_before_is_found(spark):
 
 def test_recovered_paragraphs_match_sets(spark):
     pairs = {i: (text(i, 1 + i % 12), text(i, i % 7) + "\n" + text(i + 50, i % 5)) for i in range(60)}
+    long = text(99, 60)
+    pairs |= {60: (long, long + "\nOne more line."), 61: (long, long), 62: (long, text(98, 70)), 63: ("", None), 64: (None, "a")}
     rows = spark.createDataFrame([(i, a, b) for i, (a, b) in pairs.items()], "i long, a string, b string")
-    for r in versions.compare_versions(rows, "a", {"b": "b"}).collect():
-        few = max(r.a.count("\n"), r.b.count("\n")) < versions.FEW_LINES
-        a, b = [set(re.split(r"\n|(?<=[.!?]) +" if few else r"\n", t)) - {""} for t in (r.a, r.b)]
-        assert r.near_b == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)))
-        lines = [set(t.split("\n")) - {""} for t in (r.a, r.b)]
-        assert (r.fingerprint == r.b_fingerprint) == (lines[0] == lines[1])
-
-
-def test_digests_in_the_same_cells_are_counted(spark):
+    compared = versions.compare_versions(rows, "a", {"b": "b"})
+    digests = lambda c: versions.paragraph_digests(F.col(c))
+    alone = versions.compare_fingerprints(F.col("fingerprint"), F.col("b_fingerprint"))
+    by_print = 0
+    for r in compared.select("*", digests("a").alias("da"), digests("b").alias("db"), alone.alias("alone")).collect():
+        a, b = [set(re.split(r"\n|(?<=[.!?]) +", t or "")) - {""} for t in (r.a, r.b)]
+        assert r.near_b == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1)
+        assert (r.fingerprint == r.b_fingerprint) == (a == b)
+        wanted = {(d, 1) for d in set(r.da) - set(r.db)} | {(d, -1) for d in set(r.db) - set(r.da)}
+        assert len(r.b_changes) == len(wanted) and {tuple(c) for c in r.b_changes} == wanted
+        # The printed fingerprints alone tell small differences, however long the texts are.
+        assert r.alone is None or {tuple(c) for c in r.alone} == wanted
+        assert r.alone is not None or len(wanted) > 3
+        by_print += r.alone is not None
+    assert 5 < by_print < len(pairs)
+
+
+def test_digests_in_the_same_cells_are_told_apart(spark):
     # Made-up digests that agree in all bits that choose a cell or block.
     rows = spark.createDataFrame([([7, 7 + (1 << 62), 9], [9]), ([7], [7 + (1 << 62), 9]), ([7], [7])], "a array<long>, b array<long>")
-    found = rows.select(versions.differing_digests(F.col("a"), F.col("b")).alias("n")).collect()
-    assert [r.n for r in found] == [2, 3, 0]
+    found = rows.select(versions.compare_digests(F.col("a"), F.col("b")).alias("n")).collect()
+    assert [{tuple(c) for c in r.n} for r in found] == [{(7, 1), (7 + (1 << 62), 1)}, {(7, 1), (7 + (1 << 62), -1), (9, -1)}, set()]
 
 
 def _rules(t):
