@@ -86,7 +86,7 @@ def offset_bucket_width(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -
 
 
 # Ranges a log is cut into at most, and the records looked at for each to find where to cut.
-MAX_RANGES = 4096
+MAX_RANGES = 16_384
 SAMPLED_PER_RANGE = 30
 
 
