@@ -11,6 +11,7 @@ from streamledger.streaming.sinks import available_now, run_to_end, write_batch
 # Queries that read their tables as streams.
 STREAMED = [
     "all_jobs_on_topics",
+    "colour_app",
 ]
 
 
