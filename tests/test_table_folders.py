@@ -12,6 +12,7 @@ from streamledger.streaming.sinks import available_now, run_to_end, write_batch
 STREAMED = [
     "all_jobs_on_topics",
     "colour_app",
+    "balance_app",
 ]
 
 
