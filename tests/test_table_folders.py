@@ -13,6 +13,7 @@ STREAMED = [
     "all_jobs_on_topics",
     "colour_app",
     "balance_app",
+    "enrich_two_streams",
 ]
 
 
