@@ -14,6 +14,7 @@ STREAMED = [
     "colour_app",
     "balance_app",
     "enrich_two_streams",
+    "enrich_app",
 ]
 
 
