@@ -15,6 +15,7 @@ STREAMED = [
     "balance_app",
     "enrich_two_streams",
     "enrich_app",
+    "stream_balance",
 ]
 
 
