@@ -16,6 +16,7 @@ STREAMED = [
     "enrich_two_streams",
     "enrich_app",
     "stream_balance",
+    "stream_balance_updates",
 ]
 
 
