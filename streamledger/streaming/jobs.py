@@ -132,11 +132,15 @@ def start_clean_votes(spark: SparkSession, input_path: str, output: str, checkpo
     """The cleaned vote log (``output/clean_votes``) and rejected lines (``output/rejects``), appended."""
     use_rocksdb(spark)
     lines = read_log_stream(spark, input_path, "vote_lines", max_files_per_trigger)
-    classified = once(lines.select("_partition", "_offset", "_ts", "value")).withColumn("reason", vote_reason(F.col("value")))
-    clean = classified.filter(F.col("reason").isNull()).select(
+
+    def classified() -> DataFrame:
+        # One ``once`` a query: Spark changes its Python function's settings as a query starts, and these two start together.
+        return once(lines.select("_partition", "_offset", "_ts", "value")).withColumn("reason", vote_reason(F.col("value")))
+
+    clean = classified().filter(F.col("reason").isNull()).select(
         "_partition", "_offset", "_ts", vote_user(F.col("value")).alias("user"), vote_colour(F.col("value")).alias("colour")
     )
-    rejects = classified.filter(F.col("reason").isNotNull()).select("_partition", "_offset", "value", "reason")
+    rejects = classified().filter(F.col("reason").isNotNull()).select("_partition", "_offset", "value", "reason")
     return [
         available_now(clean.writeStream.format("parquet").option("path", f"{output}/clean_votes"), f"{checkpoint}/clean", "clean_votes").start(),
         available_now(rejects.writeStream.format("parquet").option("path", f"{output}/rejects"), f"{checkpoint}/rejects", "vote_rejects").start(),

@@ -8,6 +8,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from streamledger.streaming import jobs
 from streamledger.streaming.jobs import use_rocksdb
 from streamledger.streaming.seen import BLOCK, add_places, once
 from streamledger.streaming.sinks import available_now, run_to_end, write_batch
@@ -57,3 +58,13 @@ def test_state_grows_with_gaps_not_with_records(spark, tmp_path):
         state = spark.read.format("statestore").option("stateVarName", "edges").load(str(tmp_path / f"{n}/ckpt"))
         sizes.append([len(r.value.edges) for r in state.select("value").collect()])
     assert sizes[0] == sizes[1] == [8]
+
+
+def test_outputs_that_start_together_have_their_own_memory(spark, tmp_path, monkeypatch):
+    made = []
+    monkeypatch.setattr(jobs, "once", lambda *args: made.append(once(*args)) or made[-1])
+    rows = spark.range(4).selectExpr("'k' key", "'u,' || IF(id < 2, 'red', 'pink') value", "0 _partition", "id _offset", "timestamp_seconds(id) _ts")
+    rows.write.parquet(str(tmp_path / "in"))
+    run_to_end(*jobs.start_clean_votes(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")))
+    assert len(made) == 2
+    assert [spark.read.parquet(str(tmp_path / "out" / name)).count() for name in ("clean_votes", "rejects")] == [2, 2]

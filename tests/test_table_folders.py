@@ -17,6 +17,7 @@ STREAMED = [
     "enrich_app",
     "stream_balance",
     "stream_balance_updates",
+    "stream_clean_votes",
 ]
 
 
