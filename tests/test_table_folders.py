@@ -18,6 +18,7 @@ STREAMED = [
     "stream_balance",
     "stream_balance_updates",
     "stream_clean_votes",
+    "stream_decode",
 ]
 
 
