@@ -19,6 +19,7 @@ STREAMED = [
     "stream_balance_updates",
     "stream_clean_votes",
     "stream_decode",
+    "stream_enrich",
 ]
 
 
