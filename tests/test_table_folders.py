@@ -20,6 +20,7 @@ STREAMED = [
     "stream_clean_votes",
     "stream_decode",
     "stream_enrich",
+    "stream_enrich_changing_users",
 ]
 
 
