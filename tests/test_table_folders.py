@@ -21,6 +21,7 @@ STREAMED = [
     "stream_decode",
     "stream_enrich",
     "stream_enrich_changing_users",
+    "stream_tally",
 ]
 
 
