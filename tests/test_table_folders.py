@@ -22,6 +22,7 @@ STREAMED = [
     "stream_enrich",
     "stream_enrich_changing_users",
     "stream_tally",
+    "stream_tally_updates",
 ]
 
 
