@@ -23,6 +23,7 @@ STREAMED = [
     "stream_enrich_changing_users",
     "stream_tally",
     "stream_tally_updates",
+    "stream_user_table",
 ]
 
 
