@@ -24,6 +24,7 @@ STREAMED = [
     "stream_tally",
     "stream_tally_updates",
     "stream_user_table",
+    "stream_word_count",
 ]
 
 
