@@ -25,6 +25,7 @@ STREAMED = [
     "stream_tally_updates",
     "stream_user_table",
     "stream_word_count",
+    "stream_word_count_updates",
 ]
 
 
