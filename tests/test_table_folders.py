@@ -26,6 +26,7 @@ STREAMED = [
     "stream_user_table",
     "stream_word_count",
     "stream_word_count_updates",
+    "word_count_app",
 ]
 
 
