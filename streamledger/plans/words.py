@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.binary import int64_be, utf8
 from ..operators.running import running_aggregates
 from ..session import new_work_dir
-from ..sources.logs import LOG_ORDER, dedup_copies, log_range, ts_median, ts_midpoint, up_to
+from ..sources.logs import LOG_ORDER, dedup_copies, log_range, task_count, ts_median, ts_midpoint, up_to
 from ..sources.tables import TEXT_LINES, read_table
 
 
@@ -59,7 +59,8 @@ def word_count_changelog(lines: DataFrame, bucket_seconds: int | None = None) ->
 
     lines = lines.filter(F.col("value").isNotNull())
     # Sized on tokens, the records a range holds, not on lines.
-    place = log_range(lines, bucket_seconds, weight=F.size(word_tokens(F.col("value"))))
+    weight = F.size(word_tokens(F.col("value")))
+    place = log_range(lines, bucket_seconds, weight=weight)
     tokens = lines.withColumn("_range", place).select(
         "_partition", "_offset", "_ts", "_range", F.posexplode(word_tokens(F.col("value"))).alias("pos", "word")
     )
@@ -70,6 +71,7 @@ def word_count_changelog(lines: DataFrame, bucket_seconds: int | None = None) ->
         bucket=["_range"],
         specs=[("count", "sum", F.lit(1).cast("long"))],
         record_id=["_partition", "_offset", "pos"],
+        tasks=task_count(lines, weight),
     )
     # Grouped within the (word, range) partitioning, so no shuffle.
     after = running.groupBy("word", "_range", "_partition", "_offset").agg(F.max("count").alias("count"))

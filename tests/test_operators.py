@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from streamledger.operators.indexing import consecutive_index
 from streamledger.operators.running import previous_in_order, running_aggregates
+from streamledger.sources.logs import task_count
 from streamledger.plans import ledger, users, votes, words
 from streamledger.plans.reference import reference_sql
 from streamledger.sources.tables import read_table
@@ -116,3 +117,13 @@ def test_null_numbers_are_one_key(spark):
     rows = spark.createDataFrame([(None, "1", 5, 0), (None, "2", 6, 1), (3, "4", 7, 2)], "key long, value string, ts_us long, _offset long")
     got = {r.key: (r.balance, r.number_of_deposits) for r in fold_batch(rows, ["key"], ["_offset"], BALANCE_FOLD).collect()}
     assert got == {None: ("3.0", 2), 3: ("4.0", 1)}
+
+
+def test_tasks_grow_with_the_log(spark):
+    log = spark.range(1000).selectExpr("id % 7 k", "id o", "1L v")
+    assert task_count(log) is None
+    assert task_count(log, rows_per_task=10) == 100
+    assert task_count(log, F.lit(3), rows_per_task=10) == 300
+    got = running_aggregates(log, ["k"], ["o"], [F.expr("o div 50")], [("s", "sum", F.col("v"))], record_id=["o"], tasks=100)
+    assert got.rdd.getNumPartitions() == 100
+    assert {(r.o, r.s) for r in got.collect()} == {(o, o // 7 + 1) for o in range(1000)}
