@@ -21,7 +21,7 @@ from ..functions.amounts import amount_fraction, amount_scale, amount_text, amou
 from ..operators.fold import Fold, fold_batch
 from ..operators.running import running_aggregates
 from ..session import finished, new_work_dir
-from ..sources.logs import KEY_ORDER, dedup_copies, offset_bucket, offset_bucket_width, ts_midpoint, up_to
+from ..sources.logs import KEY_ORDER, dedup_copies, offset_bucket, offset_bucket_width, task_count, ts_midpoint, up_to
 from ..sources.positions import next_offsets, offset_sets, outside
 from ..sources.tables import ACCOUNT_STATUS, read_table
 
@@ -104,6 +104,7 @@ def balance_changelog(money: DataFrame, kind: str = DEPOSIT_KIND, offsets_per_bu
             ("_scale", "max", amount_scale(F.col("value"))),
         ],
         record_id=["_offset"],
+        tasks=task_count(money),
     )
     return running.select("key", "_partition", "_offset", *status_columns())
 

@@ -22,7 +22,7 @@ from ..functions.text import vote_colour, vote_reason, vote_user
 from ..operators.latest import latest_by_key
 from ..operators.running import previous_in_order, running_aggregates
 from ..session import new_work_dir
-from ..sources.logs import LOG_ORDER, dedup_copies, log_range, ts_median, ts_midpoint, up_to
+from ..sources.logs import LOG_ORDER, dedup_copies, log_range, task_count, ts_median, ts_midpoint, up_to
 from ..sources.tables import read_table
 
 
@@ -91,6 +91,7 @@ def votes_with_previous(vote_lines: DataFrame, place: Column) -> DataFrame:
         value=F.col("colour"),
         name="previous",
         record_id=["_partition", "_offset"],
+        tasks=task_count(vote_lines),
     )
 
 
@@ -126,7 +127,7 @@ def tally_changelog(vote_lines: DataFrame, bucket_seconds: int | None = None) ->
     net = with_prev.select("_partition", "_offset", "_ts", F.explode(changes).alias("d")).select(
         "_partition", "_offset", "_ts", "d.colour", "d.w"
     )
-    running = running_aggregates(net, ["colour"], LOG_ORDER, [place], [("count", "sum", F.col("w"))])
+    running = running_aggregates(net, ["colour"], LOG_ORDER, [place], [("count", "sum", F.col("w"))], tasks=task_count(vote_lines))
     return running.select("_partition", "_offset", "colour", "count")
 
 
