@@ -148,6 +148,25 @@ def test_passage_quoted_in_parts_before_is_found(spark):
     assert set(found) == wanted and all(r.stop - r.start >= 56 for r in found.values())
 
 
+def test_seeds_are_moved_once_and_not_stored(spark, monkeypatch):
+    plans, write = {}, passages.written
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(passages, "written", kept)
+    assert _found_pairs(spark, {1: _words(1, 50), 2: _words(1, 50)}).keys() == {(2, 1)}
+    assert "seeds" not in plans and plans["chains"].count("hashpartitioning(seed") == 1
+
+
+def test_words_hashed_in_parts_give_the_same_seeds(monkeypatch):
+    long = " ".join(_words(3, 500))
+    whole = passages.seeds(long)
+    monkeypatch.setattr(passages, "WORDS_AT_ONCE", 7)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, passages.seeds(long)))
+
+
 def test_recovered_paragraphs_match_sets(spark):
     pairs = {i: (text(i, 1 + i % 12), text(i, i % 7) + "\n" + text(i + 50, i % 5)) for i in range(60)}
     rows = spark.createDataFrame([(i, a, b) for i, (a, b) in pairs.items()], "i long, a string, b string")
