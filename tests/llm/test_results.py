@@ -148,6 +148,23 @@ def test_passage_quoted_in_parts_before_is_found(spark):
     assert set(found) == wanted and all(r.stop - r.start >= 56 for r in found.values())
 
 
+def test_all_documents_with_a_passage_are_linked(spark):
+    # Every document has other words of the passage changed.
+    shared = _words(31, 60)
+    texts = {i: _words(i + 80_000, 40) + [f"changed{i}" if at % 15 == i else w for at, w in enumerate(shared)] for i in range(5)}
+    assert set(_found_pairs(spark, texts)) == {(i, j) for i in texts for j in texts if i > j}
+
+
+def test_passage_of_many_documents_links_all_to_one(spark):
+    shared = _words(32, 80)
+    texts = {i: _words(i + 90_000, 40) + shared + _words(i + 91_000, 40) for i in range(60)}
+    # A short line that all have is no passage.
+    texts |= {100 + i: _words(i + 92_000, 40) + _words(33, 12) + _words(i + 93_000, 40) for i in range(60)}
+    found = _found_pairs(spark, texts)
+    assert {(i, 0) for i in range(1, 60)} <= set(found) and all(i < 60 for i, _ in found)
+    assert all(r.stop - r.start >= 80 for r in found.values()) and len(found) < 60 * 59 / 2
+
+
 def test_seeds_are_moved_once_and_not_stored(spark, monkeypatch):
     plans, write = {}, passages.written
 
