@@ -177,6 +177,26 @@ def test_seeds_are_moved_once_and_not_stored(spark, monkeypatch):
     assert "seeds" not in plans and plans["chains"].count("hashpartitioning(seed") == 1
 
 
+def test_only_words_of_copies_are_counted_and_once(spark):
+    copied = " ".join(_words(1, 50))
+    found = passages.shared_passages(table(spark, {1: copied, 2: copied, 3: "short text", 4: "short text"}))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("[count_words(") == 1
+    assert [(r.doc_id, r.source_doc_id, r.start, r.stop, r.source_stop) for r in found.collect()] == [(2, 1, 0, 50, 50)]
+
+
+def test_all_seeds_go_before_places_are_linked(spark, monkeypatch):
+    plans, write = {}, passages.written
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+        return write(df, name)
+
+    monkeypatch.setattr(passages, "written", kept)
+    assert _found_pairs(spark, {1: _words(1, 50) + _words(2, 9), 2: _words(1, 50)}).keys() == {(2, 1)}
+    assert "_plant" in plans["places"][0] and plans["places"][1] == "true" and "_plant" not in plans["chains"][0]
+
+
 def test_words_hashed_in_parts_give_the_same_seeds(monkeypatch):
     long = " ".join(_words(3, 500))
     whole = passages.seeds(long)
