stream_tally: hand votes to the state by groups of users

Symptom: The streaming colour tally took 15,847 CPU seconds per GB of votes, nearly all of them in Python.
Evidence: On 404,001 votes of 44,038 users, the stage that keeps the latest votes took 147 of the tasks' seconds. Spark called Python once per user, with a pandas table, a JSON state and an output table each time.
Fix: Votes now come in up to 4,096 groups of users. Each user keeps a state entry, read and written only when that user votes, and each group passes on one change per colour. A checkpoint of the earlier tally cannot be resumed: start with new checkpoint and output folders.
Effect: at 1 GB of input CPU 2302 -> 935 s, shuffle 0.34 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 9534 -> 2264 s, shuffle 2.04 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 60 -> 14 s, peak JVM execution memory of a task 42 -> 51 MB; with hot keys, at 1 GB of input CPU 2021 -> 885 s, shuffle 0.34 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -9,16 +9,12 @@ larger than memory is fine.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.amounts import is_amount
 from ..functions.text import vote_colour, vote_reason, vote_user, word_tokens
@@ -27,6 +23,7 @@ from ..sources.tables import read_log_stream
 from ..sources.logs import RECORD_ID
 from .seen import once
 from .sinks import UPDATES, available_now, exists, read_table, run_to_end, upsert_sink, write_batch
+from .tally import tally_deltas
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -63,51 +60,6 @@ def start_word_count(spark: SparkSession, input_path: str, output: str, checkpoi
 
 # --- favourite colour ----------------------------------------------------------------------
 
-_DELTA = T.StructType(
-    [T.StructField("colour", T.StringType()), T.StructField("weight", T.LongType()),
-     T.StructField("_partition", T.IntegerType()), T.StructField("_offset", T.LongType())]
-)
-_LATEST = T.StructType(
-    [T.StructField("colour", T.StringType()), T.StructField("pos", T.StringType())]
-)
-
-
-def _vote_deltas(key, pdfs, state):
-    """Per user: apply valid votes in log order, emitting -1 for the old colour and +1 for the new.
-
-    A vote at or before the last applied position (a copy, or an older vote
-    arriving late) changes nothing; an older vote still emits a cancelling +1/-1
-    for its colour, so that colour appears in the tally as it does in batch.
-    """
-    colour, last = (state.get[0], json.loads(state.get[1])) if state.exists else (None, None)
-    batch = pd.concat(list(pdfs)).sort_values(["_us", "_partition", "_offset"])
-    out = []
-    for c, us, p, o in zip(batch["colour"], batch["_us"], batch["_partition"], batch["_offset"]):
-        pos = [int(us), int(p), int(o)]
-        if last is not None and pos <= last:
-            if pos < last:
-                out += [(c, 1, int(p), int(o)), (c, -1, int(p), int(o))]
-            continue
-        if colour is not None:
-            out.append((colour, -1, int(p), int(o)))
-        out.append((c, 1, int(p), int(o)))
-        colour, last = c, pos
-    if colour is not None:
-        state.update((colour, json.dumps(last)))
-    yield pd.DataFrame(out, columns=_DELTA.names)
-
-
-def tally_deltas(votes: DataFrame) -> DataFrame:
-    """Retractions and additions per colour from a stream of clean votes.
-
-    Append times go to Python as microseconds since the epoch, so the log order
-    does not depend on the session's time zone.
-    """
-    votes = votes.select("user", "colour", "_partition", "_offset", F.unix_micros("_ts").alias("_us"))
-    return votes.groupBy("user").applyInPandasWithState(
-        _vote_deltas, _DELTA, _LATEST, "append", GroupStateTimeout.NoTimeout
-    )
-
 
 def clean_vote_stream(lines: DataFrame) -> DataFrame:
     return lines.filter(vote_reason(F.col("value")).isNull()).select(
