all_jobs_on_topics: encode Avro numbers in fewer steps

Symptom: Publishing the joined transactions took more CPU in the JVM than any other stage of the four jobs.
Evidence: On 1,000,000 topic records (local session, 6 threads, Spark's event log) that stage took 35.7 JVM CPU seconds. For each byte of each number, the encoding worked out the binary digits of the whole number again and then converted some of them.
Fix: Each byte now comes from a shift and a mask of the number. The bytes are the same for all lengths of numbers, and null stays null.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1915 -> 1374 s, shuffle 0.26 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.21 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2705 -> 1928 s, shuffle 1.48 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.26 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1752 -> 1612 s, shuffle 0.26 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.21 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -32,19 +32,15 @@ def zigzag_varint(n: Column) -> Column:
     """Avro ``long``/``int``: zig-zag, then 7 bits per byte, low group first, high bit = more."""
     n = n.cast("long")
     z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-    bits = F.bin(z)  # unsigned binary digits of the 64-bit pattern, no leading zeros
-    k = F.ceil(F.length(bits) / F.lit(7)).cast("int")
-    padded = F.lpad(bits, k * 7, "0")
-
-    groups = F.transform(
-        F.sequence(F.lit(0), k - 1),
-        lambda i: F.lpad(
-            F.conv(F.concat(F.when(i < k - 1, F.lit("1")).otherwise(F.lit("0")), F.substr(padded, (k - 1 - i) * 7 + 1, F.lit(7))), 2, 16),
-            2,
-            "0",
-        ),
-    )
-    return F.unhex(F.array_join(groups, ""))
+    k = F.ceil(F.length(F.bin(z)) / F.lit(7)).cast("int")  # ``bin`` gives unsigned digits, no leading zeros
+
+    def digits(i: Column) -> Column:
+        # Spark works out all of this anew for every group, so it holds only a few cheap steps.
+        rest = F.call_function("shiftrightunsigned", z, i * 7)
+        more = F.when(rest.between(0, 127), 0).otherwise(128)
+        return F.substring(F.hex(rest.bitwiseAND(127) + more + 256), 2, 2)
+
+    return F.unhex(F.array_join(F.transform(F.sequence(F.lit(0), k - 1), digits), ""))
 
 
 def avro_string(text: Column) -> Column:
