all_jobs_on_topics: run the state of single records once per micro-batch

Symptom: Publishing clean votes and rejected records read the whole topic stream and its memory of seen records again for each part.
Evidence: On 1,000,000 topic records (local session, 6 threads, Spark's event log), four stages ran the same stateful step on the same micro-batch, for 113 task seconds in all.
Fix: The micro-batch is kept on disk, not in memory, until all its parts are published.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1915 -> 1374 s, shuffle 0.26 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.21 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2705 -> 1928 s, shuffle 1.48 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.26 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1752 -> 1612 s, shuffle 0.26 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.21 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -135,8 +136,16 @@ def start_jobs(raw: DataFrame, registry: DataFrame, sink: Sink, checkpoint: str)
     jobs.use_rocksdb(spark)
     registry = records.local_registry(registry)
 
-    def start(name: str, rows: DataFrame, publish: Callable[[DataFrame, int], DataFrame]) -> StreamingQuery:
-        run = lambda batch, batch_id: sink(publish(batch, batch_id), name, batch_id)
+    def start(name: str, rows: DataFrame, publish: Callable[[DataFrame, int], DataFrame], in_parts: bool = False) -> StreamingQuery:
+        def run(batch: DataFrame, batch_id: int) -> None:
+            if in_parts:
+                # Each part that is published would read the source and the state of the stream anew.
+                batch.persist(StorageLevel.DISK_ONLY)
+            try:
+                sink(publish(batch, batch_id), name, batch_id)
+            finally:
+                batch.unpersist()
+
         # Only the aggregates know this mode; for other rows it is the same as appending.
         return available_now(rows.writeStream.outputMode("update").foreachBatch(run), f"{checkpoint}/{name}", name).start()
 
@@ -174,6 +183,6 @@ def start_jobs(raw: DataFrame, registry: DataFrame, sink: Sink, checkpoint: str)
         start("word-counts", word_counts(text(WORD_TOPIC)), to(WORD_COUNTS)),
         start("colour-counts", colours, to(COLOUR_COUNTS)),
         start("account-status", statuses, status_records),
-        start("single-records", once(raw, records.TOPIC_ID), single_records),
+        start("single-records", once(raw, records.TOPIC_ID), single_records, in_parts=True),
         start("joined-transactions", of_topic(raw, records.TRANSACTIONS_TOPIC), joined_records),
     ]

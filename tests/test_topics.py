@@ -72,3 +72,18 @@ def test_a_finished_batch_is_not_repeated(spark, tmp_path):
     for batch_id in (0, 0, 1):
         sink(spark.range(1), "counts", batch_id)
     assert sent == [("counts", 0), ("counts", 1)]
+
+
+def test_records_published_in_parts_are_read_from_the_stream_once(spark, odd, tmp_path):
+    source, plans = str(tmp_path / "in"), {}
+    read_table(spark, odd, "topic_records").limit(50).write.parquet(source)
+
+    def sink(batch, job, batch_id):
+        plans[job] = batch._jdf.queryExecution().optimizedPlan().toString()
+        batch.write.format("noop").mode("overwrite").save()
+
+    stream = read_log_stream(spark, source, "topic_records")
+    run_to_end(*topics.start_jobs(stream, read_table(spark, odd, "schema_registry"), sink, str(tmp_path / "checkpoint")))
+    # Every part reads the kept batch.
+    kept = [line for line in plans["single-records"].splitlines() if "LogicalRDD" in line]
+    assert "InMemoryRelation" in plans["single-records"] and not kept
